@@ -9,9 +9,16 @@ build every report from it.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidyspark.plans import audit, layoffs, reports
+from tidyspark.plans import audit, entities, feed, insights, jobs, layoffs, models, reports, sketches
+from tidyspark.sources import csv_lines as csv
+from tidyspark.sources.tables import publish
+from tidyspark.sources.workspace import run_id, workspace_root
+from tidyspark.streaming import feed_streams as streams
 
 
 def events_path(data_dir: str) -> str:
@@ -194,3 +201,236 @@ def ratio_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shutdowns_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.shutdowns_by_industry(clean_events(spark, data_dir))
+
+
+# ------------------------------------------------------------ more reports
+
+
+def company_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.company_profile(clean_events(spark, data_dir))
+
+
+def country_year_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.country_year_totals(clean_events(spark, data_dir))
+
+
+def stage_year_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.stage_year_totals(clean_events(spark, data_dir))
+
+
+def industry_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.industry_share_by_year(clean_events(spark, data_dir))
+
+
+def top_industries_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.top_industries_per_year(clean_events(spark, data_dir))
+
+
+def country_monthly_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.country_monthly_running_total(clean_events(spark, data_dir))
+
+
+def trailing_three_month_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.trailing_three_month_totals(clean_events(spark, data_dir))
+
+
+def country_yoy_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.country_yoy_change(clean_events(spark, data_dir))
+
+
+def kpi_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.kpi_rollup(jobs.kpi_view_frame(clean_events(spark, data_dir)))
+
+
+def shutdowns_by_country_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.shutdowns_by_country_year(clean_events(spark, data_dir))
+
+
+def median_pct_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.median_pct_by_industry(clean_events(spark, data_dir))
+
+
+# --------------------------------------------------------- delivered CSV files
+
+
+def csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(csv_lines_path(data_dir))
+
+
+def raw_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Good records of the delivered CSV lines, as the nine-column raw table."""
+    good, _ = csv.load_lines(csv_lines(spark, data_dir), layoffs.RAW_SCHEMA)
+    return good
+
+
+def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, quarantine = csv.load_lines(csv_lines(spark, data_dir), layoffs.RAW_SCHEMA)
+    return quarantine
+
+
+def csv_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return csv.file_report(csv_lines(spark, data_dir), layoffs.RAW_SCHEMA)
+
+
+def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return csv.redelivered_files(csv_lines(spark, data_dir))
+
+
+# ------------------------------------------------------- jobs that write tables
+
+
+def staging_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the staging copy of the raw events and read it back."""
+    return jobs.staging_snapshot(raw_events(spark, data_dir), workspace_root(spark))
+
+
+def kpi_summary_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the clean table and the KPI view over it; read the view."""
+    jobs.write_clean_table(raw_events(spark, data_dir), workspace_root(spark))
+    return jobs.publish_kpi_view(spark)
+
+
+def lookup_layout_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the lookup copy of the clean table and read it back."""
+    return jobs.lookup_layout_write(clean_events(spark, data_dir), workspace_root(spark))
+
+
+def filtered_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean events of 2022 and 2023 in the United States, any industry and stage."""
+    jobs.lookup_layout_write(clean_events(spark, data_dir), workspace_root(spark))
+    return jobs.filtered_lookup(
+        spark, datetime.date(2022, 1, 1), datetime.date(2023, 12, 31), country="united states"
+    )
+
+
+def analysis_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the clean table, then rebuild every standard report from it."""
+    root = workspace_root(spark)
+    jobs.write_clean_table(raw_events(spark, data_dir), root)
+    return jobs.analysis_refresh(spark, root)
+
+
+def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """End-to-end run from the delivered CSV lines; returns the clean table."""
+    return jobs.full_refresh(spark, csv_lines(spark, data_dir), workspace_root(spark))
+
+
+# ----------------------------------------------------------------- the feed
+
+
+def _stream_root(spark: SparkSession, job: str) -> str:
+    return f"{workspace_root(spark)}/streams/{job}/{run_id()}"
+
+
+def feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.read_feed(spark, feed_path(data_dir))
+
+
+def feed_replay_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.feed_replay_dedup(spark, feed_path(data_dir), _stream_root(spark, "feed_replay_dedup"))
+
+
+def stream_clean_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.stream_clean_feed(spark, feed_path(data_dir), _stream_root(spark, "stream_clean_feed"))
+
+
+def stream_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.stream_monthly_totals(spark, feed_path(data_dir), _stream_root(spark, "stream_monthly_totals"))
+
+
+def stream_company_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.stream_company_event_counts(spark, feed_path(data_dir), _stream_root(spark, "company_counts"))
+
+
+def stream_shutdown_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.stream_shutdown_alerts(spark, feed_path(data_dir), _stream_root(spark, "shutdown_alerts"))
+
+
+def stream_source_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.stream_source_hourly_counts(spark, feed_path(data_dir), _stream_root(spark, "hourly_counts"))
+
+
+def stream_approx_distinct_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.stream_approx_distinct_companies(spark, feed_path(data_dir), _stream_root(spark, "approx_companies"))
+
+
+def feed_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.feed_upsert_latest(feed_messages(spark, data_dir))
+
+
+def event_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.event_revision_history(feed_messages(spark, data_dir))
+
+
+def late_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages more than 30 days late, published to a quarantine table and read back."""
+    late = feed.late_feed_rows(feed_messages(spark, data_dir))
+    return publish(late, workspace_root(spark), "layoffs_feed_late")
+
+
+def incremental_feed_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the feed in two runs (up to the middle arrival time, then all) and
+    return the merged clean table."""
+    msgs = feed_messages(spark, data_dir)
+    bounds = msgs.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi")).first()
+    table = f"layoffs_merge_{run_id().replace('-', '_')}"
+    root = workspace_root(spark)
+    events = raw_events(spark, data_dir)
+    if bounds.lo is not None:
+        middle = bounds.lo + (bounds.hi - bounds.lo) / 2
+        jobs.incremental_feed_merge(spark, events, msgs, root, cutoff=middle, table=table)
+    return jobs.incremental_feed_merge(spark, events, msgs, root, cutoff=None, table=table)
+
+
+# ------------------------------------------------------------------ sketches
+
+
+def approx_distinct_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_distinct_companies(clean_events(spark, data_dir))
+
+
+def approx_pct_quantiles_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_pct_quantiles_by_stage(clean_events(spark, data_dir))
+
+
+def approx_layoff_quantiles_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_layoff_quantiles_by_industry(clean_events(spark, data_dir))
+
+
+def approx_top_companies_by_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_top_companies_by_events(clean_events(spark, data_dir))
+
+
+# ------------------------------------------------------------------ entities
+
+
+def fuzzy_company_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return entities.fuzzy_company_matches(raw_events(spark, data_dir))
+
+
+def company_alias_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alias clusters, published as the spelling-to-cluster table and read back."""
+    clusters = entities.company_alias_clusters(raw_events(spark, data_dir))
+    return publish(clusters, workspace_root(spark), "layoffs_company_clusters")
+
+
+# -------------------------------------------------------------------- models
+
+
+def industry_imputation_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions for holdout and unfilled rows; the model and its accuracy
+    beside the baseline's are published next to them."""
+    predictions, model, accuracy = models.industry_imputation(clean_events(spark, data_dir))
+    root = workspace_root(spark)
+    publish(model, root, "layoffs_industry_model")
+    publish(accuracy, root, "layoffs_industry_model_accuracy")
+    return predictions
+
+
+def shutdown_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    scores, _ = models.shutdown_risk(clean_events(spark, data_dir))
+    return scores
+
+
+def monthly_layoff_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.monthly_forecast(clean_events(spark, data_dir))

@@ -282,6 +282,203 @@ SELECT min(industry) AS industry, count(*) AS companies_shutdown
 FROM clean WHERE percentage_laid_off = 1 GROUP BY {_k('industry')} ORDER BY companies_shutdown DESC""")
 
 
+
+def _k_group_year(key: str) -> str:
+    return _with_clean(f"""
+SELECT min({key}) AS {key}, CAST(year(date) AS INTEGER) AS year, count(*) AS events,
+       CAST(sum(total_laid_off) AS BIGINT) AS total_laid_off
+FROM clean GROUP BY {_k(key)}, year(date)""")
+
+
+COMPANY_PROFILE_SQL = _with_clean(f"""
+, ind AS (SELECT {_k('company')} AS k, count(DISTINCT {_k('industry')}) AS industries FROM clean
+          WHERE industry IS NOT NULL GROUP BY 1)
+SELECT min(company) AS company, count(*) AS events, CAST(sum(total_laid_off) AS BIGINT) AS total_laid_off,
+       min(date) AS first_date, max(date) AS last_date, max(percentage_laid_off) AS max_percentage_laid_off,
+       coalesce(bool_or(percentage_laid_off = 1), false) AS any_shutdown,
+       max(funds_raised_millions) AS max_funds_raised_millions,
+       CAST(coalesce(any_value(ind.industries), 0) AS BIGINT) AS industries
+FROM clean LEFT JOIN ind ON {_k('clean.company')} IS NOT DISTINCT FROM ind.k
+GROUP BY {_k('company')}""").replace("\n, ind AS", ", ind AS")
+
+COUNTRY_YEAR_TOTALS_SQL = _k_group_year("country")
+STAGE_YEAR_TOTALS_SQL = _k_group_year("stage")
+
+_DATED_YEAR = """
+, yt AS (
+  SELECT CAST(year(date) AS INTEGER) AS year, min({key}) AS {key}, CAST(sum(total_laid_off) AS BIGINT) AS total_laid_off
+  FROM clean WHERE date IS NOT NULL GROUP BY year(date), {kk}
+)"""
+
+
+def _dated_year(key: str, body: str) -> str:
+    return _with_clean(_DATED_YEAR.format(key=key, kk=_k(key)) + body).replace("\n, yt AS", ", yt AS")
+
+
+INDUSTRY_SHARE_BY_YEAR_SQL = _dated_year("industry", f"""
+SELECT year, industry, total_laid_off,
+       CASE WHEN sum(total_laid_off) OVER (PARTITION BY year) > 0 AND total_laid_off IS NOT NULL THEN
+         {ratio_sql('total_laid_off', 'sum(total_laid_off) OVER (PARTITION BY year)', 4, 'DECIMAL(5,4)')} END AS share
+FROM yt""")
+
+TOP_INDUSTRIES_PER_YEAR_SQL = _dated_year("industry", """
+SELECT * FROM (
+  SELECT year, industry, total_laid_off,
+         CAST(dense_rank() OVER (PARTITION BY year ORDER BY total_laid_off DESC NULLS LAST) AS INTEGER) AS ranking
+  FROM yt
+) WHERE ranking <= 5""")
+
+COUNTRY_MONTHLY_RUNNING_TOTAL_SQL = _with_clean(f"""
+, m AS (
+  SELECT min(country) AS country, strftime(date, '%Y-%m') AS month, CAST(sum(total_laid_off) AS BIGINT) AS total_off
+  FROM clean WHERE date IS NOT NULL GROUP BY {_k('country')}, 2
+)
+SELECT country, month, total_off,
+       CAST(sum(total_off) OVER (PARTITION BY country ORDER BY month
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS rolling_total
+FROM m""").replace("\n, m AS", ", m AS")
+
+TRAILING_THREE_MONTH_TOTALS_SQL = _with_clean("""
+, m AS (
+  SELECT strftime(date, '%Y-%m') AS month, year(date) * 12 + month(date) - 1 AS mi,
+         CAST(sum(total_laid_off) AS BIGINT) AS total_off
+  FROM clean WHERE date IS NOT NULL GROUP BY 1, 2
+)
+SELECT a.month, a.total_off, CAST(sum(b.total_off) AS BIGINT) AS trailing_three_months
+FROM m a JOIN m b ON b.mi BETWEEN a.mi - 2 AND a.mi
+GROUP BY a.month, a.total_off""").replace("\n, m AS", ", m AS")
+
+COUNTRY_YOY_CHANGE_SQL = _dated_year("country", f"""
+SELECT a.country, a.year, a.total_laid_off, b.total_laid_off AS prev_total,
+       a.total_laid_off - b.total_laid_off AS change,
+       CASE WHEN b.total_laid_off <> 0 AND a.total_laid_off IS NOT NULL THEN
+         {ratio_sql('a.total_laid_off - b.total_laid_off', 'b.total_laid_off', 4, 'DECIMAL(20,4)')} END AS change_ratio
+FROM yt a LEFT JOIN yt b ON {_k('a.country')} IS NOT DISTINCT FROM {_k('b.country')} AND b.year = a.year - 1""")
+
+_KPI_VIEW_BODY = f"""
+SELECT company, location, industry, country, stage, date, CAST(year(date) AS INTEGER) AS year,
+       CAST(quarter(date) AS INTEGER) AS quarter, total_laid_off, percentage_laid_off AS pct_laid_off,
+       funds_raised_millions AS funds_per_million,
+       CASE WHEN percentage_laid_off = 1 THEN 'YES' ELSE 'NO' END AS full_shutdown,
+       CASE WHEN funds_raised_millions > 0 AND total_laid_off IS NOT NULL THEN
+         {ratio_sql('total_laid_off', 'funds_raised_millions', 4, 'DECIMAL(14,4)')} END AS layoffs_per_million_raised
+FROM clean"""
+
+KPI_SUMMARY_VIEW_SQL = _with_clean(_KPI_VIEW_BODY)
+
+KPI_ROLLUP_SQL = _with_clean(f"""
+, v AS ({_KPI_VIEW_BODY})
+SELECT CASE grouping(year, quarter, {_k('country')}) WHEN 0 THEN 'country' WHEN 1 THEN 'quarter' WHEN 3 THEN 'year'
+            ELSE 'all' END AS level,
+       year, quarter, CASE WHEN grouping({_k('country')}) = 0 THEN min(country) END AS country,
+       count(*) AS events, CAST(sum(total_laid_off) AS BIGINT) AS total_laid_off,
+       count(*) FILTER (WHERE full_shutdown = 'YES') AS shutdowns,
+       CASE WHEN count(layoffs_per_million_raised) > 0 THEN
+         {ratio_sql('sum(layoffs_per_million_raised * 10000)', 'count(layoffs_per_million_raised) * 10000', 4, 'DECIMAL(18,4)')}
+       END AS avg_layoffs_per_million
+FROM v GROUP BY ROLLUP (year, quarter, {_k('country')})""").replace("\n, v AS", ", v AS")
+
+SHUTDOWNS_BY_COUNTRY_YEAR_SQL = _with_clean(f"""
+SELECT min(country) AS country, CAST(year(date) AS INTEGER) AS year,
+       count(*) FILTER (WHERE percentage_laid_off = 1) AS shutdowns, count(*) AS events,
+       {ratio_sql('count(*) FILTER (WHERE percentage_laid_off = 1)', 'count(*)', 4, 'DECIMAL(5,4)')} AS shutdown_share
+FROM clean GROUP BY {_k('country')}, year(date) HAVING count(*) FILTER (WHERE percentage_laid_off = 1) > 0""")
+
+MEDIAN_PCT_BY_INDUSTRY_SQL = _with_clean(f"""
+, r AS (
+  SELECT {_k('industry')} AS k, industry, percentage_laid_off AS p,
+         row_number() OVER (PARTITION BY {_k('industry')} ORDER BY percentage_laid_off) AS pos,
+         count(*) OVER (PARTITION BY {_k('industry')}) AS n
+  FROM clean WHERE percentage_laid_off IS NOT NULL
+)
+SELECT min(industry) AS industry, any_value(n) AS n,
+       CAST((max(p) FILTER (WHERE pos = (n + 1) // 2) + max(p) FILTER (WHERE pos = n // 2 + 1)) * 0.5
+            AS DECIMAL(6,5)) AS median_pct
+FROM r GROUP BY k""").replace("\n, r AS", ", r AS")
+
+# --- delivered CSV lines
+_BOM = "﻿"
+_PREP = f"regexp_replace(regexp_replace(line, '\\r$', ''), '^{_BOM}', '')"
+_Q = '"(?:[^"]|"")*"'
+_U = '(?:[^",][^,]*)?'
+_HEADER = _COLS.replace(" ", "")
+_UNQ = "CASE WHEN starts_with({t}, '\"') THEN replace({t}[2:-2], '\"\"', '\"') ELSE {t} END"
+
+
+def _tok(i: int) -> str:
+    return f"toks[{i + 1}]"
+
+
+def _int_ok(i: int) -> str:
+    v = _UNQ.format(t=_tok(i))
+    return (f"({v} = '' OR {_tok(i)} = 'NULL' OR (regexp_full_match({v}, '-?[0-9]+') "
+            f"AND TRY_CAST({v} AS INTEGER) IS NOT NULL))")
+
+
+_CLASSIFIED = f"""
+WITH p AS (SELECT *, {_PREP} AS l FROM layoff_csv_lines),
+t AS (SELECT *, regexp_extract_all(l, '(?:^|,)({_Q}|{_U})', 1) AS toks,
+             regexp_full_match(l, '(?:{_Q}|{_U})(?:,(?:{_Q}|{_U}))*') AS wq FROM p),
+c AS (SELECT *, CASE WHEN l = '' THEN 'blank' WHEN l = '{_HEADER}' THEN 'header'
+                     WHEN NOT wq THEN 'bad' WHEN len(toks) <> 9 THEN 'bad'
+                     WHEN NOT ({_int_ok(3)} AND {_int_ok(8)}) THEN 'bad' ELSE 'good' END AS kind,
+                CASE WHEN NOT wq THEN 'bad_quotes' WHEN len(toks) <> 9 THEN 'field_count' ELSE 'bad_integer' END
+                  AS why FROM t)"""
+
+
+def _field(i: int, name: str, is_int: bool) -> str:
+    v = f"CASE WHEN {_tok(i)} = 'NULL' THEN NULL ELSE {_UNQ.format(t=_tok(i))} END"
+    return f"CAST(nullif({v}, '') AS INTEGER) AS {name}" if is_int else f"{v} AS {name}"
+
+
+_GOOD_ROWS = ", ".join(_field(i, c, c in ("total_laid_off", "funds_raised_millions")) for i, c in enumerate(_NINE))
+
+RAW_CSV_LOAD_SQL = f"{_CLASSIFIED}\nSELECT {_GOOD_ROWS} FROM c WHERE kind = 'good'"
+
+CSV_QUARANTINE_SQL = f"{_CLASSIFIED}\nSELECT line_id, file_name, line_no, line, why AS reason FROM c WHERE kind = 'bad'"
+
+CSV_FILE_REPORT_SQL = f"""{_CLASSIFIED}
+SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE kind = 'header') AS header_lines,
+       count(*) FILTER (WHERE kind = 'blank') AS blank_lines, count(*) FILTER (WHERE kind = 'good') AS good_lines,
+       count(*) FILTER (WHERE kind = 'bad') AS bad_lines, arg_min(starts_with(line, '{_BOM}'), line_no) AS bom,
+       count(*) FILTER (WHERE ends_with(line, chr(13))) AS cr_lines
+FROM c GROUP BY file_name"""
+
+REDELIVERED_FILES_SQL = """
+WITH f AS (SELECT file_name, list(line ORDER BY line_no) AS content, count(*) AS lines
+           FROM layoff_csv_lines GROUP BY file_name),
+g AS (SELECT content, min(file_name) AS first_file, count(*) AS copies FROM f GROUP BY content HAVING count(*) >= 2)
+SELECT f.file_name, g.first_file, g.copies, f.lines FROM f JOIN g ON f.content = g.content"""
+
+STAGING_SNAPSHOT_SQL = f"SELECT {_COLS} FROM layoff_events"
+
+LOOKUP_LAYOUT_WRITE_SQL = CLEAN_LAYOFFS_SQL
+
+FILTERED_LOOKUP_SQL = _with_clean(f"""
+SELECT * FROM clean WHERE date BETWEEN DATE '2022-01-01' AND DATE '2023-12-31'
+  AND {_k('country')} = 'united states'""")
+
+ANALYSIS_REFRESH_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report, count(*) AS rows FROM ({sql})" for name, sql in [
+        ("max_measures", MAX_MEASURES_SQL), ("shutdowns_by_funding", SHUTDOWNS_BY_FUNDING_SQL),
+        ("total_by_company", TOTAL_BY_COMPANY_SQL), ("date_range", DATE_RANGE_SQL),
+        ("total_by_country", TOTAL_BY_COUNTRY_SQL), ("total_by_industry", TOTAL_BY_INDUSTRY_SQL),
+        ("total_by_year", TOTAL_BY_YEAR_SQL), ("total_by_stage", TOTAL_BY_STAGE_SQL),
+        ("monthly_running_total", MONTHLY_RUNNING_TOTAL_SQL), ("top_companies_per_year", TOP_COMPANIES_PER_YEAR_SQL),
+        ("ratio_ranking_desc", RATIO_RANKING_DESC_SQL), ("ratio_ranking_asc", RATIO_RANKING_ASC_SQL),
+        ("repeat_companies", REPEAT_COMPANIES_SQL), ("total_by_quarter", TOTAL_BY_QUARTER_SQL),
+        ("avg_pct_by_stage", AVG_PCT_BY_STAGE_SQL), ("ratio_by_country", RATIO_BY_COUNTRY_SQL),
+        ("shutdowns_by_industry", SHUTDOWNS_BY_INDUSTRY_SQL),
+    ]
+)
+
+# The clean table built from the delivered CSV lines instead of layoff_events.
+FULL_REFRESH_SQL = (
+    f"WITH csv_raw AS ({RAW_CSV_LOAD_SQL.replace(chr(10), ' ').replace('WITH p AS', 'SELECT * FROM (WITH p AS', 1)})),"
+    + CLEAN_CTES.replace("FROM layoff_events", "FROM csv_raw", 1)
+    + "\nSELECT * FROM clean"
+)
+
 # query name -> reference SQL
 REFERENCE_SQL = {
     "clean_layoffs": CLEAN_LAYOFFS_SQL,
@@ -322,4 +519,25 @@ REFERENCE_SQL = {
     "avg_pct_by_stage": AVG_PCT_BY_STAGE_SQL,
     "ratio_by_country": RATIO_BY_COUNTRY_SQL,
     "shutdowns_by_industry": SHUTDOWNS_BY_INDUSTRY_SQL,
+    "company_profile": COMPANY_PROFILE_SQL,
+    "country_year_totals": COUNTRY_YEAR_TOTALS_SQL,
+    "stage_year_totals": STAGE_YEAR_TOTALS_SQL,
+    "industry_share_by_year": INDUSTRY_SHARE_BY_YEAR_SQL,
+    "top_industries_per_year": TOP_INDUSTRIES_PER_YEAR_SQL,
+    "country_monthly_running_total": COUNTRY_MONTHLY_RUNNING_TOTAL_SQL,
+    "trailing_three_month_totals": TRAILING_THREE_MONTH_TOTALS_SQL,
+    "country_yoy_change": COUNTRY_YOY_CHANGE_SQL,
+    "kpi_summary_view": KPI_SUMMARY_VIEW_SQL,
+    "kpi_rollup": KPI_ROLLUP_SQL,
+    "shutdowns_by_country_year": SHUTDOWNS_BY_COUNTRY_YEAR_SQL,
+    "median_pct_by_industry": MEDIAN_PCT_BY_INDUSTRY_SQL,
+    "raw_csv_load": RAW_CSV_LOAD_SQL,
+    "csv_quarantine": CSV_QUARANTINE_SQL,
+    "csv_file_report": CSV_FILE_REPORT_SQL,
+    "redelivered_files": REDELIVERED_FILES_SQL,
+    "staging_snapshot": STAGING_SNAPSHOT_SQL,
+    "lookup_layout_write": LOOKUP_LAYOUT_WRITE_SQL,
+    "filtered_lookup": FILTERED_LOOKUP_SQL,
+    "analysis_refresh": ANALYSIS_REFRESH_SQL,
+    "full_refresh": FULL_REFRESH_SQL,
 }
