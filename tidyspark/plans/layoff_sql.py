@@ -479,6 +479,79 @@ FULL_REFRESH_SQL = (
     + "\nSELECT * FROM clean"
 )
 
+
+# --- the feed
+_MSGS = "(SELECT DISTINCT * FROM layoff_feed)"
+_FEED_CLEAN_COLS = f"""trim(company, ' ') AS company, location,
+       nullif(CASE WHEN {_k('industry')} LIKE 'crypto%' THEN 'Crypto' ELSE industry END, '') AS industry,
+       total_laid_off, {parse_pct_sql('percentage_laid_off')} AS percentage_laid_off,
+       {parse_date_sql('date')} AS date, stage, rtrim(country, '.') AS country, funds_raised_millions"""
+
+FEED_REPLAY_DEDUP_SQL = f"SELECT * FROM {_MSGS}"
+
+STREAM_CLEAN_FEED_SQL = f"""
+SELECT feed_id, received_at, {_FEED_CLEAN_COLS}
+FROM {_MSGS} WHERE total_laid_off IS NOT NULL OR percentage_laid_off IS NOT NULL"""
+
+_KEYED_FEED = f"""(SELECT feed_id, received_at, {_FEED_CLEAN_COLS} FROM {_MSGS})"""
+
+FEED_UPSERT_LATEST_SQL = f"""
+SELECT company, location, date, industry, total_laid_off, percentage_laid_off, stage, country,
+       funds_raised_millions, feed_id, received_at, versions FROM (
+  SELECT *, row_number() OVER w AS rn, count(*) OVER (PARTITION BY {_k('company')}, {_k('location')}, date) AS versions
+  FROM {_KEYED_FEED} WHERE company IS NOT NULL AND date IS NOT NULL
+  WINDOW w AS (PARTITION BY {_k('company')}, {_k('location')}, date ORDER BY received_at DESC, feed_id DESC)
+) WHERE rn = 1"""
+
+EVENT_REVISION_HISTORY_SQL = f"""
+WITH m AS (
+  SELECT *, first_value(company) OVER w AS c0, first_value(location) OVER w AS l0,
+         lag(feed_id) OVER w AS prev_id, lag(total_laid_off) OVER w AS prev_n, lag(percentage_laid_off) OVER w AS prev_p
+  FROM {_KEYED_FEED} WHERE company IS NOT NULL AND date IS NOT NULL
+  WINDOW w AS (PARTITION BY {_k('company')}, {_k('location')}, date ORDER BY received_at, feed_id)
+), s AS (
+  SELECT * FROM m WHERE prev_id IS NULL OR total_laid_off IS DISTINCT FROM prev_n
+                     OR percentage_laid_off IS DISTINCT FROM prev_p
+)
+SELECT c0 AS company, l0 AS location, date,
+       CAST(row_number() OVER v AS INTEGER) AS version, feed_id, total_laid_off, percentage_laid_off,
+       received_at AS valid_from, lead(received_at) OVER v AS valid_to, lead(received_at) OVER v IS NULL AS is_current
+FROM s WINDOW v AS (PARTITION BY {_k('company')}, {_k('location')}, date ORDER BY received_at, feed_id)"""
+
+LATE_FEED_ROWS_SQL = f"""
+SELECT feed_id, received_at, event_date, CAST(date_diff('day', event_date, CAST(received_at AS DATE)) AS INTEGER) AS lag_days,
+       company, source
+FROM (SELECT *, {parse_date_sql('date')} AS event_date FROM {_MSGS})
+WHERE event_date IS NOT NULL AND date_diff('day', event_date, CAST(received_at AS DATE)) > 30"""
+
+STREAM_MONTHLY_TOTALS_SQL = f"""
+SELECT strftime(d, '%Y-%m') AS month, count(*) AS messages, CAST(sum(total_laid_off) AS BIGINT) AS total_off
+FROM (SELECT *, {parse_date_sql('date')} AS d FROM {_MSGS}) WHERE d IS NOT NULL GROUP BY 1"""
+
+STREAM_COMPANY_EVENT_COUNTS_SQL = f"""
+SELECT min(trim(company, ' ')) AS company, count(*) AS messages, CAST(sum(total_laid_off) AS BIGINT) AS total_reported,
+       min(received_at) AS first_received, max(received_at) AS last_received
+FROM {_MSGS} GROUP BY {_k("trim(company, ' ')")}"""
+
+STREAM_SHUTDOWN_ALERTS_SQL = f"""
+SELECT company, event_date, feed_id, received_at FROM (
+  SELECT min(trim(company, ' ')) OVER g AS company, {parse_date_sql('date')} AS event_date, feed_id, received_at,
+         row_number() OVER (PARTITION BY {_k("trim(company, ' ')")}, {parse_date_sql('date')}
+                            ORDER BY received_at, feed_id) AS rn
+  FROM {_MSGS} WHERE {parse_pct_sql('percentage_laid_off')} = 1
+  WINDOW g AS (PARTITION BY {_k("trim(company, ' ')")}, {parse_date_sql('date')})
+) WHERE rn = 1"""
+
+STREAM_SOURCE_HOURLY_COUNTS_SQL = f"""
+SELECT date_trunc('hour', received_at) AS window_start, source, count(*) AS messages
+FROM {_MSGS} GROUP BY 1, 2"""
+
+INCREMENTAL_FEED_MERGE_SQL = (
+    f"WITH merged_raw AS (SELECT {_COLS} FROM layoff_events UNION ALL SELECT {_COLS} FROM {_MSGS}),"
+    + CLEAN_CTES.replace("FROM layoff_events", "FROM merged_raw", 1)
+    + "\nSELECT * FROM clean"
+)
+
 # query name -> reference SQL
 REFERENCE_SQL = {
     "clean_layoffs": CLEAN_LAYOFFS_SQL,
@@ -540,4 +613,14 @@ REFERENCE_SQL = {
     "filtered_lookup": FILTERED_LOOKUP_SQL,
     "analysis_refresh": ANALYSIS_REFRESH_SQL,
     "full_refresh": FULL_REFRESH_SQL,
+    "feed_replay_dedup": FEED_REPLAY_DEDUP_SQL,
+    "stream_clean_feed": STREAM_CLEAN_FEED_SQL,
+    "feed_upsert_latest": FEED_UPSERT_LATEST_SQL,
+    "event_revision_history": EVENT_REVISION_HISTORY_SQL,
+    "late_feed_rows": LATE_FEED_ROWS_SQL,
+    "stream_monthly_totals": STREAM_MONTHLY_TOTALS_SQL,
+    "stream_company_event_counts": STREAM_COMPANY_EVENT_COUNTS_SQL,
+    "stream_shutdown_alerts": STREAM_SHUTDOWN_ALERTS_SQL,
+    "stream_source_hourly_counts": STREAM_SOURCE_HOURLY_COUNTS_SQL,
+    "incremental_feed_merge": INCREMENTAL_FEED_MERGE_SQL,
 }
