@@ -20,9 +20,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidyspark.functions.text import CI_AI
-from tidyspark.operators.grouping import key_column
+from tidyspark.operators.grouping import is_text
+from tidyspark.operators.labels import add_group_labels, label_name
 from tidyspark.operators.replicate import DEFAULT_CHUNK_ROWS, expand_ranges
 
+def _labelled_keys(df: DataFrame, keys: Sequence[str], collation: str | None) -> tuple[DataFrame, list]:
+    """``df`` with group labels for its text keys, and the binary grouping columns."""
+    text = [k for k in keys if collation and is_text(df, k)]
+    labelled = add_group_labels(df, text, collation) if text else df
+    return labelled, [F.col(label_name(k)) if k in text else F.col(k) for k in keys]
+
+
 def keep_first(
     df: DataFrame,
     keys: Sequence[str] | None = None,
@@ -33,9 +41,8 @@ def keep_first(
     cols = df.columns
     keys = list(keys or cols)
     order = [c.alias(f"_order_{i}") for i, c in enumerate(order_by)] + [F.col(c) for c in cols]
-    kept = df.groupBy(*[key_column(df, k, collation).alias(f"_key_{i}") for i, k in enumerate(keys)]).agg(
-        F.min(F.struct(*order)).alias("_kept")
-    )
+    labelled, group = _labelled_keys(df, keys, collation)
+    kept = labelled.groupBy(*group).agg(F.min(F.struct(*order)).alias("_kept"))
     return kept.select(*[F.col("_kept")[c].alias(c) for c in cols])
 
 
@@ -49,10 +56,10 @@ def spelling_counts(df: DataFrame, keys: Sequence[str] | None = None, collation:
     cols = df.columns
     keys = list(keys or cols)
     counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    group = [key_column(counted, k, collation) for k in keys]
+    labelled, group = _labelled_keys(counted, keys, collation)
     order = [F.col(c).asc_nulls_first() for c in cols]
     w = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return counted.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0)))
+    return labelled.select(*cols, "_n", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before"))
 
 
 def _expand(counts: DataFrame, cols: Sequence[str], first_num: int, chunk_rows: int) -> DataFrame:
@@ -97,7 +104,8 @@ def duplicate_groups(df: DataFrame, keys: Sequence[str] | None = None, collation
     cols = df.columns
     keys = list(keys or cols)
     counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    grouped = counted.groupBy(*[key_column(counted, k, collation).alias(f"_key_{i}") for i, k in enumerate(keys)]).agg(
+    labelled, group = _labelled_keys(counted, keys, collation)
+    grouped = labelled.groupBy(*group).agg(
         F.min(F.struct(*cols)).alias("_kept"),
         F.sum("_n").alias("copies"),
         F.count(F.lit(1)).alias("spellings"),

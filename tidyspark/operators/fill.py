@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyspark.functions.text import CI_AI
-from tidyspark.operators.grouping import key_column
+from tidyspark.operators.grouping import is_text, key_column
+from tidyspark.operators.labels import add_group_labels, label_name
 from tidyspark.operators.replicate import DEFAULT_CHUNK_ROWS, replicate
 
 
@@ -29,22 +30,31 @@ def fill_from_peers(
     rows whose ``keys`` are equal under the collation.
 
     A row with a NULL key never matches.  Row count and order of columns are
-    unchanged; rows without a donor keep their NULL.
+    unchanged; rows without a donor keep their NULL.  Keys are replaced by
+    binary group labels first, so the donor aggregation and the join hash and
+    sort plain strings.
     """
     keys = list(keys)
-    present = df.where(F.col(column).isNotNull())
+    labelled, group = _group_columns(df, keys, collation)
+    present = labelled.where(F.col(column).isNotNull())
     for k in keys:
         present = present.where(F.col(k).isNotNull())
-    donors = present.groupBy(*[key_column(df, k, collation).alias(f"_donor_key_{i}") for i, k in enumerate(keys)]).agg(
+    donors = present.groupBy(*[g.alias(f"_donor_key_{i}") for i, g in enumerate(group)]).agg(
         F.min(column).alias("_donor")
     )
-    cond = [key_column(df, k, collation) == F.col(f"_donor_key_{i}") for i, k in enumerate(keys)]
-    joined = df.join(donors, on=cond, how="left")
+    cond = [g == F.col(f"_donor_key_{i}") for i, g in enumerate(group)]
+    joined = labelled.join(donors, on=cond, how="left")
     return joined.select(
-        *[F.coalesce(F.col(column), F.col("_donor")).alias(c) if c == column else df[c] for c in df.columns]
+        *[F.coalesce(F.col(column), F.col("_donor")).alias(c) if c == column else F.col(c) for c in df.columns]
     )
 
 
+def _group_columns(df: DataFrame, keys: Sequence[str], collation: str | None):
+    text = [k for k in keys if collation and is_text(df, k)]
+    labelled = add_group_labels(df, text, collation) if text else df
+    return labelled, [F.col(label_name(k)) if k in text else F.col(k) for k in keys]
+
+
 def fill_candidates(
     df: DataFrame,
     column: str,

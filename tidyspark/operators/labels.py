@@ -1,15 +1,22 @@
 """Group labels for text columns compared under a collation.
 
-``with_group_label`` adds, next to a text column, the smallest binary
-spelling of its collation group.  The label is binary-stable, so later
-aggregations can group on it with ordinary hash aggregation and mergeable
-sketches.  The value-to-label map is built from the column's distinct values
-only; at run time adaptive execution broadcasts it when it is small.
+A collation group is labelled by its smallest spelling in binary order.  The
+label is binary-stable: two values are equal under the collation exactly when
+their labels are equal, so later joins and aggregations can use ordinary
+binary hashing and sorting instead of comparing strings with the collator.
+
+Labels are computed from the distinct values of a column only (a small
+dictionary next to the table), and joined back onto the rows; at run time
+adaptive execution broadcasts the dictionary when it is small and shuffles
+it otherwise.  This keeps collator work proportional to the number of
+distinct spellings rather than to the number of rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidyspark.functions.text import CI_AI, ci
@@ -18,16 +25,32 @@ from tidyspark.functions.text import CI_AI, ci
 def label_map(df: DataFrame, column: str, collation: str | None = CI_AI) -> DataFrame:
     """(``_value``, ``_label``) for every distinct value of ``column``, NULL included."""
     values = df.select(F.col(column).alias("_value")).distinct()
-    labels = values.groupBy(ci("_value", collation).alias("_k")).agg(F.min("_value").alias("_label"))
-    return values.join(labels, ci("_value", collation).eqNullSafe(F.col("_k")), "inner").select("_value", "_label")
+    group = Window.partitionBy(ci("_value", collation))
+    return values.select("_value", F.min("_value").over(group).alias("_label"))
+
+
+def label_name(column: str) -> str:
+    return f"_label_{column}"
+
+
+def add_group_labels(df: DataFrame, columns: Sequence[str], collation: str | None = CI_AI) -> DataFrame:
+    """Add ``_label_<column>`` for each column; other columns are unchanged.
+
+    Every dictionary is built from ``df`` itself (one narrow scan of one
+    column each), then joined on the binary value, NULL matching NULL.
+    """
+    out = df
+    for c in columns:
+        mapping = label_map(df, c, collation).select(
+            F.col("_value").alias(f"_value_{c}"), F.col("_label").alias(label_name(c))
+        )
+        out = out.join(mapping, out[c].eqNullSafe(mapping[f"_value_{c}"]), "left").drop(f"_value_{c}")
+    return out
 
 
 def with_group_label(df: DataFrame, column: str, label: str | None = None, collation: str | None = CI_AI) -> DataFrame:
     """Add ``label`` (default: replace ``column``) holding the group label of ``column``."""
-    mapping = label_map(df, column, collation)
-    joined = df.join(mapping, df[column].eqNullSafe(mapping["_value"]), "left")
-    out_name = label or column
-    cols = [c for c in df.columns if c != out_name] if label else [c for c in df.columns if c != column]
+    labelled = add_group_labels(df, [column], collation)
     if label:
-        return joined.select(*[df[c] for c in cols], F.col("_label").alias(out_name))
-    return joined.select(*[df[c] if c != column else F.col("_label").alias(column) for c in df.columns])
+        return labelled.withColumnRenamed(label_name(column), label)
+    return labelled.select(*[F.col(label_name(c)).alias(c) if c == column else F.col(c) for c in df.columns])
