@@ -26,9 +26,10 @@ from tidyspark.operators.replicate import DEFAULT_CHUNK_ROWS, expand_ranges
 
 def _labelled_keys(df: DataFrame, keys: Sequence[str], collation: str | None) -> tuple[DataFrame, list]:
     """``df`` with group labels for its text keys, and the binary grouping columns."""
-    text = [k for k in keys if collation and is_text(df, k)]
+    text = [k for k in keys if collation and is_text(df, k) and label_name(k) not in df.columns]
     labelled = add_group_labels(df, text, collation) if text else df
-    return labelled, [F.col(label_name(k)) if k in text else F.col(k) for k in keys]
+    have = set(labelled.columns)
+    return labelled, [F.col(label_name(k)) if label_name(k) in have else F.col(k) for k in keys]
 
 
 def keep_first(
@@ -36,14 +37,21 @@ def keep_first(
     keys: Sequence[str] | None = None,
     order_by: Sequence[Column] = (),
     collation: str | None = CI_AI,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """Keep the first row of each duplicate group; columns and types unchanged."""
-    cols = df.columns
+    """Keep the first row of each duplicate group; columns and types unchanged.
+
+    ``carry`` names extra columns that are functions of the key (such as
+    precomputed labels): they ride along with the kept row and are returned
+    after the original columns, without taking part in the ordering.
+    """
+    carry = list(carry)
+    cols = [c for c in df.columns if c not in carry]
     keys = list(keys or cols)
-    order = [c.alias(f"_order_{i}") for i, c in enumerate(order_by)] + [F.col(c) for c in cols]
+    order = [c.alias(f"_order_{i}") for i, c in enumerate(order_by)] + [F.col(c) for c in cols + carry]
     labelled, group = _labelled_keys(df, keys, collation)
     kept = labelled.groupBy(*group).agg(F.min(F.struct(*order)).alias("_kept"))
-    return kept.select(*[F.col("_kept")[c].alias(c) for c in cols])
+    return kept.select(*[F.col("_kept")[c].alias(c) for c in cols + carry])
 
 
 def spelling_counts(df: DataFrame, keys: Sequence[str] | None = None, collation: str | None = CI_AI) -> DataFrame:

@@ -25,17 +25,24 @@ def fill_from_peers(
     column: str,
     keys: Sequence[str],
     collation: str | None = CI_AI,
+    key_columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Fill NULLs of ``column`` with the smallest (binary) non-NULL value among
     rows whose ``keys`` are equal under the collation.
 
+    ``key_columns`` may name precomputed binary labels of the keys (NULL
+    where the key is NULL); they are used instead of building labels here.
+
     A row with a NULL key never matches.  Row count and order of columns are
     unchanged; rows without a donor keep their NULL.  Keys are replaced by
     binary group labels first, so the donor aggregation and the join hash and
     sort plain strings.
     """
     keys = list(keys)
-    labelled, group = _group_columns(df, keys, collation)
+    if key_columns:
+        labelled, group = df, [F.col(k) for k in key_columns]
+    else:
+        labelled, group = _group_columns(df, keys, collation)
     present = labelled.where(F.col(column).isNotNull())
     for k in keys:
         present = present.where(F.col(k).isNotNull())

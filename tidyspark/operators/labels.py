@@ -5,49 +5,70 @@ label is binary-stable: two values are equal under the collation exactly when
 their labels are equal, so later joins and aggregations can use ordinary
 binary hashing and sorting instead of comparing strings with the collator.
 
-Labels are computed from the distinct values of a column only (a small
-dictionary next to the table), and joined back onto the rows; at run time
-adaptive execution broadcasts the dictionary when it is small and shuffles
-it otherwise.  This keeps collator work proportional to the number of
-distinct spellings rather than to the number of rows.
+Labels come from a small dictionary per column, built from that column's
+distinct values (one narrow scan, an aggregation and a window), joined back
+onto the rows on the binary value; at run time adaptive execution broadcasts
+a dictionary when it is small and shuffles it otherwise.  Collator work is therefore proportional to
+the number of distinct spellings, not to the number of rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidyspark.functions.text import CI_AI, ci
 
 
-def label_map(df: DataFrame, column: str, collation: str | None = CI_AI) -> DataFrame:
-    """(``_value``, ``_label``) for every distinct value of ``column``, NULL included."""
-    values = df.select(F.col(column).alias("_value")).distinct()
-    group = Window.partitionBy(ci("_value", collation))
-    return values.select("_value", F.min("_value").over(group).alias("_label"))
-
-
 def label_name(column: str) -> str:
     return f"_label_{column}"
 
 
-def add_group_labels(df: DataFrame, columns: Sequence[str], collation: str | None = CI_AI) -> DataFrame:
-    """Add ``_label_<column>`` for each column; other columns are unchanged.
+def label_dictionary(
+    df: DataFrame,
+    column: str,
+    collation: str | None = CI_AI,
+    derived: Mapping[str, Callable[[Column], Column]] | None = None,
+) -> DataFrame:
+    """Distinct values ``_value`` of one column with their ``_label``.
 
-    Every dictionary is built from ``df`` itself (one narrow scan of one
-    column each), then joined on the binary value, NULL matching NULL.
+    ``derived`` maps an output name to a function ``f``: the output holds the
+    label of ``f(value)`` under the collation (for example the label of a
+    trimmed name).  Only the one column is read.
     """
+    values = df.select(F.col(column).alias("_value")).distinct()
+    out = values.withColumn("_label", F.min("_value").over(Window.partitionBy(ci("_value", collation))))
+    for name, fn in (derived or {}).items():
+        derived_value = fn(F.col("_value"))
+        out = out.withColumn(name, F.min(derived_value).over(Window.partitionBy(ci(derived_value, collation))))
+    return out
+
+
+def add_group_labels(
+    df: DataFrame,
+    columns: Sequence[str],
+    collation: str | None = CI_AI,
+    derived: Mapping[str, tuple[str, Callable[[Column], Column]]] | None = None,
+) -> DataFrame:
+    """Add ``_label_<column>`` for each text column (and the ``derived`` labels,
+    given as name -> (column, function))."""
     out = df
     for c in columns:
-        mapping = label_map(df, c, collation).select(
-            F.col("_value").alias(f"_value_{c}"), F.col("_label").alias(label_name(c))
+        extra = {n: fn for n, (col, fn) in (derived or {}).items() if col == c}
+        part = label_dictionary(df, c, collation, extra).select(
+            F.col("_value").alias(f"_value_{c}"), F.col("_label").alias(label_name(c)), *extra
         )
-        out = out.join(mapping, out[c].eqNullSafe(mapping[f"_value_{c}"]), "left").drop(f"_value_{c}")
+        out = out.join(part, out[c].eqNullSafe(part[f"_value_{c}"]), "left").drop(f"_value_{c}")
     return out
 
 
+def label_map(df: DataFrame, column: str, collation: str | None = CI_AI) -> DataFrame:
+    """(``_value``, ``_label``) for every distinct value of ``column``, NULL included."""
+    return label_dictionary(df, column, collation).select("_value", "_label")
+
+
 def with_group_label(df: DataFrame, column: str, label: str | None = None, collation: str | None = CI_AI) -> DataFrame:
     """Add ``label`` (default: replace ``column``) holding the group label of ``column``."""
     labelled = add_group_labels(df, [column], collation)

@@ -35,6 +35,7 @@ from tidyspark.functions.parse import parse_decimal, parse_mdy_date
 from tidyspark.functions.text import CI_AI, blank_to_null, canonical_prefix, strip_spaces, strip_trailing
 from tidyspark.operators.dedup import keep_first
 from tidyspark.operators.fill import fill_from_peers
+from tidyspark.operators.labels import add_group_labels, label_name
 
 RAW_COLUMNS = [
     "company",
@@ -89,15 +90,36 @@ def read_events(spark: SparkSession, path: str) -> DataFrame:
 # ---------------------------------------------------------------- the steps
 
 
+FILL_KEY = "_company_key"
+
+
+def with_labels(raw: DataFrame, collation: str | None = CI_AI) -> DataFrame:
+    """Raw rows with a binary group label for every text column and the
+    company's fill key (the label of the trimmed company), from one
+    dictionary of distinct values."""
+    return add_group_labels(
+        raw, TEXT_COLUMNS, collation, derived={FILL_KEY: ("company", strip_spaces)}
+    )
+
+
+def _labelled_dedup(raw: DataFrame, keys: list[str], order_by, collation: str | None) -> DataFrame:
+    if collation is None:
+        kept = keep_first(raw, keys, order_by=order_by, collation=None)
+        return kept.withColumn(FILL_KEY, strip_spaces("company"))
+    labelled = with_labels(raw, collation)
+    labels = [label_name(c) for c in TEXT_COLUMNS]
+    return keep_first(labelled, keys, order_by=order_by, collation=collation, carry=[*labels, FILL_KEY]).drop(*labels)
+
+
 def deduplicate(raw: DataFrame, collation: str | None = CI_AI) -> DataFrame:
     """Step 1: keep the first row of every nine-column duplicate group."""
-    return keep_first(raw, RAW_COLUMNS, collation=collation)
+    return _labelled_dedup(raw, RAW_COLUMNS, [], collation).select(*RAW_COLUMNS)
 
 
 def deduplicate_as_written(raw: DataFrame, collation: str | None = CI_AI) -> DataFrame:
     """Step 1 with the eight-column key (date left out): events that differ only
     by date collapse, keeping the earliest parsed date (NULL first)."""
-    return keep_first(raw, AS_WRITTEN_KEY, order_by=[parse_mdy_date("date")], collation=collation)
+    return _labelled_dedup(raw, AS_WRITTEN_KEY, [parse_mdy_date("date")], collation).select(*RAW_COLUMNS)
 
 
 def standardize_text(df: DataFrame, collation: str | None = CI_AI) -> DataFrame:
@@ -127,7 +149,12 @@ def blank_industry_to_null(df: DataFrame) -> DataFrame:
 
 
 def fill_industry(df: DataFrame, collation: str | None = CI_AI) -> DataFrame:
-    """Step 7: a NULL industry takes the smallest industry of the same company."""
+    """Step 7: a NULL industry takes the smallest industry of the same company.
+
+    Uses the precomputed fill key when the rows carry it.
+    """
+    if FILL_KEY in df.columns:
+        return fill_from_peers(df, "industry", ["company"], collation=collation, key_columns=[FILL_KEY])
     return fill_from_peers(df, "industry", ["company"], collation=collation)
 
 
@@ -142,10 +169,12 @@ def parse_percentages(df: DataFrame) -> DataFrame:
 
 
 def through_step(raw: DataFrame, step: int, as_written: bool = False, collation: str | None = CI_AI) -> DataFrame:
-    """The table after cleaning steps ``1..step`` (``step`` from 0 to 9)."""
+    """The table after cleaning steps ``1..step`` (``step`` from 0 to 9), nine columns."""
     df = raw
     if step >= 1:
-        df = deduplicate_as_written(df, collation) if as_written else deduplicate(df, collation)
+        keys = AS_WRITTEN_KEY if as_written else RAW_COLUMNS
+        order = [parse_mdy_date("date")] if as_written else []
+        df = _labelled_dedup(df, keys, order, collation)
     if step >= 2:
         df = trim_company(df)
     if step >= 3:
@@ -162,7 +191,7 @@ def through_step(raw: DataFrame, step: int, as_written: bool = False, collation:
         df = drop_measureless(df)
     if step >= 9:
         df = parse_percentages(df)
-    return df
+    return df.select(*RAW_COLUMNS)
 
 
 def clean(raw: DataFrame, as_written: bool = False, collation: str | None = CI_AI) -> DataFrame:
