@@ -150,3 +150,16 @@ def test_collated_key_reaches_no_python(spark, capsys):
     plan = capsys.readouterr().out
     assert "Python" not in plan and "CartesianProduct" not in plan
     assert "HashAggregate" in plan
+
+
+def test_bucketed_dense_rank_equals_brute_force(spark):
+    from tidyspark.operators.windows import dense_rank_desc_bucketed
+
+    rows = [("y1", v) for v in [5, 5, 3, 9, None, -2, 17, 3, 4, 8, 0]] + [("y2", 1), ("y2", None), (None, 7), (None, 7)]
+    df = spark.createDataFrame(rows, "g string, v long")
+    got = sorted((tuple(r) for r in dense_rank_desc_bucketed(df, ["g"], "v", "r", bucket_width=3).collect()), key=repr)
+    want = []
+    for g, v in rows:
+        distinct = sorted({x for h, x in rows if h == g and x is not None}, reverse=True)
+        want.append((g, v, distinct.index(v) + 1 if v is not None else len(distinct) + 1))
+    assert got == sorted(want, key=repr)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidyspark.functions.numeric import exact_ratio, mean_exact
 from tidyspark.operators.grouping import group_collated
-from tidyspark.operators.windows import dense_rank_desc, running_total
+from tidyspark.operators.windows import dense_rank_desc_bucketed, running_total, top_k_dense
 
 N = "total_laid_off"
 PCT = "percentage_laid_off"
@@ -99,14 +99,23 @@ def total_by_company_year(clean: DataFrame) -> DataFrame:
 
 
 def company_rank_within_year(clean: DataFrame) -> DataFrame:
-    """Dense rank of every company within its year by yearly layoffs."""
+    """Dense rank of every company within its year by yearly layoffs.
+
+    Ranked in value buckets, so a year with very many companies is not
+    ranked by a single task.
+    """
     yearly = total_by_company_year(clean).where(F.col("years").isNotNull())
-    return dense_rank_desc(yearly, ["years"], N, "ranking_laid_offs")
+    return dense_rank_desc_bucketed(yearly, ["years"], N, "ranking_laid_offs")
 
 
 def top_companies_per_year(clean: DataFrame, k: int = 5) -> DataFrame:
-    """Companies holding the ``k`` highest yearly totals, ties included."""
-    ranked = company_rank_within_year(clean).where(F.col("ranking_laid_offs") <= k)
+    """Companies holding the ``k`` highest yearly totals, ties included.
+
+    The rank filter is pushed below the shuffle by Spark (a per-partition
+    group limit), so only candidate rows of each year are exchanged.
+    """
+    yearly = total_by_company_year(clean).where(F.col("years").isNotNull())
+    ranked = top_k_dense(yearly, ["years"], N, "ranking_laid_offs", k)
     return ranked.orderBy("years", "ranking_laid_offs", "company")
 
 
