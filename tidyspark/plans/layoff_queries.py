@@ -10,6 +10,7 @@ build every report from it.
 from __future__ import annotations
 
 import datetime
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,8 +38,24 @@ def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return layoffs.read_events(spark, events_path(data_dir))
 
 
+def input_fingerprint(df: DataFrame) -> str:
+    """A short digest of the files a DataFrame reads (new or renamed files change it)."""
+    return hashlib.sha1("\n".join(sorted(df.inputFiles())).encode()).hexdigest()[:16]
+
+
 def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return layoffs.clean(raw_events(spark, data_dir))
+    """The clean table of a folder's raw events, written once and shared by all reports.
+
+    The cleaning job (staging copy, unparseable texts, clean table) runs the
+    first time a folder's events are asked for in a session and publishes
+    ``layoffs_clean_<digest of the input files>``; later reports read that
+    table instead of cleaning again.
+    """
+    raw = raw_events(spark, data_dir)
+    table = f"layoffs_clean_{input_fingerprint(raw)}"
+    if not spark.catalog.tableExists(table):
+        jobs.write_clean_table(raw, workspace_root(spark), table, f"{table}_unparseable")
+    return spark.table(table)
 
 
 # ------------------------------------------------------------ cleaning views
