@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tidyspark.plans import audit, entities, feed, insights, jobs, layoffs, models, reports, sketches
 from tidyspark.sources import csv_lines as csv
+from tidyspark.sources.inputs import spread
 from tidyspark.sources.tables import publish
 from tidyspark.sources.workspace import run_id, workspace_root
 from tidyspark.streaming import feed_streams as streams
@@ -271,7 +272,7 @@ def median_pct_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(csv_lines_path(data_dir))
+    return spread(spark.read.parquet(csv_lines_path(data_dir)))
 
 
 def raw_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -301,10 +302,15 @@ def staging_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.staging_snapshot(raw_events(spark, data_dir), workspace_root(spark))
 
 
+def clean_table_name(spark: SparkSession, data_dir: str) -> str:
+    """Name of the published clean table of a folder's events (written if missing)."""
+    clean_events(spark, data_dir)
+    return f"layoffs_clean_{input_fingerprint(raw_events(spark, data_dir))}"
+
+
 def kpi_summary_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the clean table and the KPI view over it; read the view."""
-    jobs.write_clean_table(raw_events(spark, data_dir), workspace_root(spark))
-    return jobs.publish_kpi_view(spark)
+    """Publish the KPI view over the folder's clean table and read the view."""
+    return jobs.publish_kpi_view(spark, clean_table_name(spark, data_dir))
 
 
 def lookup_layout_write(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -321,10 +327,8 @@ def filtered_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def analysis_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the clean table, then rebuild every standard report from it."""
-    root = workspace_root(spark)
-    jobs.write_clean_table(raw_events(spark, data_dir), root)
-    return jobs.analysis_refresh(spark, root)
+    """Rebuild every standard report from the folder's existing clean table."""
+    return jobs.analysis_refresh(spark, workspace_root(spark), clean_table_name(spark, data_dir))
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
