@@ -30,7 +30,8 @@ def _k(c):
 def test_approx_distinct_companies_within_tolerance(spark):
     got = {(r.country, r.year): r.companies for r in sketches.approx_distinct_companies(_clean(spark)).collect()}
     _, exact = duckdb_rows(_folder(), f"""WITH {CLEAN_CTES}
-        SELECT min(country), CAST(year(date) AS INTEGER), count(DISTINCT {_k('company')}) FROM clean
+        SELECT min(min(country)) OVER (PARTITION BY {_k('country')}), CAST(year(date) AS INTEGER),
+               count(DISTINCT {_k('company')}) FROM clean
         WHERE date IS NOT NULL AND company IS NOT NULL GROUP BY {_k('country')}, year(date)""")
     assert len(got) == len(exact)
     for country, year, n in exact:

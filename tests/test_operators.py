@@ -163,3 +163,11 @@ def test_bucketed_dense_rank_equals_brute_force(spark):
         distinct = sorted({x for h, x in rows if h == g and x is not None}, reverse=True)
         want.append((g, v, distinct.index(v) + 1 if v is not None else len(distinct) + 1))
     assert got == sorted(want, key=repr)
+
+
+def test_group_label_is_shared_across_other_keys(spark):
+    df = spark.createDataFrame([("acme", 2022, 1), ("ACME", 2023, 2), ("Acme", 2023, 3)], "c string, y int, v int")
+    out = {(r.c, r.y): r.s for r in group_collated(df, ["c", "y"], {"s": ("sum", "v")}).collect()}
+    assert out == {("ACME", 2022): 1, ("ACME", 2023): 5}
+    per_key = {(r.c, r.y) for r in group_collated(df, ["c", "y"], {"s": ("sum", "v")}, label_scope="key").collect()}
+    assert per_key == {("acme", 2022), ("ACME", 2023)}

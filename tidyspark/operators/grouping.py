@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -43,6 +43,7 @@ def group_collated(
     aggs: Mapping[str, tuple[str, Column | str]],
     collation: str | None = CI_AI,
     exact_keys: Sequence[str] = ("month",),
+    label_scope: str = "group",
 ) -> DataFrame:
     """Group ``df`` by ``keys`` and compute decomposable aggregates.
 
@@ -51,6 +52,12 @@ def group_collated(
     are compared under ``collation`` and labelled by their smallest binary
     spelling; ``exact_keys`` are text keys compared binary (such as generated
     ``yyyy-MM`` labels).  Output columns: the keys, then the aggregates.
+
+    ``label_scope`` decides which rows a label is taken over: ``"group"``
+    (default) labels each text key by the smallest spelling of its whole
+    collation group in the input, so a company keeps one name across the
+    years it is reported in; ``"key"`` takes the smallest spelling within
+    each output row's full key.
     """
     keys = list(keys)
     first = []
@@ -75,6 +82,11 @@ def group_collated(
     ]
     labels = [F.min(k).alias(k) for k in text_keys]
     out = partial.groupBy(*group_keys).agg(*labels, *merged)
+    if label_scope == "group" and len(text_keys) < len(keys):
+        # one row per group and other key here, so these windows are small
+        for i, k in enumerate(keys):
+            if k in text_keys:
+                out = out.withColumn(k, F.min(k).over(Window.partitionBy(f"_key_{i}")))
     for i, k in enumerate(keys):
         if k not in text_keys:
             out = out.withColumnRenamed(f"_key_{i}", k)

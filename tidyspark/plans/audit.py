@@ -240,7 +240,7 @@ EVENT_KEY = ["company", "location", "industry", N, PCT, "stage", "country", "fun
 def near_duplicate_events(clean_rows: DataFrame) -> DataFrame:
     """Clean events equal on everything but the date, with two or more dates."""
     dated = clean_rows.where(F.col("date").isNotNull())
-    per_date = group_collated(dated, [*EVENT_KEY, "date"], {"rows": ("count", "*")})
+    per_date = group_collated(dated, [*EVENT_KEY, "date"], {"rows": ("count", "*")}, label_scope="key")
     groups = group_collated(
         per_date,
         EVENT_KEY,
@@ -250,5 +250,6 @@ def near_duplicate_events(clean_rows: DataFrame) -> DataFrame:
             "distinct_dates": ("count", "*"),
             "rows": ("sum", "rows"),
         },
+        label_scope="key",
     )
     return groups.where(F.col("distinct_dates") >= 2)

@@ -233,8 +233,10 @@ SELECT month, total_off,
 FROM months ORDER BY month""").replace("\n, months AS", ", months AS")
 
 _COMPANY_YEAR = f"""
-SELECT min(company) AS company, CAST(year(date) AS INTEGER) AS years, CAST(sum(total_laid_off) AS BIGINT) AS total_laid_off
-FROM clean GROUP BY {_k('company')}, year(date)"""
+SELECT min(lbl) OVER (PARTITION BY kk) AS company, years, total_laid_off FROM (
+  SELECT {_k('company')} AS kk, min(company) AS lbl, CAST(year(date) AS INTEGER) AS years,
+         CAST(sum(total_laid_off) AS BIGINT) AS total_laid_off
+  FROM clean GROUP BY {_k('company')}, year(date))"""
 
 TOTAL_BY_COMPANY_YEAR_SQL = _with_clean(_COMPANY_YEAR)
 
@@ -285,9 +287,10 @@ FROM clean WHERE percentage_laid_off = 1 GROUP BY {_k('industry')} ORDER BY comp
 
 def _k_group_year(key: str) -> str:
     return _with_clean(f"""
-SELECT min({key}) AS {key}, CAST(year(date) AS INTEGER) AS year, count(*) AS events,
-       CAST(sum(total_laid_off) AS BIGINT) AS total_laid_off
-FROM clean GROUP BY {_k(key)}, year(date)""")
+SELECT min(lbl) OVER (PARTITION BY kk) AS {key}, year, events, total_laid_off FROM (
+  SELECT {_k(key)} AS kk, min({key}) AS lbl, CAST(year(date) AS INTEGER) AS year, count(*) AS events,
+         CAST(sum(total_laid_off) AS BIGINT) AS total_laid_off
+  FROM clean GROUP BY {_k(key)}, year(date))""")
 
 
 COMPANY_PROFILE_SQL = _with_clean(f"""
@@ -306,8 +309,10 @@ STAGE_YEAR_TOTALS_SQL = _k_group_year("stage")
 
 _DATED_YEAR = """
 , yt AS (
-  SELECT CAST(year(date) AS INTEGER) AS year, min({key}) AS {key}, CAST(sum(total_laid_off) AS BIGINT) AS total_laid_off
-  FROM clean WHERE date IS NOT NULL GROUP BY year(date), {kk}
+  SELECT year, min(lbl) OVER (PARTITION BY kk) AS {key}, total_laid_off FROM (
+    SELECT CAST(year(date) AS INTEGER) AS year, {kk} AS kk, min({key}) AS lbl,
+           CAST(sum(total_laid_off) AS BIGINT) AS total_laid_off
+    FROM clean WHERE date IS NOT NULL GROUP BY year(date), {kk})
 )"""
 
 
@@ -330,8 +335,10 @@ SELECT * FROM (
 
 COUNTRY_MONTHLY_RUNNING_TOTAL_SQL = _with_clean(f"""
 , m AS (
-  SELECT min(country) AS country, strftime(date, '%Y-%m') AS month, CAST(sum(total_laid_off) AS BIGINT) AS total_off
-  FROM clean WHERE date IS NOT NULL GROUP BY {_k('country')}, 2
+  SELECT min(lbl) OVER (PARTITION BY kk) AS country, month, total_off FROM (
+    SELECT {_k('country')} AS kk, min(country) AS lbl, strftime(date, '%Y-%m') AS month,
+           CAST(sum(total_laid_off) AS BIGINT) AS total_off
+    FROM clean WHERE date IS NOT NULL GROUP BY 1, 3)
 )
 SELECT country, month, total_off,
        CAST(sum(total_off) OVER (PARTITION BY country ORDER BY month
@@ -367,10 +374,10 @@ FROM clean"""
 KPI_SUMMARY_VIEW_SQL = _with_clean(_KPI_VIEW_BODY)
 
 KPI_ROLLUP_SQL = _with_clean(f"""
-, v AS ({_KPI_VIEW_BODY})
+, v AS (SELECT *, min(country) OVER (PARTITION BY {_k('country')}) AS country_label FROM ({_KPI_VIEW_BODY}))
 SELECT CASE grouping(year, quarter, {_k('country')}) WHEN 0 THEN 'country' WHEN 1 THEN 'quarter' WHEN 3 THEN 'year'
             ELSE 'all' END AS level,
-       year, quarter, CASE WHEN grouping({_k('country')}) = 0 THEN min(country) END AS country,
+       year, quarter, CASE WHEN grouping({_k('country')}) = 0 THEN min(country_label) END AS country,
        count(*) AS events, CAST(sum(total_laid_off) AS BIGINT) AS total_laid_off,
        count(*) FILTER (WHERE full_shutdown = 'YES') AS shutdowns,
        CASE WHEN count(layoffs_per_million_raised) > 0 THEN
@@ -379,10 +386,12 @@ SELECT CASE grouping(year, quarter, {_k('country')}) WHEN 0 THEN 'country' WHEN
 FROM v GROUP BY ROLLUP (year, quarter, {_k('country')})""").replace("\n, v AS", ", v AS")
 
 SHUTDOWNS_BY_COUNTRY_YEAR_SQL = _with_clean(f"""
-SELECT min(country) AS country, CAST(year(date) AS INTEGER) AS year,
-       count(*) FILTER (WHERE percentage_laid_off = 1) AS shutdowns, count(*) AS events,
-       {ratio_sql('count(*) FILTER (WHERE percentage_laid_off = 1)', 'count(*)', 4, 'DECIMAL(5,4)')} AS shutdown_share
-FROM clean GROUP BY {_k('country')}, year(date) HAVING count(*) FILTER (WHERE percentage_laid_off = 1) > 0""")
+SELECT country, year, shutdowns, events, shutdown_share FROM (
+  SELECT min(min(country)) OVER (PARTITION BY {_k('country')}) AS country, CAST(year(date) AS INTEGER) AS year,
+         count(*) FILTER (WHERE percentage_laid_off = 1) AS shutdowns, count(*) AS events,
+         {ratio_sql('count(*) FILTER (WHERE percentage_laid_off = 1)', 'count(*)', 4, 'DECIMAL(5,4)')} AS shutdown_share
+  FROM clean GROUP BY {_k('country')}, year(date)
+) WHERE shutdowns > 0""")
 
 MEDIAN_PCT_BY_INDUSTRY_SQL = _with_clean(f"""
 , r AS (

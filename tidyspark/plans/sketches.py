@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidyspark.functions.text import CI_AI, ci
@@ -33,7 +33,7 @@ def approx_distinct_companies(clean: DataFrame, collation: str | None = CI_AI) -
     partial = rows.groupBy("country", "year").agg(F.hll_sketch_agg(ci("company", collation), HLL_LG_K).alias("_s"))
     merged = partial.groupBy(ci("country", collation).alias("_k"), "year").agg(
         F.min("country").alias("country"), F.hll_union_agg("_s").alias("_s")
-    )
+    ).withColumn("country", F.min("country").over(Window.partitionBy("_k")))
     return merged.select("country", "year", F.greatest(F.hll_sketch_estimate("_s"), F.lit(1)).alias("companies"))
 
 
