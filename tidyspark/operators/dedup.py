@@ -5,11 +5,13 @@ under the collation and NULL equal to NULL.  Within a group, rows are ordered
 by optional leading expressions and then by every column in binary order,
 NULLs first; the first row is the one that is kept.
 
-Nothing here uses a window over the duplicate key: a single group of copies
-may hold a large share of the table, so the kept row is found with a
+No window ever runs over a group's copies: a single group of copies may hold
+a large share of the table, so the kept row is found with a
 ``min(struct(...))`` aggregate (combined map-side before the shuffle), and
-row numbers are produced from per-spelling counts, with hot spellings split
-into chunks that are spread over the cluster.
+row numbers are produced from per-spelling counts (a window over the few
+distinct spellings of a group), with hot spellings split into chunks that
+are spread over the cluster.  Text keys are compared through binary group
+labels (see :mod:`tidyspark.operators.labels`).
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from tidyspark.operators.grouping import is_text
 from tidyspark.operators.labels import add_group_labels, label_name
 from tidyspark.operators.replicate import DEFAULT_CHUNK_ROWS, expand_ranges
 
+
 def _labelled_keys(df: DataFrame, keys: Sequence[str], collation: str | None) -> tuple[DataFrame, list]:
     """``df`` with group labels for its text keys, and the binary grouping columns."""
     text = [k for k in keys if collation and is_text(df, k) and label_name(k) not in df.columns]

@@ -42,6 +42,10 @@ def _most_frequent(train: DataFrame, keys: list[str], collation: str | None) ->
 def industry_imputation(clean: DataFrame, collation: str | None = CI_AI) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Returns (predictions, model table, holdout accuracy).
 
+    The model table holds every level's most frequent industry (level,
+    company, location, country, industry), so it can be saved and applied
+    to new rows with the same back-off.
+
     Predictions cover holdout rows (labelled rows dated on days 7, 14, 21 or
     28, never used in training) and rows whose industry is NULL.
     """
@@ -91,7 +95,15 @@ def industry_imputation(clean: DataFrame, collation: str | None = CI_AI) -> tupl
             F.avg((ci("_base", collation) == ci("true_industry", collation)).cast("double")).alias("accuracy")
         ).select(F.lit("country_majority_baseline").alias("predictor"), "accuracy")
     )
-    model = tables[0][1].select(F.lit("company").alias("level"), F.col("company").alias("key"), F.col("_p0").alias("industry"))
+    model = None
+    for i, (keys, top) in enumerate(tables):
+        level = "_".join(keys) or "overall"
+        part = top.select(
+            F.lit(level).alias("level"),
+            *[(F.col(k) if k in keys else F.lit(None).cast("string")).alias(k) for k in ("company", "location", "country")],
+            F.col(f"_p{i}").alias("industry"),
+        )
+        model = part if model is None else model.unionByName(part)
     return predictions, model, accuracy
 
 
