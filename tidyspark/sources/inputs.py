@@ -3,9 +3,10 @@
 A raw table stored as a few large Parquet row groups is read by as few
 tasks, and every narrow step before the first shuffle (parsing, label
 lookups, map-side aggregation) would run in those tasks alone.  ``spread``
-redistributes such an input over the session's default parallelism; an
-input that already has at least that many splits is left as it is, so on a
-large table it costs nothing.
+redistributes such an input over the session's default parallelism, at most
+``MAX_SPREAD`` partitions (a small input on a large cluster should not become
+thousands of tiny tasks); an input that already has at least that many
+splits is left as it is, so on a large table it costs nothing.
 """
 
 from __future__ import annotations
@@ -13,7 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
+# Largest number of partitions a poorly split input is spread over.
+MAX_SPREAD = 64
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """``df`` with at least ``min_partitions`` partitions (default: default parallelism)."""
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    """``df`` with at least ``min_partitions`` partitions (default: the default
+    parallelism, at most ``MAX_SPREAD``)."""
+    target = min_partitions or min(df.sparkSession.sparkContext.defaultParallelism, MAX_SPREAD)
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df
