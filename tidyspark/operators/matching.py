@@ -59,24 +59,44 @@ def similar_names(names: DataFrame, column: str, num: int = 4, den: int = 5, n:
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+def _cut_lineage(df: DataFrame, work_dir: str | None, step: str) -> DataFrame:
+    """Materialise ``df`` reliably: a checkpoint, or a Parquet copy in ``work_dir``."""
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint()
+    if not work_dir:
+        raise RuntimeError("set a checkpoint folder or pass work_dir")
+    path = f"{work_dir.rstrip('/')}/{step}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, work_dir: str | None = None) -> DataFrame:
     """(node, component): component is the smallest node reachable from ``node``.
 
     ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst`` (either
-    direction).  Iterates until no label changes.
+    direction).  Iterates until no label changes; every iteration's labels
+    are checkpointed (or written under ``work_dir`` when the session has no
+    checkpoint folder), so the lineage stays short and a lost executor only
+    costs one iteration.
     """
     links = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    links = links.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
+    links = _cut_lineage(links.where(F.col("src") != F.col("dst")).distinct(), work_dir, "links")
+    labels = _cut_lineage(nodes.select("node", F.col("node").alias("label")).distinct(), work_dir, "labels_0")
+    step = 0
     while True:
+        step += 1
         from_neighbours = links.join(labels, links.src == labels.node).select(F.col("dst").alias("node"), "label")
         stepped = labels.unionByName(from_neighbours).groupBy("node").agg(F.min("label").alias("label"))
         # pointer jumping: take the label of the label
         hop = stepped.select(F.col("node").alias("_hop_node"), F.col("label").alias("_hop_label"))
-        jumped = (
-            stepped.join(hop, stepped.label == hop._hop_node, "left")
-            .select("node", F.least("label", F.coalesce("_hop_label", "label")).alias("label"))
-        ).checkpoint()
+        jumped = _cut_lineage(
+            stepped.join(hop, stepped.label == hop._hop_node, "left").select(
+                "node", F.least("label", F.coalesce("_hop_label", "label")).alias("label")
+            ),
+            work_dir,
+            f"labels_{step}",
+        )
         before = labels.select("node", F.col("label").alias("_before"))
         changed = jumped.join(before, "node").where(F.col("label") != F.col("_before")).limit(1).count()
         labels = jumped

@@ -431,8 +431,9 @@ def fuzzy_company_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def company_alias_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alias clusters, published as the spelling-to-cluster table and read back."""
-    clusters = entities.company_alias_clusters(raw_events(spark, data_dir))
-    return publish(clusters, workspace_root(spark), "layoffs_company_clusters")
+    root = workspace_root(spark)
+    clusters = entities.company_alias_clusters(raw_events(spark, data_dir), work_dir=f"{root}/components/{run_id()}")
+    return publish(clusters, root, "layoffs_company_clusters")
 
 
 # -------------------------------------------------------------------- models
