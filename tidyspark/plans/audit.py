@@ -121,6 +121,12 @@ def unparseable_values(raw: DataFrame) -> DataFrame:
     )
 
 
+def unparseable_rows(raw: DataFrame) -> DataFrame:
+    """Raw rows whose date or percentage text the cleaning cannot convert."""
+    raw = conform_raw(raw)
+    return raw.where(date_fails(F.col("date")) | percentage_fails(F.col(PCT)))
+
+
 def cleaning_stage_counts(raw: DataFrame) -> DataFrame:
     """Row counts and totals at each checkpoint of the cleaning job.
 

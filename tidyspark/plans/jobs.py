@@ -49,11 +49,11 @@ def write_clean_table(
 ) -> DataFrame:
     """Stage the raw rows, clean them and publish the clean table.
 
-    The cleaning reads the staging copy, never the original; raw texts that
-    fail to parse are published beside it for review.
+    The cleaning reads the staging copy, never the original; the rows whose
+    date or percentage text fails to parse are published beside it for review.
     """
     staged = staging_snapshot(raw, root, f"{table}_staging")
-    publish(audit.unparseable_values(staged), root, unparseable_table)
+    publish(audit.unparseable_rows(staged), root, unparseable_table)
     return publish(layoffs.clean(staged, as_written=as_written), root, table)
 
 
@@ -274,4 +274,6 @@ def incremental_feed_merge(
         publish(merged_ids.unionByName(new.select("feed_id")).distinct(), root, ids_table)
     finally:
         new.unpersist()
+    # the KPI view reads the table by name, so it shows the merged rows
+    publish_kpi_view(spark, table, f"{table}_summary")
     return spark.table(table)
