@@ -20,7 +20,7 @@ from tidyspark.functions.text import CI_AI, ci
 from tidyspark.plans import audit, layoffs, reports
 from tidyspark.plans.feed import distinct_messages
 from tidyspark.sources.csv_lines import load_lines
-from tidyspark.sources.tables import publish
+from tidyspark.sources.tables import publish, version_path
 
 STAGING_TABLE = "layoffs_staging"
 CLEAN_TABLE = "layoffs_clean"
@@ -223,6 +223,60 @@ def full_refresh(
     return spark.table(clean_table)
 
 
+MERGE_BUCKETS = 256
+
+
+def _bucket_of_label(label_col):
+    return F.pmod(F.xxhash64(label_col), F.lit(MERGE_BUCKETS)).cast("int")
+
+
+def _assign_buckets(rows: DataFrame, registry: DataFrame, collation: str | None) -> tuple[DataFrame, DataFrame]:
+    """(rows with ``_bucket``, registry rows of company groups seen for the first time).
+
+    A company group (trimmed company, compared under the collation) keeps the
+    bucket it got when it was first seen, even if a smaller spelling arrives
+    later.  NULL companies share bucket -1.  Matching runs on the distinct
+    trimmed spellings only, then joins back on the binary spelling.
+    """
+    spellings = rows.select(F.trim("company").alias("_spelling")).where(F.col("_spelling").isNotNull()).distinct()
+    known = spellings.join(registry, ci("_spelling", collation) == ci("key", collation), "left")
+    fresh = known.where(F.col("bucket").isNull()).select("_spelling")
+    fresh_groups = fresh.groupBy(ci("_spelling", collation).alias("_k")).agg(F.min("_spelling").alias("key"))
+    new_registry = fresh_groups.select("key", _bucket_of_label(F.col("key")).alias("bucket"))
+    fresh_mapped = fresh.join(fresh_groups, ci("_spelling", collation) == F.col("_k")).select(
+        "_spelling", _bucket_of_label(F.col("key")).alias("bucket")
+    )
+    mapping = known.where(F.col("bucket").isNotNull()).select("_spelling", "bucket").unionByName(fresh_mapped)
+    bucketed = rows.join(mapping, F.trim(rows["company"]) == mapping["_spelling"], "left").select(
+        *rows.columns, F.coalesce(F.col("bucket"), F.lit(-1)).alias("_bucket")
+    )
+    return bucketed, new_registry
+
+
+def _ensure_bucketed_table(spark: SparkSession, root: str, name: str, schema: str) -> None:
+    if spark.catalog.tableExists(name):
+        return
+    base = f"{root.rstrip('/')}/{name}/base"
+    spark.createDataFrame([], f"{schema}, _bucket int").write.mode("overwrite").partitionBy("_bucket").parquet(base)
+    spark.sql(f"CREATE TABLE {name} ({schema}, _bucket INT) USING parquet PARTITIONED BY (_bucket) LOCATION '{base}'")
+
+
+def _swap_buckets(spark: SparkSession, name: str, data: DataFrame, root: str, buckets: list[int]) -> None:
+    """Write ``data`` (all rows of ``buckets``) as new partition versions and point the table at them."""
+    path = version_path(root, name)
+    data.write.mode("errorifexists").partitionBy("_bucket").parquet(path)
+    written = {r._bucket for r in spark.read.parquet(path).select("_bucket").distinct().collect()}
+    existing = {int(r.partition.split("=")[1]) for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    for b in buckets:
+        if b in written and b in existing:
+            spark.sql(f"ALTER TABLE {name} PARTITION (_bucket={b}) SET LOCATION '{path}/_bucket={b}'")
+        elif b in written:
+            spark.sql(f"ALTER TABLE {name} ADD PARTITION (_bucket={b}) LOCATION '{path}/_bucket={b}'")
+        elif b in existing:
+            spark.sql(f"ALTER TABLE {name} DROP PARTITION (_bucket={b})")
+    spark.catalog.refreshTable(name)
+
+
 def incremental_feed_merge(
     spark: SparkSession,
     events: DataFrame,
@@ -234,46 +288,54 @@ def incremental_feed_merge(
 ) -> DataFrame:
     """Merge feed messages received up to ``cutoff`` into the clean table.
 
-    Keeps three published tables: ``<table>_raw`` (the raw bag: events plus
-    merged messages, with their ``feed_id``), ``<table>`` (the clean table) and
-    ``<table>_merged_ids`` (ids already reflected in the clean table).  Only
-    companies touched by new messages are cleaned again: every cleaning step
-    is local to a company (its duplicates, its industry donors) or to a row,
-    so the other companies' clean rows are kept as they are.  The id log is
-    published last, so a run stopped at any point is completed by rerunning,
-    and rerunning with the same messages changes nothing.
+    The raw bag (events plus merged messages, with ``feed_id``) and the clean
+    table are partitioned into company buckets: every cleaning step is local
+    to a company group (its duplicates and industry donors) or to a row, and
+    a group never spans two buckets, so a merge re-cleans and rewrites only
+    the buckets its new messages touch.  Each touched partition is written as
+    a new version and swapped in by location, the clean table first and the
+    raw table last; the raw table's ``feed_id`` values are the merged ids, so
+    a run stopped at any point is completed by rerunning, and merging the
+    same messages again changes nothing.  A KPI view over the table shows
+    the merged rows.
     """
-    raw_table, ids_table = f"{table}_raw", f"{table}_merged_ids"
-    if not spark.catalog.tableExists(raw_table):
-        base = layoffs.conform_raw(events).withColumn("feed_id", F.lit(None).cast("bigint"))
-        publish(base, root, raw_table)
-        publish(layoffs.clean(base.drop("feed_id"), collation=collation), root, table)
-        publish(spark.createDataFrame([], "feed_id bigint"), root, ids_table)
-
+    raw_table, registry_table = f"{table}_raw", f"{table}_companies"
+    schema_raw = "company STRING, location STRING, industry STRING, total_laid_off INT, percentage_laid_off STRING, " \
+        "date STRING, stage STRING, country STRING, funds_raised_millions INT, feed_id BIGINT"
+    schema_clean = "company STRING, location STRING, industry STRING, total_laid_off INT, " \
+        "percentage_laid_off DECIMAL(5,4), date DATE, stage STRING, country STRING, funds_raised_millions INT"
+    first_run = not spark.catalog.tableExists(raw_table)
+    _ensure_bucketed_table(spark, root, raw_table, schema_raw)
+    _ensure_bucketed_table(spark, root, table, schema_clean)
+    if not spark.catalog.tableExists(registry_table):
+        publish(spark.createDataFrame([], "key string, bucket int"), root, registry_table)
+
+    raw_before = spark.table(raw_table)
     msgs = distinct_messages(feed)
     if cutoff is not None:
         msgs = msgs.where(F.col("received_at") <= F.lit(cutoff))
-    merged_ids = spark.table(ids_table)
-    new = msgs.join(merged_ids, "feed_id", "left_anti").select(*layoffs.RAW_COLUMNS, "feed_id").persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    merged_ids = raw_before.select("feed_id").where(F.col("feed_id").isNotNull())
+    incoming = msgs.join(merged_ids, "feed_id", "left_anti").select(*layoffs.RAW_COLUMNS, "feed_id")
+    if first_run:
+        incoming = layoffs.conform_raw(events).withColumn("feed_id", F.lit(None).cast("bigint")).unionByName(incoming)
+
+    registry = spark.table(registry_table)
+    bucketed, new_groups = _assign_buckets(incoming, registry, collation)
+    bucketed = bucketed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        raw_before = spark.table(raw_table)
-        to_append = new.join(raw_before.select("feed_id").where(F.col("feed_id").isNotNull()), "feed_id", "left_anti")
-        raw_all = publish(raw_before.unionByName(to_append), root, raw_table)
-
-        def company_key(df: DataFrame):
-            return ci(F.trim(df["company"]), collation)
-
-        touched = new.select(company_key(new).alias("_key")).distinct()
-        affected_raw = raw_all.join(touched, company_key(raw_all).eqNullSafe(F.col("_key")), "left_semi")
-        recleaned = layoffs.clean(affected_raw.select(*layoffs.RAW_COLUMNS), collation=collation)
-        clean_before = spark.table(table)
-        kept = clean_before.join(touched, ci(clean_before["company"], collation).eqNullSafe(F.col("_key")), "left_anti")
-        publish(kept.unionByName(recleaned), root, table)
-        publish(merged_ids.unionByName(new.select("feed_id")).distinct(), root, ids_table)
+        # the set of touched buckets is at most MERGE_BUCKETS numbers
+        buckets = sorted(r._bucket for r in bucketed.select("_bucket").distinct().collect())
+        if buckets:
+            publish(registry.unionByName(new_groups), root, registry_table)
+            raw_after = raw_before.where(F.col("_bucket").isin(buckets)).unionByName(bucketed)
+            recleaned = layoffs.clean(raw_after.select(*layoffs.RAW_COLUMNS), collation=collation)
+            spelling_bucket = raw_after.select(F.trim("company").alias("_spelling"), "_bucket").distinct()
+            clean_rows = recleaned.join(
+                spelling_bucket, recleaned["company"].eqNullSafe(spelling_bucket["_spelling"]), "left"
+            ).select(*layoffs.RAW_COLUMNS, F.coalesce("_bucket", F.lit(-1)).alias("_bucket"))
+            _swap_buckets(spark, table, clean_rows, root, buckets)
+            _swap_buckets(spark, raw_table, raw_after, root, buckets)
     finally:
-        new.unpersist()
-    # the KPI view reads the table by name, so it shows the merged rows
+        bucketed.unpersist()
     publish_kpi_view(spark, table, f"{table}_summary")
-    return spark.table(table)
+    return spark.table(table).select(*layoffs.RAW_COLUMNS)
