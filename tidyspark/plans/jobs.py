@@ -223,14 +223,18 @@ def full_refresh(
     return spark.table(clean_table)
 
 
-MERGE_BUCKETS = 256
+# Company buckets of the merged tables; size them so a bucket holds about
+# one to two gigabytes of rows.
+MERGE_BUCKETS = 64
 
 
-def _bucket_of_label(label_col):
-    return F.pmod(F.xxhash64(label_col), F.lit(MERGE_BUCKETS)).cast("int")
+def _bucket_of_label(label_col, buckets: int):
+    return F.pmod(F.xxhash64(label_col), F.lit(buckets)).cast("int")
 
 
-def _assign_buckets(rows: DataFrame, registry: DataFrame, collation: str | None) -> tuple[DataFrame, DataFrame]:
+def _assign_buckets(
+    rows: DataFrame, registry: DataFrame, collation: str | None, buckets: int
+) -> tuple[DataFrame, DataFrame]:
     """(rows with ``_bucket``, registry rows of company groups seen for the first time).
 
     A company group (trimmed company, compared under the collation) keeps the
@@ -242,9 +246,9 @@ def _assign_buckets(rows: DataFrame, registry: DataFrame, collation: str | None)
     known = spellings.join(registry, ci("_spelling", collation) == ci("key", collation), "left")
     fresh = known.where(F.col("bucket").isNull()).select("_spelling")
     fresh_groups = fresh.groupBy(ci("_spelling", collation).alias("_k")).agg(F.min("_spelling").alias("key"))
-    new_registry = fresh_groups.select("key", _bucket_of_label(F.col("key")).alias("bucket"))
+    new_registry = fresh_groups.select("key", _bucket_of_label(F.col("key"), buckets).alias("bucket"))
     fresh_mapped = fresh.join(fresh_groups, ci("_spelling", collation) == F.col("_k")).select(
-        "_spelling", _bucket_of_label(F.col("key")).alias("bucket")
+        "_spelling", _bucket_of_label(F.col("key"), buckets).alias("bucket")
     )
     mapping = known.where(F.col("bucket").isNotNull()).select("_spelling", "bucket").unionByName(fresh_mapped)
     bucketed = rows.join(mapping, F.trim(rows["company"]) == mapping["_spelling"], "left").select(
@@ -264,9 +268,16 @@ def _ensure_bucketed_table(spark: SparkSession, root: str, name: str, schema: st
 def _swap_buckets(spark: SparkSession, name: str, data: DataFrame, root: str, buckets: list[int]) -> None:
     """Write ``data`` (all rows of ``buckets``) as new partition versions and point the table at them."""
     path = version_path(root, name)
-    data.write.mode("errorifexists").partitionBy("_bucket").parquet(path)
-    written = {r._bucket for r in spark.read.parquet(path).select("_bucket").distinct().collect()}
+    # one writer per bucket, so a bucket version is a few large files, not one per task
+    data.repartition("_bucket").write.mode("errorifexists").partitionBy("_bucket").parquet(path)
     existing = {int(r.partition.split("=")[1]) for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    if not existing:
+        # the first version holds every bucket: register it in one step
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.catalog.recoverPartitions(name)
+        spark.catalog.refreshTable(name)
+        return
+    written = {r._bucket for r in spark.read.parquet(path).select("_bucket").distinct().collect()}
     for b in buckets:
         if b in written and b in existing:
             spark.sql(f"ALTER TABLE {name} PARTITION (_bucket={b}) SET LOCATION '{path}/_bucket={b}'")
@@ -285,6 +296,7 @@ def incremental_feed_merge(
     cutoff: datetime.datetime | None = None,
     table: str = "layoffs_merged",
     collation: str | None = CI_AI,
+    buckets: int = MERGE_BUCKETS,
 ) -> DataFrame:
     """Merge feed messages received up to ``cutoff`` into the clean table.
 
@@ -320,21 +332,21 @@ def incremental_feed_merge(
         incoming = layoffs.conform_raw(events).withColumn("feed_id", F.lit(None).cast("bigint")).unionByName(incoming)
 
     registry = spark.table(registry_table)
-    bucketed, new_groups = _assign_buckets(incoming, registry, collation)
+    bucketed, new_groups = _assign_buckets(incoming, registry, collation, buckets)
     bucketed = bucketed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # the set of touched buckets is at most MERGE_BUCKETS numbers
-        buckets = sorted(r._bucket for r in bucketed.select("_bucket").distinct().collect())
-        if buckets:
+        touched = sorted(r._bucket for r in bucketed.select("_bucket").distinct().collect())
+        if touched:
             publish(registry.unionByName(new_groups), root, registry_table)
-            raw_after = raw_before.where(F.col("_bucket").isin(buckets)).unionByName(bucketed)
+            raw_after = raw_before.where(F.col("_bucket").isin(touched)).unionByName(bucketed)
             recleaned = layoffs.clean(raw_after.select(*layoffs.RAW_COLUMNS), collation=collation)
             spelling_bucket = raw_after.select(F.trim("company").alias("_spelling"), "_bucket").distinct()
             clean_rows = recleaned.join(
                 spelling_bucket, recleaned["company"].eqNullSafe(spelling_bucket["_spelling"]), "left"
             ).select(*layoffs.RAW_COLUMNS, F.coalesce("_bucket", F.lit(-1)).alias("_bucket"))
-            _swap_buckets(spark, table, clean_rows, root, buckets)
-            _swap_buckets(spark, raw_table, raw_after, root, buckets)
+            _swap_buckets(spark, table, clean_rows, root, touched)
+            _swap_buckets(spark, raw_table, raw_after, root, touched)
     finally:
         bucketed.unpersist()
     publish_kpi_view(spark, table, f"{table}_summary")
