@@ -2,9 +2,11 @@
 
 Each function takes a Spark session and the folder that holds the raw tables
 (``layoff_events.parquet``, ``layoff_feed.parquet``, ``layoff_csv_lines.parquet``)
-and returns a lazy DataFrame.  Report entry points clean the raw events first;
-the refresh jobs in :mod:`tidyspark.plans.jobs` write the clean table once and
-build every report from it.
+and returns a DataFrame.  Report entry points read the folder's published
+clean table, which the cleaning job writes the first time it is needed; entry
+points of jobs that must keep their output (staging tables, the CSV load,
+current events, clusters, models) publish it under the workspace and return
+what they wrote.
 """
 
 from __future__ import annotations
@@ -68,12 +70,17 @@ def clean_layoffs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_layoffs_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean table with the eight-column duplicate key (date left out)."""
-    return layoffs.clean(raw_events(spark, data_dir), as_written=True)
+    """The clean table with the eight-column duplicate key (date left out), published."""
+    raw = raw_events(spark, data_dir)
+    table = f"layoffs_clean_as_written_{input_fingerprint(raw)}"
+    return publish(layoffs.clean(raw, as_written=True), workspace_root(spark), table)
 
 
 def numbered_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audit.numbered_staging(raw_events(spark, data_dir))
+    """Every raw row with its duplicate ordinal, published as the numbered staging table."""
+    raw = raw_events(spark, data_dir)
+    table = f"layoffs_numbered_staging_{input_fingerprint(raw)}"
+    return publish(audit.numbered_staging(raw), workspace_root(spark), table)
 
 
 def find_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,15 +282,27 @@ def csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(spark.read.parquet(csv_lines_path(data_dir)))
 
 
+def _load_csv(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """Publish the raw table and the quarantine of a folder's CSV lines; return their names."""
+    lines = csv_lines(spark, data_dir)
+    stem = f"layoffs_csv_{input_fingerprint(lines)}"
+    good, quarantine = csv.load_lines(lines, layoffs.RAW_SCHEMA)
+    root = workspace_root(spark)
+    publish(quarantine, root, f"{stem}_quarantine")
+    publish(good, root, f"{stem}_raw")
+    return f"{stem}_raw", f"{stem}_quarantine"
+
+
 def raw_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Good records of the delivered CSV lines, as the nine-column raw table."""
-    good, _ = csv.load_lines(csv_lines(spark, data_dir), layoffs.RAW_SCHEMA)
-    return good
+    """Good records of the delivered CSV lines, published as the nine-column raw table."""
+    raw_table, _ = _load_csv(spark, data_dir)
+    return spark.table(raw_table)
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, quarantine = csv.load_lines(csv_lines(spark, data_dir), layoffs.RAW_SCHEMA)
-    return quarantine
+    """Lines that are neither headers, blank nor good records, published beside the raw table."""
+    _, quarantine_table = _load_csv(spark, data_dir)
+    return spark.table(quarantine_table)
 
 
 def csv_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -376,7 +395,9 @@ def stream_approx_distinct_companies(spark: SparkSession, data_dir: str) -> Data
 
 
 def feed_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed.feed_upsert_latest(feed_messages(spark, data_dir))
+    """Current version of every reported event, published as the current-events table."""
+    current = feed.feed_upsert_latest(feed_messages(spark, data_dir))
+    return publish(current, workspace_root(spark), "layoffs_feed_current")
 
 
 def event_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
