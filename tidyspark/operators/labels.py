@@ -6,9 +6,11 @@ their labels are equal, so later joins and aggregations can use ordinary
 binary hashing and sorting instead of comparing strings with the collator.
 
 Labels come from a small dictionary per column, built from that column's
-distinct values (one narrow scan, an aggregation and a window), joined back
-onto the rows on the binary value; at run time adaptive execution broadcasts
-a dictionary when it is small and shuffles it otherwise.  Collator work is therefore proportional to
+distinct values (one narrow scan, an aggregation and a window).  Only the
+entries whose label differs from the value (case and accent variants that
+are not the smallest spelling) are joined back onto the rows; every other
+value is its own label.  At run time adaptive execution broadcasts that
+variant table when it is small and shuffles it otherwise.  Collator work is therefore proportional to
 the number of distinct spellings, not to the number of rows.
 """
 
@@ -57,10 +59,19 @@ def add_group_labels(
     out = df
     for c in columns:
         extra = {n: fn for n, (col, fn) in (derived or {}).items() if col == c}
-        part = label_dictionary(df, c, collation, extra).select(
+        dictionary = label_dictionary(df, c, collation, extra)
+        # Most values are their own label; only the others need a lookup, and
+        # that much smaller table is what gets joined (broadcast when small).
+        differs = ~F.col("_value").eqNullSafe(F.col("_label"))
+        for n in extra:
+            differs = differs | ~F.col("_value").eqNullSafe(F.col(n))
+        part = dictionary.where(differs).select(
             F.col("_value").alias(f"_value_{c}"), F.col("_label").alias(label_name(c)), *extra
         )
-        out = out.join(part, out[c].eqNullSafe(part[f"_value_{c}"]), "left").drop(f"_value_{c}")
+        out = out.join(part, out[c] == part[f"_value_{c}"], "left").drop(f"_value_{c}")
+        out = out.withColumn(label_name(c), F.coalesce(F.col(label_name(c)), F.col(c)))
+        for n in extra:
+            out = out.withColumn(n, F.coalesce(F.col(n), F.col(c)))
     return out
 
 
