@@ -71,7 +71,8 @@ CLEAN_SCHEMA = StructType(
         for c in RAW_COLUMNS
     ]
 )
-# The duplicate key the original script really used: every column but the date.
+# An alternative duplicate key: every column but the date, so events that
+# differ only by their date collapse into one.
 AS_WRITTEN_KEY = [c for c in RAW_COLUMNS if c != "date"]
 
 # Industry spellings starting with this prefix are merged into it.
