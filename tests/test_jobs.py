@@ -66,3 +66,27 @@ def test_incremental_merge_is_idempotent(spark, workdir):
     assert normalize(tuple(r) for r in again.collect()) == first
     full = layoffs.clean(events.unionByName(feed.dropDuplicates(["feed_id"]).select(*layoffs.RAW_COLUMNS)))
     assert first == normalize(tuple(r) for r in full.collect())
+
+
+def _partition_locations(spark, table):
+    out = {}
+    for row in spark.sql(f"SHOW PARTITIONS {table}").collect():
+        spec = row.partition.replace("=", " = ")
+        desc = spark.sql(f"DESCRIBE FORMATTED {table} PARTITION ({spec})").collect()
+        out[row.partition] = next(r.data_type for r in desc if r.col_name == "Location")
+    return out
+
+
+def test_small_merge_rewrites_only_touched_buckets(spark, workdir):
+    base = os.path.join(data_root(), "sf0.001")
+    events = _small(spark)
+    feed = read_feed(spark, os.path.join(base, "layoff_feed.parquet"))
+    times = sorted(r.received_at for r in feed.select("received_at").distinct().collect())
+    first_cut, second_cut = times[len(times) // 2], times[len(times) // 2 + 3]
+    jobs.incremental_feed_merge(spark, events, feed, workdir, cutoff=first_cut, table="t_small_merge")
+    before = _partition_locations(spark, "t_small_merge")
+    jobs.incremental_feed_merge(spark, events, feed, workdir, cutoff=second_cut, table="t_small_merge")
+    after = _partition_locations(spark, "t_small_merge")
+    changed = [p for p in after if before.get(p) != after[p]]
+    assert 0 < len(changed) <= 4
+    assert len(changed) < len(after) // 2
