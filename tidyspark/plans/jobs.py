@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -172,19 +173,26 @@ def analysis_refresh(
     clean_table: str = CLEAN_TABLE,
     names: Sequence[str] | None = None,
     prefix: str = REPORT_PREFIX,
+    parallel: int = 4,
 ) -> DataFrame:
     """Rebuild the standard reports from the existing clean table.
 
     The clean table is read once (persisted for the run) and never cleaned
     again; each report is published as ``<prefix><name>``, replacing the
-    previous version.  Returns (report, rows) read back from the published
-    reports.
+    previous version.  Up to ``parallel`` reports are written at the same
+    time (each is a small job, so together they keep the cluster busy).
+    Returns (report, rows) read back from the published reports.
     """
     clean = spark.table(clean_table).persist(StorageLevel.MEMORY_AND_DISK)
     names = list(names or reports.STANDARD_REPORTS)
+
+    def build(name: str) -> None:
+        publish(reports.STANDARD_REPORTS[name](clean), root, f"{prefix}{name}")
+
     try:
-        for name in names:
-            publish(reports.STANDARD_REPORTS[name](clean), root, f"{prefix}{name}")
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            for done in [pool.submit(build, name) for name in names]:
+                done.result()
     finally:
         clean.unpersist()
     counts = [
