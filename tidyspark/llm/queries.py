@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyspark.llm import decontaminate, mixing, quality, sharding, simhash
+from tidyspark.llm import decontaminate, embeddings, licenses, mixing, quality, sharding, simhash
 from tidyspark.llm.tables import stored
 
 
@@ -69,3 +69,14 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     plan = mixing.mixing_plan(sized.withColumnRenamed("doc_id", "key"), mixing.source_targets(sized))
     mixed = mixing.with_copies(sized, plan)
     return mixed.select("doc_id", "size", "mix.source_size", "mix.target", (F.col("size") * F.col("mix.copies")).alias("taken"))
+
+
+def group_near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's count of near-duplicates and group."""
+    return embeddings.near_vectors(_table(spark, data_dir, "embeddings"), threshold=0.93)
+
+
+def scan_document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License phrases and notices of each document."""
+    found = licenses.scan_licenses(_table(spark, data_dir, "documents"))
+    return found.withColumns({c: F.array_join(c, ",") for c in ("base_labels", "labels")})
