@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyspark.llm import decontaminate, embeddings, licenses, mixing, quality, sharding, simhash
+from tidyspark.llm import decontaminate, embeddings, licenses, mixing, passages, quality, sharding, simhash
 from tidyspark.llm.tables import stored
 
 
@@ -80,3 +80,9 @@ def scan_document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """License phrases and notices of each document."""
     found = licenses.scan_licenses(_table(spark, data_dir, "documents"))
     return found.withColumns({c: F.array_join(c, ",") for c in ("base_labels", "labels")})
+
+
+def cut_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages of 35 words that repeat anywhere."""
+    cut = passages.without_repeated_passages(_table(spark, data_dir, "documents"), window=35)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
