@@ -140,8 +140,8 @@ def without_repeated_passages(docs: DataFrame, window: int = 35, key: str = "doc
 
     # Both joins below deal the texts out by the same key, so Spark moves them once.
     windows = marked(texts.join(shared, "key")).mapInArrow(_extend(window, group), "window long, key long, start int, copied boolean")
-    often = windows.groupBy("window").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("window")
-    starts = windows.where("not copied").join(often, "window", "left_semi").groupBy("key").agg(F.collect_set("start").alias("starts"))
+    found = repeated(windows.where("not copied"), "window", among=windows)
+    starts = found.groupBy("key").agg(F.collect_set("start").alias("starts"))
     id_type = docs.schema[key].dataType.simpleString()
     result = marked(texts.join(starts, "key", "left")).mapInArrow(_cut(window), f"id {id_type}, n_words long, n_removed long, kept string")
     return result.withColumnRenamed("id", key)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyspark.llm import decontaminate, embeddings, licenses, mixing, passages, quality, sharding, simhash
+from tidyspark.llm import decontaminate, embeddings, licenses, mixing, passages, personal, quality, sharding, simhash
 from tidyspark.llm.tables import stored
 
 
@@ -86,3 +86,14 @@ def cut_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without passages of 35 words that repeat anywhere."""
     cut = passages.without_repeated_passages(_table(spark, data_dir, "documents"), window=35)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def find_document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in each document: how many base spans of each kind, and all spans."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    found = personal.find_personal_data(docs, personal.fit_trees(docs))
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id", *[count(i).alias(f"n_{kind}") for i, kind in enumerate(personal.KINDS)],
+        F.sha2(personal.spans_text("base"), 256).alias("base_sha256"), personal.spans_text("spans").alias("spans"),
+    )

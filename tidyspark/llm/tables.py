@@ -34,11 +34,14 @@ def text_key(text: str | Column = "text") -> Column:
     return F.xxhash64(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")))
 
 
-def repeated(df: DataFrame, column: str) -> DataFrame:
-    """The rows whose value of ``column`` stands in at least two rows.
+def repeated(df: DataFrame, column: str, among: DataFrame | None = None) -> DataFrame:
+    """The rows of ``df`` whose number in ``column`` stands in two or more rows of ``among`` (by default ``df``).
 
-    Values are counted with map-side combining first, so that one value in a
-    third of all rows stays cheap; the join back can split such a value.
+    Numbers are counted with map-side combining first, so one number in a third
+    of all rows stays cheap.  They are counted by their complement: the counts
+    are then dealt out anew for the join, and only between two freshly dealt
+    sides can Spark split a number with very many rows over several tasks.
     """
-    often = df.groupBy(column).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1").select(column)
-    return df.join(often, column, "left_semi")
+    flipped = (df if among is None else among).select(F.bitwise_not(column).alias("_flipped"))
+    often = flipped.groupBy("_flipped").agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
+    return df.join(often.select(F.bitwise_not("_flipped").alias(column)), column, "left_semi")
