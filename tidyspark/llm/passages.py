@@ -53,8 +53,7 @@ def winnow(hashes: np.ndarray, first: np.ndarray, window: int, group: int) -> np
 
 
 def _run_hashes(words: Words, size: int) -> np.ndarray:
-    start = np.arange(max(len(words) - size + 1, 0))
-    return RunHashes(words.hashes()).of(start, start + size)
+    return RunHashes(words.hashes()).every(size)
 
 
 def _lists(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

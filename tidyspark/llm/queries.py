@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyspark.llm import decontaminate, embeddings, licenses, mixing, passages, personal, quality, sharding, simhash
+from tidyspark.llm import decontaminate, embeddings, licenses, mixing, passages, personal, quality, sharding, simhash, substrings
 from tidyspark.llm.tables import stored
 
 
@@ -97,3 +97,9 @@ def find_document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame
         "doc_id", *[count(i).alias(f"n_{kind}") for i, kind in enumerate(personal.KINDS)],
         F.sha2(personal.spans_text("base"), 256).alias("base_sha256"), personal.spans_text("spans").alias("spans"),
     )
+
+
+def cut_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document once strings of 100 bytes stay only where they first occur."""
+    cut = substrings.without_repeated_strings(_table(spark, data_dir, "documents"), window=100)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -32,7 +32,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-_BYTE_VALUE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+BYTE_VALUE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 #: Lower-cases A-Z and leaves every other byte.
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint8)
 #: Words are runs of anything but the six ASCII white-space characters.
@@ -67,6 +67,11 @@ class RunHashes:
         inverse = _powers(_BASE_INVERSE, len(self.sums))
         return mix((self.sums[end] - self.sums[start]) * inverse[start] + (end - start).astype(np.uint64))
 
+    def every(self, size: int) -> np.ndarray:
+        """Hashes of the runs of ``size`` values from each place on."""
+        n = max(len(self.sums) - size, 0)
+        return mix((self.sums[size:] - self.sums[:n]) * _powers(_BASE_INVERSE, n) + np.uint64(size))
+
 
 def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """(bytes, offsets) of a string column; a null text is empty."""
@@ -119,7 +124,7 @@ class Words:
         return len(self.start)
 
     def hashes(self) -> np.ndarray:
-        return RunHashes(_BYTE_VALUE[self.data]).of(self.start, self.end)
+        return RunHashes(BYTE_VALUE[self.data]).of(self.start, self.end)
 
     def text_of(self) -> np.ndarray:
         """For each word, the number of its text."""
