@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyspark.llm.suffixes import suffix_array
@@ -85,7 +85,7 @@ def _surroundings(window: int, group: int):
             raw = data.tobytes()
             yield pa.record_batch({
                 "anchor": hashes[at[first]].view(np.int64), "id": block.column("id").take(pa.array(text)), "key": block.column("key").to_numpy()[text],
-                "start": (begin - offsets[text]).astype(np.int32),
+                "start": (begin - offsets[text]).astype(np.int32), "at": (at[first] - begin).astype(np.int32),
                 "piece": pa.array([raw[a:b] for a, b in zip(begin.tolist(), stop.tolist(), strict=True)], pa.binary()),
             })
 
@@ -99,36 +99,59 @@ def _runs(key: np.ndarray, start: np.ndarray) -> dict[str, np.ndarray]:
     return {"key": key[first], "low": start[first], "high": start[np.append(first[1:], len(key))[: len(first)] - 1] + 1}
 
 
-def later_strings(anchor: np.ndarray, order: np.ndarray, start: np.ndarray, pieces: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray]:
+def _shared_reach(runs: RunHashes, anchor: np.ndarray, low: np.ndarray, high: np.ndarray, group: int, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many bytes before and after its anchor each piece has in common with another, rounded down to quarters.
+
+    Pieces are low to high in the text behind ``runs``, with anchors at ``anchor``.
+    """
+    reach = np.zeros((2, len(anchor)), np.int64)
+    for part in range(1, 5):
+        step = (window - group) * part // 4
+        for side, (start, end) in enumerate(((anchor - step, anchor + group), (anchor, anchor + group + step))):
+            inside = np.flatnonzero((start >= low) & (end <= high))
+            _, number, count = np.unique(runs.of(start[inside], end[inside]), return_inverse=True, return_counts=True)
+            reach[side, inside[count[number] > 1]] = step
+    return reach[0], reach[1]
+
+
+def later_strings(order: np.ndarray, start: np.ndarray, at: np.ndarray, pieces: list[bytes], window: int, group: int) -> tuple[np.ndarray, np.ndarray]:
     """(piece, offset) of each string of ``window`` bytes that also stands earlier.
 
-    ``order`` is the rank of each piece's document, ``start`` the piece's place there.
+    ``order`` is the rank of each piece's document, ``start`` the piece's place
+    there, and ``at`` the place of its anchor of ``group`` bytes in the piece.
     """
     number: dict[tuple[int, bytes], int] = {}
-    same = np.array([number.setdefault(k, len(number)) for k in zip(anchor.tolist(), pieces, strict=True)], np.int64)
-    distinct = list(number)
-    # the first place of each distinct piece; an anchor with one piece needs no sorting
+    same = np.array([number.setdefault(k, len(number)) for k in zip(at.tolist(), pieces, strict=True)], np.int64)
+    if not len(same):
+        return same, same
+    data = np.frombuffer(b"".join(piece for _, piece in number), np.uint8)
+    sizes = np.array([len(piece) for _, piece in number], np.int64)
+    begins = np.cumsum(sizes) - sizes
+    # the first place of each distinct piece, and of each string in it
     place = order.astype(np.int64) << 32 | start
-    first = np.full(len(distinct), np.iinfo(np.int64).max)
+    first = np.full(len(number), np.iinfo(np.int64).max)
     np.minimum.at(first, same, place)
-    _, group, members = np.unique([a for a, _ in distinct], return_inverse=True, return_counts=True)
-    open_pieces = np.flatnonzero(members[group] > 1) if len(distinct) else group
-    sizes = np.array([len(p) for _, p in distinct], np.int64)
-    begins = np.cumsum(sizes) - sizes
-    least = first[np.repeat(np.arange(len(distinct)), sizes)] + np.arange(int(sizes.sum())) - np.repeat(begins, sizes)
-    if len(open_pieces):
-        data = np.frombuffer(b"".join(distinct[i][1] + b"\0" for i in open_pieces), np.uint8).astype(np.int64) + 1
-        width = sizes[open_pieces] + 1
-        at = np.cumsum(width) - width
-        data[at + width - 1] = 0  # ends a piece
-        string = np.zeros(len(data), bool)
-        string[ranges(at, width - window)] = True
-        to_piece = np.repeat(begins[open_pieces] - at, width) + np.arange(len(data))
-        suffixes = suffix_array(data)
+    least = np.repeat(first - begins, sizes) + np.arange(len(data))
+    # a string found in two pieces reaches no further from the anchor than both have in common
+    anchor = begins + np.array([a for a, _ in number], np.int64)
+    before, after = _shared_reach(RunHashes(BYTE_VALUE[data]), anchor, begins, begins + sizes, group, window)
+    slack = -(-(window - group) // 4)
+    low = np.maximum(begins, anchor - before - slack)
+    high = np.minimum(begins + sizes, anchor + group + after + slack)
+    used = np.flatnonzero(high - low >= window)
+    if len(used):
+        width = (high - low)[used] + 1
+        ends = np.cumsum(width) - 1
+        where = ranges(low[used], width)
+        text = data[np.minimum(where, len(data) - 1)].astype(np.int64) + 1
+        text[ends] = 0  # ends a piece
+        string = np.zeros(len(text), bool)
+        string[ranges(ends + 1 - width, width - window)] = True
+        suffixes = suffix_array(text)
         suffixes = suffixes[string[suffixes]]
-        hashes = RunHashes(data.astype(np.uint64)).of(suffixes, suffixes + window)
+        hashes = RunHashes(text.astype(np.uint64)).of(suffixes, suffixes + window)
         new = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
-        where = to_piece[suffixes]
+        where = where[suffixes]
         least[where] = np.repeat(np.minimum.reduceat(least[where], new), np.diff(np.append(new, len(where))))
     strings = np.maximum(sizes - window + 1, 0)[same]
     piece, offset = np.repeat(np.arange(len(same)), strings), ranges(np.zeros(len(same), np.int64), strings)
@@ -136,12 +159,12 @@ def later_strings(anchor: np.ndarray, order: np.ndarray, start: np.ndarray, piec
     return piece[later], offset[later]
 
 
-def _sort(window: int):
-    def sort(group: pa.Table) -> pa.Table:
-        key, start = group["key"].to_numpy(), group["start"].to_numpy()
-        ids = group["id"].combine_chunks()
+def _sort(window: int, group: int):
+    def sort(rows: pa.Table) -> pa.Table:
+        key, start = rows["key"].to_numpy(), rows["start"].to_numpy()
+        ids = rows["id"].combine_chunks()
         order = np.asarray(pa.compute.rank(ids, sort_keys="ascending", null_placement="at_end", tiebreaker="dense")).astype(np.int64)
-        piece, offset = later_strings(group["anchor"].to_numpy(), order, start, group["piece"].to_pylist(), window)
+        piece, offset = later_strings(order, start, rows["at"].to_numpy(), rows["piece"].to_pylist(), window, group)
         return pa.table(_runs(key[piece], start[piece].astype(np.int64) + offset))
 
     return sort
@@ -163,12 +186,24 @@ def _strings(window: int):
 
 
 def _later_by_hash(pieces: DataFrame, window: int, id_type: str) -> DataFrame:
-    """(key, low, high) of the strings in ``pieces`` that also stand earlier, compared by hash."""
-    strings = pieces.mapInArrow(_strings(window), f"string long, id {id_type}, key long, start long")
+    """(key, low, high) of the strings in ``pieces`` that also stand earlier, compared by hash.
+
+    Equal pieces are settled as a whole: only those of the first document are
+    taken apart into strings.
+    """
+
+    def with_first(rows: DataFrame, column: str, place: Column) -> DataFrame:
+        # by the complement, so that the join can split a frequent value (see ``repeated``)
+        first = rows.groupBy(F.bitwise_not(column).alias("_flipped")).agg(F.min(place).alias("_first"))
+        return rows.join(first.select(F.bitwise_not("_flipped").alias(column), "_first"), column)
+
+    whole = with_first(pieces.withColumn("twin", F.xxhash64("anchor", "piece")), "twin", F.col("id"))
+    is_first = F.col("id").eqNullSafe(F.col("_first"))
+    settled = whole.where(~is_first).select("key", F.col("start").cast("long").alias("low"), (F.col("start") + F.length("piece") - window + 1).cast("long").alias("high"))
+    strings = whole.where(is_first).select(*pieces.columns).mapInArrow(_strings(window), f"string long, id {id_type}, key long, start long")
     place = F.struct(F.col("id").isNull().alias("last"), "id", "start")
-    first = strings.groupBy(F.bitwise_not("string").alias("_flipped")).agg(F.min(place).alias("_first"))
-    first = first.select(F.bitwise_not("_flipped").alias("string"), "_first")
-    return strings.join(first, "string").where(place > F.col("_first")).select("key", F.col("start").alias("low"), (F.col("start") + 1).alias("high"))
+    later = with_first(strings, "string", place).where(place > F.col("_first"))
+    return settled.union(later.select("key", F.col("start").alias("low"), (F.col("start") + 1).alias("high")))
 
 
 def _keep(window: int):
@@ -209,11 +244,11 @@ def without_repeated_strings(docs: DataFrame, window: int = 100, key: str = "doc
     places = stored(texts.mapInArrow(_anchors(window, group), "anchor long, key long, place int"), "string-anchors")
     shared = repeated(places, "anchor").groupBy("key").agg(F.collect_set("place").alias("places"))
     pieces = texts.join(shared, "key").join(copies, "key", "left")
-    pieces = stored(pieces.mapInArrow(_surroundings(window, group), f"anchor long, id {id_type}, key long, start int, piece binary"), "surroundings")
+    pieces = stored(pieces.mapInArrow(_surroundings(window, group), f"anchor long, id {id_type}, key long, start int, at int, piece binary"), "surroundings")
     crowded = stored(pieces.groupBy("anchor").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > CROWD).select("anchor"), "crowded-anchors")
     groups = max(1, pieces.count() // GROUP_ROWS)
     few = pieces.join(crowded, "anchor", "left_anti").groupBy(F.pmod("anchor", F.lit(groups)).alias("_group"))
-    later = few.applyInArrow(_sort(window), "key long, low long, high long")
+    later = few.applyInArrow(_sort(window, group), "key long, low long, high long")
     later = later.union(_later_by_hash(pieces.join(crowded, "anchor", "left_semi"), window, id_type))
     runs = later.groupBy("key").agg(F.collect_set(F.struct("low", "high")).alias("runs"))
     result = texts.join(runs, "key", "left").join(copies, "key", "left")

@@ -31,9 +31,25 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     high = size
     while high:
         low = group[order[high - 1]]
+        if high - low == 1:  # by far the most groups: the same steps for one member
+            s = order[low]
+            p = s - 1
+            while p >= 0 and group[p] >= low:
+                p = before[p]
+            before[s] = p
+            high = low
+            if p >= 0:
+                old = group[p]
+                last = end[old] - 1
+                if last != old:
+                    here, other = place[p], order[last]
+                    order[here], order[last] = other, p
+                    place[other], place[p] = here, last
+                    end[old], group[p] = last, last
+                    end[last] = last + 1
+            continue
         members = order[low:high]
-        if high - low > 1:
-            members.sort()
+        members.sort()
         found: dict[int, int] = {}
         for s in members:
             p = s - 1
