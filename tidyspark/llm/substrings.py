@@ -28,7 +28,7 @@ from tidyspark.llm.words import BYTE_VALUE, RunHashes, blocks, covered, ranges,
 #: Surroundings of one anchor that a single task sorts at most.
 CROWD = 2048
 #: Surroundings that a task sorts at a time.
-GROUP_ROWS = 4096
+GROUP_ROWS = 2048
 
 
 def _string_anchors(data: np.ndarray, offsets: np.ndarray, window: int, group: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -192,9 +192,10 @@ def _later_by_hash(pieces: DataFrame, window: int, id_type: str) -> DataFrame:
     taken apart into strings.
     """
 
-    def with_first(rows: DataFrame, column: str, place: Column) -> DataFrame:
+    def with_first(rows: DataFrame, column: str, place: Column, least_rows: int = 1) -> DataFrame:
         # by the complement, so that the join can split a frequent value (see ``repeated``)
-        first = rows.groupBy(F.bitwise_not(column).alias("_flipped")).agg(F.min(place).alias("_first"))
+        first = rows.groupBy(F.bitwise_not(column).alias("_flipped")).agg(F.min(place).alias("_first"), F.count(F.lit(1)).alias("_rows"))
+        first = first.where(F.col("_rows") >= least_rows)
         return rows.join(first.select(F.bitwise_not("_flipped").alias(column), "_first"), column)
 
     whole = with_first(pieces.withColumn("twin", F.xxhash64("anchor", "piece")), "twin", F.col("id"))
@@ -202,7 +203,7 @@ def _later_by_hash(pieces: DataFrame, window: int, id_type: str) -> DataFrame:
     settled = whole.where(~is_first).select("key", F.col("start").cast("long").alias("low"), (F.col("start") + F.length("piece") - window + 1).cast("long").alias("high"))
     strings = whole.where(is_first).select(*pieces.columns).mapInArrow(_strings(window), f"string long, id {id_type}, key long, start long")
     place = F.struct(F.col("id").isNull().alias("last"), "id", "start")
-    later = with_first(strings, "string", place).where(place > F.col("_first"))
+    later = with_first(strings, "string", place, least_rows=2).where(place > F.col("_first"))
     return settled.union(later.select("key", F.col("start").alias("low"), (F.col("start") + 1).alias("high")))
 
 
