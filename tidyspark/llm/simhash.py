@@ -167,6 +167,7 @@ def without_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4
     heads = groups.where(F.col(key).eqNullSafe(F.col("component_id"))).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
     heads = stored(heads.withColumnRenamed(key, "_head"), "group-heads")
     same = docs[key].eqNullSafe(F.col("_head"))
-    single = docs.join(heads.where("_rows = 1 and _head is not null"), same, "left_semi")
+    # there are about as many heads as documents, so this side is never broadcast
+    single = docs.join(heads.where("_rows = 1 and _head is not null").hint("merge"), same, "left_semi")
     several = docs.join(heads.where("_rows > 1 or _head is null"), same, "left_semi")
     return single.unionByName(several.dropDuplicates([key]))
