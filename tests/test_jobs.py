@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import normalize
@@ -90,3 +91,23 @@ def test_small_merge_rewrites_only_touched_buckets(spark, workdir):
     changed = [p for p in after if before.get(p) != after[p]]
     assert 0 < len(changed) <= 4
     assert len(changed) < len(after) // 2
+
+
+@pytest.mark.parametrize("stopped_at", [1, 2])
+def test_first_merge_stopped_before_a_swap_loses_nothing(spark, workdir, monkeypatch, stopped_at):
+    events = _small(spark)
+    feed = read_feed(spark, f"{data_root()}/sf0.001/layoff_feed.parquet")
+    table, swap, calls = f"t_stopped_{stopped_at}", jobs._swap_buckets, []
+
+    def stopping(*args):
+        calls.append(args)
+        if len(calls) == stopped_at:
+            raise RuntimeError("stopped")
+        swap(*args)
+
+    monkeypatch.setattr(jobs, "_swap_buckets", stopping)
+    with pytest.raises(RuntimeError, match="stopped"):
+        jobs.incremental_feed_merge(spark, events, feed, workdir, table=table)
+    resumed = jobs.incremental_feed_merge(spark, events, feed, workdir, table=table)
+    whole = jobs.incremental_feed_merge(spark, events, feed, workdir, table=f"{table}_whole")
+    assert resumed.count() == whole.count() and resumed.exceptAll(whole).count() == 0

@@ -2,7 +2,6 @@
 
 from tidyspark.functions.numeric import exact_ratio, mean_exact, shutdown_flag
 from tidyspark.functions.parse import (
-    is_int_text,
     parse_decimal,
     parse_mdy_date,
 )
@@ -25,7 +24,6 @@ __all__ = [
     "ci_equals",
     "ci_startswith",
     "exact_ratio",
-    "is_int_text",
     "mean_exact",
     "parse_decimal",
     "parse_mdy_date",

@@ -11,11 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # month/day/year with one- or two-digit month and day and a four-digit year
-MDY_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+MDY_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 # an optional sign, digits with an optional fraction, padded by spaces only
-DECIMAL_PATTERN = r"^ *[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+) *$"
-# an optional minus sign and digits
-INT_PATTERN = r"^-?[0-9]+$"
+DECIMAL_PATTERN = r"^ *[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+) *\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -36,9 +34,3 @@ def parse_decimal(c: Column | str, precision: int = 5, scale: int = 4) -> Column
     """
     c = _col(c)
     return F.when(c.rlike(DECIMAL_PATTERN), F.trim(c).try_cast(f"decimal({precision},{scale})"))
-
-
-def is_int_text(c: Column | str) -> Column:
-    """True when the text is an optional minus sign and digits that fit INT."""
-    c = _col(c)
-    return c.rlike(INT_PATTERN) & c.try_cast("int").isNotNull()

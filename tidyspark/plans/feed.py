@@ -17,7 +17,6 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from tidyspark.functions.parse import parse_decimal, parse_mdy_date
 from tidyspark.functions.text import CI_AI, ci
 from tidyspark.plans import layoffs
-from tidyspark.sources.inputs import spread
 
 FEED_SCHEMA = StructType(
     [
@@ -36,8 +35,8 @@ def conform_feed(df: DataFrame) -> DataFrame:
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
-    """Read feed messages (Parquet), spread over the cluster when poorly split."""
-    return spread(conform_feed(spark.read.parquet(path)))
+    """Read feed messages (Parquet)."""
+    return conform_feed(spark.read.parquet(path))
 
 
 def distinct_messages(feed: DataFrame) -> DataFrame:

@@ -324,13 +324,15 @@ def incremental_feed_merge(
         "date STRING, stage STRING, country STRING, funds_raised_millions INT, feed_id BIGINT"
     schema_clean = "company STRING, location STRING, industry STRING, total_laid_off INT, " \
         "percentage_laid_off DECIMAL(5,4), date DATE, stage STRING, country STRING, funds_raised_millions INT"
-    first_run = not spark.catalog.tableExists(raw_table)
+    # written once both tables hold the events; until then a rerun starts from nothing
+    loaded_table = f"{table}_loaded"
+    first_run = not spark.catalog.tableExists(loaded_table)
     _ensure_bucketed_table(spark, root, raw_table, schema_raw)
     _ensure_bucketed_table(spark, root, table, schema_clean)
     if not spark.catalog.tableExists(registry_table):
         publish(spark.createDataFrame([], "key string, bucket int"), root, registry_table)
 
-    raw_before = spark.table(raw_table)
+    raw_before = spark.table(raw_table).where(F.lit(not first_run))
     msgs = distinct_messages(feed)
     if cutoff is not None:
         msgs = msgs.where(F.col("received_at") <= F.lit(cutoff))
@@ -355,6 +357,8 @@ def incremental_feed_merge(
             ).select(*layoffs.RAW_COLUMNS, F.coalesce("_bucket", F.lit(-1)).alias("_bucket"))
             _swap_buckets(spark, table, clean_rows, root, touched)
             _swap_buckets(spark, raw_table, raw_after, root, touched)
+        if first_run:
+            publish(spark.range(1).select(F.current_timestamp().alias("loaded_at")), root, loaded_table)
     finally:
         bucketed.unpersist()
     publish_kpi_view(spark, table, f"{table}_summary")

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from tidyspark.plans import audit, entities, feed, insights, jobs, layoffs, models, reports, sketches
 from tidyspark.sources import csv_lines as csv
-from tidyspark.sources.inputs import spread
 from tidyspark.sources.tables import publish
 from tidyspark.sources.workspace import run_id, workspace_root
 from tidyspark.streaming import feed_streams as streams
@@ -41,9 +40,12 @@ def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return layoffs.read_events(spark, events_path(data_dir))
 
 
-def input_fingerprint(df: DataFrame) -> str:
-    """A short digest of the files a DataFrame reads (new or renamed files change it)."""
-    return hashlib.sha1("\n".join(sorted(df.inputFiles())).encode()).hexdigest()[:16]
+def input_fingerprint(spark: SparkSession, path: str) -> str:
+    """A short digest of the files under ``path``: a new, renamed or overwritten file changes it."""
+    meta = F.col("_metadata")
+    files = spark.read.parquet(path).select(meta.file_path.alias("path"), meta.file_size.alias("size"), meta.file_modification_time.alias("changed"))
+    files = files.distinct().agg(F.count("*"), F.bit_xor(F.xxhash64("path", "size", "changed")))
+    return hashlib.sha1(f"{path} {tuple(files.first())}".encode()).hexdigest()[:16]
 
 
 def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +57,7 @@ def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
     table instead of cleaning again.
     """
     raw = raw_events(spark, data_dir)
-    table = f"layoffs_clean_{input_fingerprint(raw)}"
+    table = f"layoffs_clean_{input_fingerprint(spark, events_path(data_dir))}"
     if not spark.catalog.tableExists(table):
         jobs.write_clean_table(raw, workspace_root(spark), table, f"{table}_unparseable")
     return spark.table(table)
@@ -72,14 +74,14 @@ def clean_layoffs(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_layoffs_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table with the eight-column duplicate key (date left out), published."""
     raw = raw_events(spark, data_dir)
-    table = f"layoffs_clean_as_written_{input_fingerprint(raw)}"
+    table = f"layoffs_clean_as_written_{input_fingerprint(spark, events_path(data_dir))}"
     return publish(layoffs.clean(raw, as_written=True), workspace_root(spark), table)
 
 
 def numbered_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row with its duplicate ordinal, published as the numbered staging table."""
     raw = raw_events(spark, data_dir)
-    table = f"layoffs_numbered_staging_{input_fingerprint(raw)}"
+    table = f"layoffs_numbered_staging_{input_fingerprint(spark, events_path(data_dir))}"
     return publish(audit.numbered_staging(raw), workspace_root(spark), table)
 
 
@@ -279,13 +281,13 @@ def median_pct_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(spark.read.parquet(csv_lines_path(data_dir)))
+    return spark.read.parquet(csv_lines_path(data_dir))
 
 
 def _load_csv(spark: SparkSession, data_dir: str) -> tuple[str, str]:
     """Publish the raw table and the quarantine of a folder's CSV lines; return their names."""
     lines = csv_lines(spark, data_dir)
-    stem = f"layoffs_csv_{input_fingerprint(lines)}"
+    stem = f"layoffs_csv_{input_fingerprint(spark, csv_lines_path(data_dir))}"
     good, quarantine = csv.load_lines(lines, layoffs.RAW_SCHEMA)
     root = workspace_root(spark)
     publish(quarantine, root, f"{stem}_quarantine")
@@ -324,7 +326,7 @@ def staging_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_table_name(spark: SparkSession, data_dir: str) -> str:
     """Name of the published clean table of a folder's events (written if missing)."""
     clean_events(spark, data_dir)
-    return f"layoffs_clean_{input_fingerprint(raw_events(spark, data_dir))}"
+    return f"layoffs_clean_{input_fingerprint(spark, events_path(data_dir))}"
 
 
 def kpi_summary_view(spark: SparkSession, data_dir: str) -> DataFrame:

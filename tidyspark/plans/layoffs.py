@@ -36,7 +36,6 @@ from tidyspark.functions.text import CI_AI, blank_to_null, canonical_prefix, str
 from tidyspark.operators.dedup import keep_first
 from tidyspark.operators.fill import fill_from_peers
 from tidyspark.operators.labels import add_group_labels, label_name
-from tidyspark.sources.inputs import spread
 
 RAW_COLUMNS = [
     "company",
@@ -85,9 +84,8 @@ def conform_raw(df: DataFrame) -> DataFrame:
 
 
 def read_events(spark: SparkSession, path: str) -> DataFrame:
-    """Read a raw event table (Parquet), conformed to the raw schema and spread
-    over the cluster when it has fewer splits than cores."""
-    return spread(conform_raw(spark.read.parquet(path)))
+    """Read a raw event table (Parquet), conformed to the raw schema."""
+    return conform_raw(spark.read.parquet(path))
 
 
 # ---------------------------------------------------------------- the steps

@@ -37,8 +37,13 @@ CLEAN_FEED_COLUMNS = ["feed_id", "received_at", *layoffs.RAW_COLUMNS]
 
 
 def stream_path(path: str) -> str:
-    """A file-stream path for ``path``: a folder or single file, matched by a glob."""
-    return path if any(ch in path for ch in "*?[") else f"{path.rstrip('/')}*"
+    """A file-stream path for ``path``: a folder or single file, matched by a glob.
+
+    A stream reads single files only by a glob; with the last character as a
+    class of one, the glob matches this name and no longer one.
+    """
+    exact = path.rstrip("/")
+    return path if any(ch in path for ch in "*?[") else f"{exact[:-1]}[{exact[-1]}]"
 
 
 def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
