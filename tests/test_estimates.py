@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import unicodedata
@@ -12,6 +13,7 @@ from tests.compare import duckdb_rows
 from tests.conftest import data_root
 from tidyspark.plans import entities, layoffs, models, sketches
 from tidyspark.plans.layoff_sql import CLEAN_CTES
+from tidyspark.plans.reports import monthly_totals
 from tidyspark.streaming import feed_streams
 
 
@@ -142,16 +144,33 @@ def test_imputation_beats_country_baseline(spark):
     assert predictions.where("predicted_industry IS NULL").count() == 0
 
 
-def test_forecast_recovers_a_straight_line(spark):
-    rows = [("Acme", "X", "Retail", 10 * (m + 1), None, __import__("datetime").date(2022, 1 + m, 1), "Seed",
-             "Peru", 1) for m in range(12)]
+def test_forecast_of_a_steady_series_is_steady(spark):
+    rows = [("Acme", "X", "Retail", 10, None, datetime.date(2022, 1 + m, 1), "Seed", "Peru", 1) for m in range(12)]
+    # made up for the test: a mistyped date far ahead must not move the months
+    rows.append(("Acme", "X", "Retail", 999, None, datetime.date(2922, 1, 1), "Seed", "Peru", 1))
     clean = spark.createDataFrame(rows, layoffs.CLEAN_SCHEMA)
-    out = {(r.level, r.month): r.forecast_laid_off for r in models.monthly_forecast(clean, horizon=2, history=12).collect()}
-    assert math.isclose(out[("all", "2023-01")], 130.0) and math.isclose(out[("country", "2023-02")], 140.0)
-
-
-def test_shutdown_risk_scores_every_company(spark):
-    clean = _clean(spark, "sf0.001")
+    out = {(r.level, r.country, r.month): r.forecast_laid_off for r in models.monthly_forecast(clean, horizon=2).collect()}
+    assert set(out) == {(*k, m) for k in [("all", None), ("country", "Peru")] for m in ("2023-01", "2023-02")}
+    assert all(math.isclose(v, 10.0) for v in out.values())
+
+
+def test_forecast_beats_same_month_last_year(spark):
+    clean = _clean(spark).cache()
+    actual = {r.month: r.total_off for r in monthly_totals(clean).collect()}
+    error = naive = 0
+    for cut in (datetime.date(2022, 12, 31), datetime.date(2023, 6, 30), datetime.date(2023, 12, 31), datetime.date(2024, 6, 30)):
+        ahead = models.monthly_forecast(clean.where(F.col("date") <= cut)).where("level = 'all'").collect()
+        assert len(ahead) == 6 and all(r.forecast_laid_off > 0 for r in ahead)
+        for r in ahead:
+            year_before = f"{int(r.month[:4]) - 1}{r.month[4:]}"
+            error += abs(r.forecast_laid_off - actual[r.month])
+            naive += abs(actual[year_before] - actual[r.month])
+    assert error < naive, (error, naive)
+
+
+def test_shutdown_risk_scores_every_company_and_beats_chance(spark):
+    clean = _clean(spark)
     scores, evaluation = models.shutdown_risk(clean)
     assert scores.count() == clean.select(F.collate("company", "UNICODE_CI_AI")).distinct().count()
-    assert 0.0 <= evaluation.first().test_auc <= 1.0
+    # 0.5 is what guessing gives
+    assert evaluation.first().test_auc > 0.6

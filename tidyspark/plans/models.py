@@ -6,17 +6,17 @@
   go to the smallest label).  Companies usually keep one industry, so the
   company level carries most of the accuracy; each level is one grouped
   count, so training is a handful of aggregations.
-* ``shutdown_risk``: a Spark ML logistic regression on company-level
-  features (stage, country, industry, funding and layoff history) that scores
-  the chance a company has a full shutdown.
-* ``monthly_forecast``: a least-squares linear trend per series (overall and
-  per country) fitted on recent monthly totals with grouped sums, projected
-  over the coming months.
+* ``shutdown_risk``: a Spark ML logistic regression on what is known of a
+  company up to a day, for the chance of a full shutdown in the year after.
+* ``monthly_forecast``: a recent level times a seasonal factor per series
+  (overall and per country), both from all months.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidyspark.functions.text import CI_AI, ci
@@ -107,91 +107,128 @@ def industry_imputation(clean: DataFrame, collation: str | None = CI_AI) -> tupl
     return predictions, model, accuracy
 
 
-def company_features(clean: DataFrame) -> DataFrame:
-    """One row per company group with features and the shutdown label."""
-    rows = clean.withColumn("_shut", F.when(F.col("percentage_laid_off") == 1, 1))
+def company_features(clean: DataFrame, until: datetime.date, outcome_days: int = 365) -> DataFrame:
+    """One row per company group: what its events up to ``until`` tell, and the outcome after.
+
+    ``label`` is 1 when the company has a full shutdown in the ``outcome_days``
+    after ``until``; no feature sees those days.  Stage, country and industry
+    are those of the latest event that names them.
+    """
+    day = F.lit(until)
+    seen, shut = F.col("date") <= day, F.col("percentage_laid_off") == 1
+    ahead = (F.col("date") > day) & (F.col("date") <= F.date_add(day, outcome_days))
+    names = ["stage", "country", "industry"]
+    rows = clean.select(
+        "company",
+        F.when(seen, 1).alias("_event"),
+        F.when(seen, F.col("total_laid_off")).alias("_off"),
+        F.when(seen, F.col("funds_raised_millions")).alias("_funds"),
+        F.when(seen, F.col("date")).alias("_day"),
+        F.when(seen & shut, 1).alias("_shut"),
+        F.when(ahead & shut, 1).alias("_later"),
+        *[F.when(seen & F.col(c).isNotNull(), F.struct("date", c)).alias(f"_{c}") for c in names],
+    )
     g = group_collated(
         rows,
         ["company"],
         {
-            "events": ("count", "*"),
-            "total_laid_off": ("sum", "total_laid_off"),
-            "max_funds": ("max", "funds_raised_millions"),
+            "events": ("count", "_event"),
+            "total": ("sum", "_off"),
+            "funds": ("max", "_funds"),
+            "last_day": ("max", "_day"),
             "shutdowns": ("count", "_shut"),
-            "stage": ("max", "stage"),
-            "country": ("max", "country"),
-            "industry": ("max", "industry"),
+            "later": ("count", "_later"),
+            **{c: ("max", f"_{c}") for c in names},
         },
     )
+
+    def log_of(c: str) -> Column:
+        return F.log1p(F.greatest(F.coalesce(c, F.lit(0)), F.lit(0)).cast("double"))
+
     return g.select(
-        "company", F.coalesce("stage", F.lit("Unknown")).alias("stage"),
-        F.coalesce("country", F.lit("Unknown")).alias("country"),
-        F.coalesce("industry", F.lit("Unknown")).alias("industry"),
-        F.log1p(F.greatest(F.coalesce("max_funds", F.lit(0)), F.lit(0)).cast("double")).alias("log_funds"),
-        F.col("max_funds").isNull().cast("double").alias("funds_missing"),
-        F.log1p(F.col("events").cast("double")).alias("log_events"),
-        F.log1p(F.coalesce("total_laid_off", F.lit(0)).cast("double")).alias("log_total"),
-        (F.col("shutdowns") > 0).cast("double").alias("label"),
+        "company", "events", "shutdowns",
+        *[F.coalesce(F.col(c)[c], F.lit("Unknown")).alias(c) for c in names],
+        log_of("funds").alias("log_funds"),
+        F.col("funds").isNull().cast("double").alias("funds_missing"),
+        log_of("events").alias("log_events"),
+        log_of("total").alias("log_total"),
+        log_of("shutdowns").alias("log_shutdowns"),
+        F.coalesce(F.datediff(day, "last_day") / 365, F.lit(10.0)).alias("years_quiet"),
+        (F.col("later") > 0).cast("double").alias("label"),
     )
 
 
-def shutdown_risk(clean: DataFrame, seed: int = 7) -> tuple[DataFrame, DataFrame]:
-    """Returns (company, risk, shutdown label) scores and a one-row evaluation."""
+def shutdown_risk(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Returns the risk of a full shutdown within a year per company, and a one-row evaluation.
+
+    The model learns from what was known two years before the last event and
+    the shutdowns of the year after; it is tested one year later, on shutdowns
+    it never saw, and then scores every company as of the last event.
+    """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    feats = company_features(clean)
+    # one date; events dated in the future are mistakes
+    last = clean.where(F.col("date") <= F.current_date()).agg(F.max("date")).first()[0] or datetime.date.today()
+    year = datetime.timedelta(days=365)
+    train, test, now = (company_features(clean, last - back * year) for back in (2, 1, 0))
     cats = ["stage", "country", "industry"]
+    numbers = ["log_funds", "funds_missing", "log_events", "log_total", "log_shutdowns", "years_quiet"]
     stages = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in cats]
     stages.append(OneHotEncoder(inputCols=[f"{c}_ix" for c in cats], outputCols=[f"{c}_oh" for c in cats],
                                 handleInvalid="keep"))
-    stages.append(VectorAssembler(inputCols=[f"{c}_oh" for c in cats] + ["log_funds", "funds_missing", "log_events",
-                                                                         "log_total"], outputCol="features"))
+    stages.append(VectorAssembler(inputCols=[f"{c}_oh" for c in cats] + numbers, outputCol="features"))
     stages.append(LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50))
-    train, test = feats.randomSplit([0.8, 0.2], seed=seed)
-    model = Pipeline(stages=stages).fit(train)
-    scored = model.transform(feats).select(
-        "company", vector_to_array("probability")[1].alias("risk"), (F.col("label") > 0).alias("had_shutdown")
+    model = Pipeline(stages=stages).fit(train.where("events > 0"))
+    scored = model.transform(now).select(
+        "company", vector_to_array("probability")[1].alias("risk"), (F.col("shutdowns") > 0).alias("had_shutdown")
     )
-    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))
+    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test.where("events > 0")))
     evaluation = clean.sparkSession.createDataFrame([(float(auc),)], "test_auc double")
     return scored, evaluation
 
 
-def monthly_forecast(clean: DataFrame, horizon: int = 6, history: int = 24) -> DataFrame:
+def monthly_forecast(clean: DataFrame, horizon: int = 6, half_life: float = 3.0) -> DataFrame:
     """Forecast people laid off per month for ``horizon`` months, overall and per country.
 
-    Each series is fitted with a least-squares line over its last ``history``
-    months (months without rows count as zero), using grouped sums only.
+    A month's share of the 13 months around it gives each calendar month a
+    seasonal factor, drawn towards 1 while few years are known.  The forecast
+    is the mean of all months without their season, a month's weight halving
+    every ``half_life`` months, times the factor of the month to come.  Months
+    without rows count as zero; events dated in the future are left out.
     """
-    per_country = monthly_totals(clean, ("country",)).select(F.lit("country").alias("level"), "country", "month",
-                                                             "total_off")
-    overall = monthly_totals(clean).select(F.lit("all").alias("level"), F.lit(None).cast("string").alias("country"),
-                                           "month", "total_off")
-    series = per_country.unionByName(overall).withColumn(
-        "_t", F.substring("month", 1, 4).cast("int") * 12 + F.substring("month", 6, 2).cast("int") - 1
+    past = clean.where(F.col("date") <= F.current_date())
+    per_country = monthly_totals(past, ("country",)).select(F.lit("country").alias("level"), "country", "month",
+                                                            "total_off")
+    overall = monthly_totals(past).select(F.lit("all").alias("level"), F.lit(None).cast("string").alias("country"),
+                                          "month", "total_off")
+    key = ["level", "country"]
+    number = F.substring("month", 1, 4).cast("int") * 12 + F.substring("month", 6, 2).cast("int") - 1
+    series = per_country.unionByName(overall).select(
+        *key, number.alias("_t"), F.coalesce("total_off", F.lit(0)).cast("double").alias("_off")
+    )
+    last = series.agg(F.max("_t").alias("_last"))
+    spans = series.groupBy(*key).agg(F.min("_t").alias("_first")).join(F.broadcast(last))
+    # every month of every series, those to come without a value
+    months = spans.select(*key, "_last", F.explode(F.sequence("_first", F.col("_last") + horizon)).alias("_t"))
+    blank = months.select(*key, "_t", "_last", F.when(F.col("_t") <= F.col("_last"), 0.0).alias("_off"))
+    filled = blank.unionByName(series, allowMissingColumns=True).groupBy(*key, "_t").agg(
+        F.max("_last").alias("_last"), F.sum("_off").alias("_off")
     )
-    # the last month is one number; every series is projected from it
-    last_t = series.agg(F.max("_t")).first()[0]
-    recent = series.withColumn("_last", F.lit(last_t)).where(F.col("_t") > F.col("_last") - history)
-    x = (F.col("_t") - F.col("_last")).cast("double")
-    y = F.coalesce(F.col("total_off"), F.lit(0)).cast("double")
-    fit = recent.groupBy("level", "country").agg(
-        F.sum(x).alias("sx"), F.sum(y).alias("sy"), F.sum(x * x).alias("sxx"), F.sum(x * y).alias("sxy"),
-        F.first("_last").alias("_last"),
-    ).withColumn("n", F.lit(float(history)))
-    # zero-filled months add x values but no y: complete the sums over the full window
-    xs = [float(-i) for i in range(history)]
-    fit = fit.withColumn("sx", F.lit(sum(xs))).withColumn("sxx", F.lit(sum(v * v for v in xs)))
-    slope = (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / (F.col("n") * F.col("sxx") - F.col("sx") ** 2)
-    fit = fit.withColumn("slope", slope).withColumn("intercept", (F.col("sy") - F.col("slope") * F.col("sx")) / F.col("n"))
-    steps = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
-    t = F.col("_last") + F.col("h")
-    month = F.format_string("%04d-%02d", (t / 12).cast("int"), (t % 12 + 1).cast("int"))
-    return steps.select(
-        "level", "country", month.alias("month"),
-        F.greatest(F.col("intercept") + F.col("slope") * F.col("h"), F.lit(0.0)).alias("forecast_laid_off"),
+    around = F.avg("_off").over(Window.partitionBy(*key).orderBy("_t").rowsBetween(-6, 6))
+    share = F.when(F.col("_off").isNotNull() & (around > 0), F.col("_off") / around)
+    same_month = Window.partitionBy(*key, F.col("_t") % 12)
+    drawn = 4.0
+    season = (F.coalesce(F.sum("_share").over(same_month), F.lit(0.0)) + drawn) / (
+        F.count("_share").over(same_month) + drawn)
+    seasonal = filled.withColumn("_share", share).withColumn("_season", season)
+    weight = F.when(F.col("_off").isNotNull(), F.pow(F.lit(0.5), (F.col("_last") - F.col("_t")) / half_life))
+    whole = Window.partitionBy(*key)
+    level = F.sum(weight * F.col("_off") / F.col("_season")).over(whole) / F.sum(weight).over(whole)
+    month = F.format_string("%04d-%02d", F.floor(F.col("_t") / 12).cast("int"), F.col("_t") % 12 + 1)
+    return seasonal.withColumn("_level", level).where(F.col("_t") > F.col("_last")).select(
+        *key, month.alias("month"), (F.col("_level") * F.col("_season")).alias("forecast_laid_off")
     )
