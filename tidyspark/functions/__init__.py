@@ -10,7 +10,6 @@ from tidyspark.functions.text import (
     blank_to_null,
     canonical_prefix,
     ci,
-    ci_equals,
     ci_startswith,
     strip_spaces,
     strip_trailing,
@@ -21,7 +20,6 @@ __all__ = [
     "blank_to_null",
     "canonical_prefix",
     "ci",
-    "ci_equals",
     "ci_startswith",
     "exact_ratio",
     "mean_exact",

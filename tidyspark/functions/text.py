@@ -28,11 +28,6 @@ def ci(c: Column | str, collation: str | None = CI_AI) -> Column:
     return c if collation is None else F.collate(c, collation)
 
 
-def ci_equals(a: Column | str, b: Column | str, collation: str | None = CI_AI) -> Column:
-    """``a = b`` under the collation; NULL on either side never matches."""
-    return ci(a, collation) == ci(b, collation)
-
-
 def ci_startswith(c: Column | str, prefix: str, collation: str | None = CI_AI) -> Column:
     """True when the text starts with ``prefix`` under the collation."""
     return F.startswith(ci(c, collation), F.lit(prefix))

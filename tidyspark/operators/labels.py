@@ -75,11 +75,6 @@ def add_group_labels(
     return out
 
 
-def label_map(df: DataFrame, column: str, collation: str | None = CI_AI) -> DataFrame:
-    """(``_value``, ``_label``) for every distinct value of ``column``, NULL included."""
-    return label_dictionary(df, column, collation).select("_value", "_label")
-
-
 def with_group_label(df: DataFrame, column: str, label: str | None = None, collation: str | None = CI_AI) -> DataFrame:
     """Add ``label`` (default: replace ``column``) holding the group label of ``column``."""
     labelled = add_group_labels(df, [column], collation)

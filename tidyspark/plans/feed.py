@@ -116,12 +116,88 @@ def event_revision_history(feed: DataFrame, collation: str | None = CI_AI) -> Da
     )
 
 
-def message_events(feed: DataFrame, cutoff=None) -> DataFrame:
-    """Nine raw event columns of each distinct message received at or before ``cutoff``."""
-    msgs = distinct_messages(feed)
-    if cutoff is not None:
-        msgs = msgs.where(F.col("received_at") <= F.lit(cutoff))
-    return msgs.select(*EVENT_COLUMNS)
+def monthly_totals_as_known(history: DataFrame) -> DataFrame:
+    """Per event month and later calendar month: the versions then in force and their head count.
+
+    ``history`` holds the rows of :func:`event_revision_history`.  A version
+    counts from the month it starts in and stops counting in the month the
+    next one starts in, so each adds one to its first month and takes one from
+    its last, and running sums give every month between.  The months of an
+    event month run from its first version to the last month of the history.
+    """
+    total = F.col("total_laid_off").cast("bigint")
+    steps = history.select(
+        F.trunc("date", "month").alias("_month"),
+        total.alias("_total"),
+        F.inline(F.array(
+            F.struct(F.trunc(F.to_date("valid_from"), "month").alias("_as_of"), F.lit(1).alias("_sign")),
+            F.struct(F.trunc(F.to_date("valid_to"), "month").alias("_as_of"), F.lit(-1).alias("_sign")),
+        )),
+    ).where(F.col("_as_of").isNotNull())
+    changes = steps.groupBy("_month", "_as_of").agg(
+        F.sum("_sign").alias("_events"),
+        F.sum(F.when(F.col("_total").isNotNull(), F.col("_sign"))).alias("_counted"),
+        F.sum(F.col("_sign") * F.col("_total")).alias("_off"),
+    )
+    last = changes.agg(F.max("_as_of")).scalar()
+    months = changes.groupBy("_month").agg(F.min("_as_of").alias("_first")).select(
+        "_month", F.explode(F.sequence("_first", last, F.expr("INTERVAL 1 MONTH"))).alias("_as_of")
+    )
+    so_far = Window.partitionBy("_month").orderBy("_as_of")
+    known = months.join(changes, ["_month", "_as_of"], "left").select(
+        F.date_format("_month", "yyyy-MM").alias("month"),
+        F.date_format("_as_of", "yyyy-MM").alias("as_of"),
+        F.sum("_events").over(so_far).alias("events"),
+        F.sum("_counted").over(so_far).alias("_with_total"),
+        F.sum("_off").over(so_far).alias("_total_off"),
+    )
+    return known.select("month", "as_of", "events",
+                        F.when(F.col("_with_total") > 0, F.col("_total_off")).alias("total_off"))
+
+
+def consolidated_events(events: DataFrame, csv_events: DataFrame, feed: DataFrame,
+                        collation: str | None = CI_AI) -> DataFrame:
+    """One current record per event key over the raw table, the CSV files and the feed.
+
+    The latest message decides the counts of an event; one that no message
+    reports takes the report with the largest head count, then percentage.
+    One aggregation with map-side combine, so busy companies collapse early.
+    """
+    no_message = [F.lit(None).cast("timestamp_ntz").alias("received_at"), F.lit(None).cast("bigint").alias("feed_id")]
+
+    def reports(rows: DataFrame, source: str, message: list) -> DataFrame:
+        return rows.select(*EVENT_COLUMNS, *message, F.lit(source).alias("_source"))
+
+    every = reports(events, "table", no_message).unionByName(reports(csv_events, "csv", no_message)).unionByName(
+        reports(distinct_messages(feed), "feed", [F.col("received_at"), F.col("feed_id")])
+    )
+    keyed = layoffs.clean_stream_rows(every, collation).where(F.col("company").isNotNull() & F.col("date").isNotNull())
+    counts = ["total_laid_off", "percentage_laid_off"]
+    in_source = {name: F.max(F.col("_source") == name) for name in ("table", "csv", "feed")}
+    merged = keyed.groupBy(
+        ci("company", collation).alias("_c"), ci("location", collation).alias("_l"), F.col("date")
+    ).agg(
+        F.min("company").alias("company"),
+        F.min("location").alias("location"),
+        F.max(F.when(F.col("_source") == "feed", F.struct("received_at", "feed_id", *counts))).alias("_message"),
+        F.max(F.struct(*counts)).alias("_largest"),
+        F.count(F.lit(1)).alias("reports"),
+        *[seen.alias(f"in_{name}") for name, seen in in_source.items()],
+        F.min("total_laid_off").alias("min_total"),
+        F.max("total_laid_off").alias("max_total"),
+    )
+    current = [F.when(F.col("in_feed"), F.col("_message")[c]).otherwise(F.col("_largest")[c]).alias(c) for c in counts]
+    return merged.select("company", "location", "date", *current, "reports", "in_table", "in_csv", "in_feed",
+                         "min_total", "max_total")
+
+
+def clean_table_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Clean rows whose number of copies differs between two versions of the clean table."""
+    both = before.select(*EVENT_COLUMNS, F.lit(1).alias("_b"), F.lit(0).alias("_a")).unionByName(
+        after.select(*EVENT_COLUMNS, F.lit(0).alias("_b"), F.lit(1).alias("_a"))
+    )
+    counted = both.groupBy(*EVENT_COLUMNS).agg(F.sum("_b").alias("copies_before"), F.sum("_a").alias("copies_after"))
+    return counted.where(F.col("copies_before") != F.col("copies_after"))
 
 
 def unparseable_messages(clean_or_raw: DataFrame) -> DataFrame:

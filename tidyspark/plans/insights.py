@@ -59,6 +59,37 @@ def company_profile(clean: DataFrame, collation: str | None = CI_AI) -> DataFram
     )
 
 
+def repeat_layoff_cohorts(clean: DataFrame, collation: str | None = CI_AI) -> DataFrame:
+    """Per quarter of companies' first layoffs: the share that had laid off again, quarter by quarter.
+
+    Rows of a company on one date are one layoff.  Only the first two dates of
+    each company matter, so the rank limit drops all others before the shuffle.
+    """
+    days = clean.where(F.col("company").isNotNull() & F.col("date").isNotNull()).select("company", "date").distinct()
+    layoffs = days.groupBy(ci("company", collation).alias("_c"), "date").agg(F.count(F.lit(1)).alias("_spellings"))
+    place = F.row_number().over(Window.partitionBy("_c").orderBy("date"))
+    first_two = layoffs.withColumn("_n", place).where(F.col("_n") <= 2)
+    quarter = F.year("date") * 4 + F.quarter("date") - 1
+    companies = first_two.groupBy("_c").agg(
+        F.min(quarter).alias("_cohort"), F.max(F.when(F.col("_n") == 2, quarter)).alias("_second")
+    )
+    last = days.agg(F.max(quarter)).scalar()
+    sizes = companies.groupBy("_cohort").agg(F.count(F.lit(1)).alias("companies"))
+    followed = sizes.select("*", F.explode(F.sequence(F.lit(0), last - F.col("_cohort"))).alias("quarters_since"))
+    repeats = companies.where(F.col("_second").isNotNull()).groupBy(
+        "_cohort", (F.col("_second") - F.col("_cohort")).alias("quarters_since")
+    ).agg(F.count(F.lit(1)).alias("_repeats"))
+    so_far = Window.partitionBy("_cohort").orderBy("quarters_since")
+    again = F.coalesce(F.sum("_repeats").over(so_far), F.lit(0)).alias("again")
+    out = followed.join(repeats, ["_cohort", "quarters_since"], "left").select("*", again)
+    return out.select(
+        F.floor(F.col("_cohort") / 4).cast("int").alias("cohort_year"),
+        (F.col("_cohort") % 4 + 1).alias("cohort_quarter"),
+        "quarters_since", "companies", "again",
+        exact_ratio("again", "companies", 4, "decimal(5,4)").alias("again_share"),
+    )
+
+
 def _year_totals(clean: DataFrame, key: str) -> DataFrame:
     with_year = clean.withColumn("year", F.year("date"))
     return group_collated(with_year, [key, "year"], {"events": ("count", "*"), N: ("sum", N)})

@@ -237,6 +237,10 @@ def company_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.company_profile(clean_events(spark, data_dir))
 
 
+def repeat_layoff_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.repeat_layoff_cohorts(clean_events(spark, data_dir))
+
+
 def country_year_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.country_year_totals(clean_events(spark, data_dir))
 
@@ -360,8 +364,18 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- the feed
 
 
-def _stream_root(spark: SparkSession, job: str) -> str:
-    return f"{workspace_root(spark)}/streams/{job}/{run_id()}"
+def _stream_root(spark: SparkSession, data_dir: str, job: str) -> str:
+    """Where a job keeps its progress on a feed, so that a later call reads only new files.
+
+    A feed is known by its path and its oldest file: files may be added to a
+    folder, but a feed file written anew starts a new stream.
+    """
+    meta = F.col("_metadata")
+    oldest = spark.read.parquet(feed_path(data_dir)).agg(
+        F.min(F.struct(meta.file_modification_time.cast("string"), meta.file_path, meta.file_size))
+    )
+    feed_id = hashlib.sha1(f"{feed_path(data_dir)} {oldest.first()[0]}".encode()).hexdigest()[:16]
+    return f"{workspace_root(spark)}/streams/{job}/{feed_id}"
 
 
 def feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -369,31 +383,37 @@ def feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_replay_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streams.feed_replay_dedup(spark, feed_path(data_dir), _stream_root(spark, "feed_replay_dedup"))
+    return streams.feed_replay_dedup(spark, feed_path(data_dir), _stream_root(spark, data_dir, "feed_replay_dedup"))
 
 
 def stream_clean_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streams.stream_clean_feed(spark, feed_path(data_dir), _stream_root(spark, "stream_clean_feed"))
+    return streams.stream_clean_feed(spark, feed_path(data_dir), _stream_root(spark, data_dir, "stream_clean_feed"))
 
 
 def stream_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streams.stream_monthly_totals(spark, feed_path(data_dir), _stream_root(spark, "stream_monthly_totals"))
+    return streams.stream_monthly_totals(spark, feed_path(data_dir), _stream_root(spark, data_dir, "stream_monthly_totals"))
 
 
 def stream_company_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streams.stream_company_event_counts(spark, feed_path(data_dir), _stream_root(spark, "company_counts"))
+    return streams.stream_company_event_counts(spark, feed_path(data_dir), _stream_root(spark, data_dir, "company_counts"))
 
 
 def stream_shutdown_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streams.stream_shutdown_alerts(spark, feed_path(data_dir), _stream_root(spark, "shutdown_alerts"))
+    return streams.stream_shutdown_alerts(spark, feed_path(data_dir), _stream_root(spark, data_dir, "shutdown_alerts"))
 
 
 def stream_source_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streams.stream_source_hourly_counts(spark, feed_path(data_dir), _stream_root(spark, "hourly_counts"))
+    return streams.stream_source_hourly_counts(spark, feed_path(data_dir), _stream_root(spark, data_dir, "hourly_counts"))
 
 
 def stream_approx_distinct_companies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streams.stream_approx_distinct_companies(spark, feed_path(data_dir), _stream_root(spark, "approx_companies"))
+    return streams.stream_approx_distinct_companies(spark, feed_path(data_dir), _stream_root(spark, data_dir, "approx_companies"))
+
+
+def stream_feed_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feed message sorted into new, revised and known events of the clean table."""
+    root = _stream_root(spark, data_dir, "feed_triage")
+    return streams.stream_feed_triage(spark, feed_path(data_dir), clean_events(spark, data_dir), root)
 
 
 def feed_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -406,6 +426,24 @@ def event_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.event_revision_history(feed_messages(spark, data_dir))
 
 
+def monthly_totals_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each event month's total looked at the end of every later month."""
+    return feed.monthly_totals_as_known(event_revision_history(spark, data_dir))
+
+
+def consolidated_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per event over the raw table, the CSV files and the feed, published."""
+    csv_events, _ = csv.load_lines(csv_lines(spark, data_dir), layoffs.RAW_SCHEMA)
+    merged = feed.consolidated_events(raw_events(spark, data_dir), csv_events, feed_messages(spark, data_dir))
+    return publish(merged, workspace_root(spark), "layoffs_consolidated")
+
+
+def clean_table_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean rows that merging the feed adds or withdraws, published."""
+    changes = feed.clean_table_changes(clean_events(spark, data_dir), incremental_feed_merge(spark, data_dir))
+    return publish(changes, workspace_root(spark), "layoffs_clean_changes")
+
+
 def late_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages more than 30 days late, published to a quarantine table and read back."""
     late = feed.late_feed_rows(feed_messages(spark, data_dir))

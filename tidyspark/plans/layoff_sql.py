@@ -564,6 +564,70 @@ INCREMENTAL_FEED_MERGE_SQL = (
     + "\nSELECT * FROM clean"
 )
 
+CLEAN_TABLE_CHANGES_SQL = f"""
+WITH b AS ({CLEAN_LAYOFFS_SQL}), a AS ({INCREMENTAL_FEED_MERGE_SQL}),
+u AS (SELECT {_COLS}, 1 AS b, 0 AS a FROM b UNION ALL SELECT {_COLS}, 0, 1 FROM a)
+SELECT {_COLS}, CAST(sum(b) AS BIGINT) AS copies_before, CAST(sum(a) AS BIGINT) AS copies_after
+FROM u GROUP BY {_COLS} HAVING sum(b) <> sum(a)"""
+
+CONSOLIDATED_EVENTS_SQL = f"""
+WITH r AS (
+  SELECT {_COLS}, NULL::TIMESTAMP AS received_at, NULL::BIGINT AS feed_id, 'table' AS source FROM layoff_events
+  UNION ALL SELECT {_COLS}, NULL, NULL, 'csv' FROM ({RAW_CSV_LOAD_SQL})
+  UNION ALL SELECT {_COLS}, received_at, feed_id, 'feed' FROM {_MSGS}
+), k AS (
+  SELECT source, received_at, feed_id, {_FEED_CLEAN_COLS} FROM r
+  WHERE total_laid_off IS NOT NULL OR percentage_laid_off IS NOT NULL
+), o AS (
+  SELECT *, {_k('company')} AS ck, {_k('location')} AS lk,
+         row_number() OVER (PARTITION BY {_k('company')}, {_k('location')}, date
+           ORDER BY received_at DESC NULLS LAST, feed_id DESC NULLS LAST, total_laid_off DESC NULLS LAST,
+                    percentage_laid_off DESC NULLS LAST) AS rn
+  FROM k WHERE company IS NOT NULL AND date IS NOT NULL
+)
+SELECT min(company) AS company, min(location) AS location, date,
+       max(total_laid_off) FILTER (rn = 1) AS total_laid_off,
+       max(percentage_laid_off) FILTER (rn = 1) AS percentage_laid_off, count(*) AS reports,
+       bool_or(source = 'table') AS in_table, bool_or(source = 'csv') AS in_csv, bool_or(source = 'feed') AS in_feed,
+       min(total_laid_off) AS min_total, max(total_laid_off) AS max_total
+FROM o GROUP BY ck, lk, date"""
+
+MONTHLY_TOTALS_AS_KNOWN_SQL = f"""
+WITH h AS ({EVENT_REVISION_HISTORY_SQL}),
+l AS (SELECT date_trunc('month', max(valid_from)) AS last FROM h),
+f AS (SELECT date_trunc('month', date) AS m, date_trunc('month', min(valid_from)) AS first FROM h GROUP BY 1),
+g AS (SELECT m, unnest(generate_series(first, last, INTERVAL 1 MONTH)) AS a FROM f, l)
+SELECT strftime(m, '%Y-%m') AS month, strftime(a, '%Y-%m') AS as_of, count(h.version) AS events,
+       CAST(sum(h.total_laid_off) AS BIGINT) AS total_off
+FROM g LEFT JOIN h ON date_trunc('month', h.date) = m AND h.valid_from < a + INTERVAL 1 MONTH
+                  AND (h.valid_to IS NULL OR h.valid_to >= a + INTERVAL 1 MONTH)
+GROUP BY 1, 2"""
+
+REPEAT_LAYOFF_COHORTS_SQL = _with_clean(f""",
+d AS (SELECT DISTINCT {_k('company')} AS c, date FROM clean WHERE company IS NOT NULL AND date IS NOT NULL),
+o AS (SELECT c, year(date) * 4 + quarter(date) - 1 AS q, row_number() OVER (PARTITION BY c ORDER BY date) AS n FROM d),
+p AS (SELECT c, min(q) AS cohort, max(q) FILTER (n = 2) AS second FROM o GROUP BY c),
+g AS (SELECT cohort, unnest(generate_series(cohort, (SELECT max(q) FROM o))) AS q
+      FROM (SELECT DISTINCT cohort FROM p))
+SELECT CAST(cohort // 4 AS INTEGER) AS cohort_year, CAST(cohort % 4 + 1 AS INTEGER) AS cohort_quarter,
+       CAST(q - cohort AS INTEGER) AS quarters_since, count(*) AS companies, count(*) FILTER (second <= q) AS again,
+       {ratio_sql('count(*) FILTER (second <= q)', 'count(*)', 4, 'DECIMAL(5,4)')} AS again_share
+FROM g JOIN p USING (cohort) GROUP BY cohort, q""").replace("\n,\nd AS", ",\nd AS")
+
+STREAM_FEED_TRIAGE_SQL = f"""
+WITH {CLEAN_CTES},
+e AS (SELECT *, {_k('company')} AS ck, {_k('location')} AS lk FROM clean WHERE company IS NOT NULL AND date IS NOT NULL),
+m AS (SELECT *, {_k('company')} AS ck, {_k('location')} AS lk FROM {_KEYED_FEED})
+SELECT m.feed_id, any_value(m.received_at) AS received_at, max(m.total_laid_off) AS total_laid_off,
+       CASE WHEN any_value(m.ck) IS NULL OR any_value(m.date) IS NULL THEN 'no_key'
+            WHEN count(e.ck) = 0 THEN 'new'
+            WHEN bool_or(e.ck IS NOT NULL AND e.total_laid_off IS NOT DISTINCT FROM m.total_laid_off
+                         AND e.percentage_laid_off IS NOT DISTINCT FROM m.percentage_laid_off) THEN 'known'
+            ELSE 'revised' END AS status,
+       max(e.total_laid_off) AS known_total
+FROM m LEFT JOIN e ON e.ck = m.ck AND e.lk IS NOT DISTINCT FROM m.lk AND e.date = m.date
+GROUP BY m.feed_id"""
+
 # query name -> reference SQL
 REFERENCE_SQL = {
     "clean_layoffs": CLEAN_LAYOFFS_SQL,
@@ -635,4 +699,9 @@ REFERENCE_SQL = {
     "stream_shutdown_alerts": STREAM_SHUTDOWN_ALERTS_SQL,
     "stream_source_hourly_counts": STREAM_SOURCE_HOURLY_COUNTS_SQL,
     "incremental_feed_merge": INCREMENTAL_FEED_MERGE_SQL,
+    "clean_table_changes": CLEAN_TABLE_CHANGES_SQL,
+    "consolidated_events": CONSOLIDATED_EVENTS_SQL,
+    "monthly_totals_as_known": MONTHLY_TOTALS_AS_KNOWN_SQL,
+    "repeat_layoff_cohorts": REPEAT_LAYOFF_COHORTS_SQL,
+    "stream_feed_triage": STREAM_FEED_TRIAGE_SQL,
 }

@@ -112,17 +112,6 @@ def _labelled_dedup(raw: DataFrame, keys: list[str], order_by, collation: str |
     return keep_first(labelled, keys, order_by=order_by, collation=collation, carry=[*labels, FILL_KEY]).drop(*labels)
 
 
-def deduplicate(raw: DataFrame, collation: str | None = CI_AI) -> DataFrame:
-    """Step 1: keep the first row of every nine-column duplicate group."""
-    return _labelled_dedup(raw, RAW_COLUMNS, [], collation).select(*RAW_COLUMNS)
-
-
-def deduplicate_as_written(raw: DataFrame, collation: str | None = CI_AI) -> DataFrame:
-    """Step 1 with the eight-column key (date left out): events that differ only
-    by date collapse, keeping the earliest parsed date (NULL first)."""
-    return _labelled_dedup(raw, AS_WRITTEN_KEY, [parse_mdy_date("date")], collation).select(*RAW_COLUMNS)
-
-
 def standardize_text(df: DataFrame, collation: str | None = CI_AI) -> DataFrame:
     """Steps 2-4: trim company, merge Crypto spellings, strip country dots."""
     return df.withColumns(

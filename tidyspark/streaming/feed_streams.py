@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from tidyspark.functions.parse import parse_decimal, parse_mdy_date
 from tidyspark.functions.text import CI_AI, ci, strip_spaces
 from tidyspark.plans import layoffs
-from tidyspark.plans.feed import FEED_SCHEMA, conform_feed, unparseable_messages
+from tidyspark.plans.feed import FEED_SCHEMA, clean_message_columns, conform_feed, unparseable_messages
 
 CLEAN_FEED_COLUMNS = ["feed_id", "received_at", *layoffs.RAW_COLUMNS]
 
@@ -120,6 +120,45 @@ def stream_clean_feed(spark: SparkSession, feed_path: str, root: str) -> DataFra
     return spark.read.parquet(f"{root}/clean").drop("batch_id")
 
 
+def triage(messages: DataFrame, clean: DataFrame, collation: str | None = CI_AI) -> DataFrame:
+    """Each message's standing beside the clean table: no_key, new, known or revised.
+
+    Clean rows are first reduced to one row per event and to one per event and
+    counts, so a message never meets more than one row of either.
+    """
+    counts = ["total_laid_off", "percentage_laid_off"]
+
+    def keyed(rows: DataFrame) -> DataFrame:
+        return rows.withColumns({"_c": ci("company", collation), "_l": ci(F.coalesce("location", F.lit("")), collation),
+                                 "_no_l": F.col("location").isNull()})
+
+    key = ["_c", "_l", "_no_l", "date"]
+    events = keyed(clean.where(F.col("company").isNotNull() & F.col("date").isNotNull()))
+    totals = events.groupBy(*key).agg(F.max("total_laid_off").alias("known_total"), F.lit(True).alias("_event"))
+    same = events.groupBy(*key, *counts).agg(F.lit(True).alias("_same")).withColumnsRenamed({c: f"_{c}" for c in counts})
+    rows = keyed(clean_message_columns(messages, collation)).join(totals, key, "left")
+    equal = [rows[k] == same[k] for k in key] + [rows[c].eqNullSafe(same[f"_{c}"]) for c in counts]
+    status = (
+        F.when(F.col("company").isNull() | rows["date"].isNull(), "no_key")
+        .when(F.col("_event").isNull(), "new")
+        .when(F.col("_same"), "known")
+        .otherwise("revised")
+    )
+    return rows.join(same, equal, "left").select("feed_id", "received_at", "total_laid_off", status.alias("status"),
+                                                 "known_total")
+
+
+def stream_feed_triage(spark: SparkSession, feed_path: str, clean: DataFrame, root: str) -> DataFrame:
+    """Sort each new message into new, revised or known events; every message is written once."""
+    out = f"{root.rstrip('/')}/triage"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        triage(batch, clean).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+    _run(read_feed_stream(spark, feed_path).writeStream.foreachBatch(write), f"{root.rstrip('/')}/checkpoint")
+    return spark.read.parquet(out).drop("batch_id")
+
+
 def stream_monthly_totals(spark: SparkSession, feed_path: str, root: str) -> DataFrame:
     """Messages and people laid off per event month, late messages included."""
     msgs = read_feed_stream(spark, feed_path).withColumn("_d", parse_mdy_date("date"))
