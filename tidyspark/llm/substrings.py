@@ -29,6 +29,8 @@ from tidyspark.llm.words import BYTE_VALUE, RunHashes, blocks, covered, ranges,
 CROWD = 2048
 #: Surroundings that a task sorts at a time.
 GROUP_ROWS = 2048
+#: Strings in the parts that pieces of crowded anchors are compared by, before single strings are.
+PART_STRINGS = 8
 
 
 def _string_anchors(data: np.ndarray, offsets: np.ndarray, window: int, group: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -170,6 +172,26 @@ def _sort(window: int, group: int):
     return sort
 
 
+def _parts(window: int, strings: int):
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pieces cut into parts of up to ``strings`` strings, at the same distances from the anchor in each."""
+        for batch in batches:
+            for rows in (batch.slice(i, 4096) for i in range(0, batch.num_rows, 4096)):
+                pieces, at = rows.column("piece").to_pylist(), rows.column("at").to_numpy()
+                count = np.array([len(p) for p in pieces], np.int64) - window + 1
+                row, first = np.repeat(np.arange(len(pieces)), count), ranges(np.zeros(len(pieces), np.int64), count)
+                cut = (first == 0) | ((first - at[row]) % strings == 0)
+                row, first = row[cut], first[cut]
+                last = np.where(np.append(row[1:], -1) == row, np.append(first[1:], 0), count[row])
+                yield pa.record_batch({
+                    **{c: rows.column(c).take(pa.array(row)) for c in ("anchor", "id", "key")},
+                    "start": (rows.column("start").to_numpy()[row] + first).astype(np.int32), "at": (at[row] - first).astype(np.int32),
+                    "piece": pa.array([pieces[r][a : b + window - 1] for r, a, b in zip(row.tolist(), first.tolist(), last.tolist(), strict=True)], pa.binary()),
+                })
+
+    return split
+
+
 def _strings(window: int):
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -189,7 +211,8 @@ def _later_by_hash(pieces: DataFrame, window: int, id_type: str) -> DataFrame:
     """(key, low, high) of the strings in ``pieces`` that also stand earlier, compared by hash.
 
     Equal pieces are settled as a whole: only those of the first document are
-    taken apart into strings.
+    taken apart, into parts of a few strings.  Equal parts are settled likewise,
+    and only what is left is compared string by string.
     """
 
     def with_first(rows: DataFrame, column: str, place: Column, least_rows: int = 1) -> DataFrame:
@@ -198,13 +221,20 @@ def _later_by_hash(pieces: DataFrame, window: int, id_type: str) -> DataFrame:
         first = first.where(F.col("_rows") >= least_rows)
         return rows.join(first.select(F.bitwise_not("_flipped").alias(column), "_first"), column)
 
-    whole = with_first(pieces.withColumn("twin", F.xxhash64("anchor", "piece")), "twin", F.col("id"))
-    is_first = F.col("id").eqNullSafe(F.col("_first"))
-    settled = whole.where(~is_first).select("key", F.col("start").cast("long").alias("low"), (F.col("start") + F.length("piece") - window + 1).cast("long").alias("high"))
-    strings = whole.where(is_first).select(*pieces.columns).mapInArrow(_strings(window), f"string long, id {id_type}, key long, start long")
+    def settle(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """(rows of the first document with their piece, the strings of all others)."""
+        whole = with_first(rows.withColumn("twin", F.xxhash64("anchor", "piece")), "twin", F.col("id"))
+        is_first = F.col("id").eqNullSafe(F.col("_first"))
+        others = whole.where(~is_first).select("key", F.col("start").cast("long").alias("low"), (F.col("start") + F.length("piece") - window + 1).cast("long").alias("high"))
+        return whole.where(is_first).select(*pieces.columns), others
+
+    first_pieces, settled = settle(pieces)
+    parts = stored(first_pieces.mapInArrow(_parts(window, PART_STRINGS), pieces.schema), "string-parts")
+    first_parts, settled_parts = settle(parts)
+    strings = first_parts.mapInArrow(_strings(window), f"string long, id {id_type}, key long, start long")
     place = F.struct(F.col("id").isNull().alias("last"), "id", "start")
     later = with_first(strings, "string", place, least_rows=2).where(place > F.col("_first"))
-    return settled.union(later.select("key", F.col("start").alias("low"), (F.col("start") + 1).alias("high")))
+    return settled.union(settled_parts).union(later.select("key", F.col("start").alias("low"), (F.col("start") + 1).alias("high")))
 
 
 def _keep(window: int):
