@@ -10,8 +10,8 @@ a large share of the table, so the kept row is found with a
 ``min(struct(...))`` aggregate (combined map-side before the shuffle), and
 row numbers are produced from per-spelling counts (a window over the few
 distinct spellings of a group), with hot spellings split into chunks that
-are spread over the cluster.  Text keys are compared through binary group
-labels (see :mod:`tidyspark.operators.labels`).
+are spread over the cluster.  Row numbering compares text keys through binary
+group labels (see :mod:`tidyspark.operators.labels`).
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidyspark.functions.text import CI_AI
-from tidyspark.operators.grouping import is_text
+from tidyspark.operators.grouping import is_text, key_column
 from tidyspark.operators.labels import add_group_labels, label_name
 from tidyspark.operators.replicate import DEFAULT_CHUNK_ROWS, expand_ranges
 
@@ -40,21 +40,17 @@ def keep_first(
     keys: Sequence[str] | None = None,
     order_by: Sequence[Column] = (),
     collation: str | None = CI_AI,
-    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Keep the first row of each duplicate group; columns and types unchanged.
 
-    ``carry`` names extra columns that are functions of the key (such as
-    precomputed labels): they ride along with the kept row and are returned
-    after the original columns, without taking part in the ordering.
+    The kept row needs a sort-based aggregate in any case, so text is grouped
+    under the collation itself: one scan and one shuffle, without labels.
     """
-    carry = list(carry)
-    cols = [c for c in df.columns if c not in carry]
-    keys = list(keys or cols)
-    order = [c.alias(f"_order_{i}") for i, c in enumerate(order_by)] + [F.col(c) for c in cols + carry]
-    labelled, group = _labelled_keys(df, keys, collation)
-    kept = labelled.groupBy(*group).agg(F.min(F.struct(*order)).alias("_kept"))
-    return kept.select(*[F.col("_kept")[c].alias(c) for c in cols + carry])
+    cols = df.columns
+    order = [c.alias(f"_order_{i}") for i, c in enumerate(order_by)] + [F.col(c) for c in cols]
+    group = [key_column(df, k, collation).alias(f"_key_{i}") for i, k in enumerate(keys or cols)]
+    kept = df.groupBy(*group).agg(F.min(F.struct(*order)).alias("_kept"))
+    return kept.select(*[F.col("_kept")[c].alias(c) for c in cols])
 
 
 def spelling_counts(df: DataFrame, keys: Sequence[str] | None = None, collation: str | None = CI_AI) -> DataFrame:

@@ -15,51 +15,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyspark.functions.text import CI_AI
-from tidyspark.operators.grouping import is_text, key_column
-from tidyspark.operators.labels import add_group_labels, label_name
+from tidyspark.operators.grouping import key_column
 from tidyspark.operators.replicate import DEFAULT_CHUNK_ROWS, replicate
 
 
-def fill_from_peers(
-    df: DataFrame,
-    column: str,
-    keys: Sequence[str],
-    collation: str | None = CI_AI,
-    key_columns: Sequence[str] | None = None,
-) -> DataFrame:
+def fill_from_peers(df: DataFrame, column: str, keys: Sequence[str], collation: str | None = CI_AI) -> DataFrame:
     """Fill NULLs of ``column`` with the smallest (binary) non-NULL value among
     rows whose ``keys`` are equal under the collation.
 
-    ``key_columns`` may name precomputed binary labels of the keys (NULL
-    where the key is NULL); they are used instead of building labels here.
-
     A row with a NULL key never matches.  Row count and order of columns are
-    unchanged; rows without a donor keep their NULL.  Keys are replaced by
-    binary group labels first, so the donor aggregation and the join hash and
-    sort plain strings.
+    unchanged; rows without a donor keep their NULL.  Only rows that miss the
+    value take part in the join.
     """
-    keys = list(keys)
-    if key_columns:
-        labelled, group = df, [F.col(k) for k in key_columns]
-    else:
-        labelled, group = _group_columns(df, keys, collation)
-    present = labelled.where(F.col(column).isNotNull())
-    for k in keys:
-        present = present.where(F.col(k).isNotNull())
-    donors = present.groupBy(*[g.alias(f"_donor_key_{i}") for i, g in enumerate(group)]).agg(
-        F.min(column).alias("_donor")
-    )
-    cond = [g == F.col(f"_donor_key_{i}") for i, g in enumerate(group)]
-    joined = labelled.join(donors, on=cond, how="left")
-    return joined.select(
-        *[F.coalesce(F.col(column), F.col("_donor")).alias(c) if c == column else F.col(c) for c in df.columns]
-    )
-
-
-def _group_columns(df: DataFrame, keys: Sequence[str], collation: str | None):
-    text = [k for k in keys if collation and is_text(df, k)]
-    labelled = add_group_labels(df, text, collation) if text else df
-    return labelled, [F.col(label_name(k)) if k in text else F.col(k) for k in keys]
+    known = df.where(F.col(column).isNotNull())
+    donors = known.dropna(subset=list(keys)).groupBy(*keys).agg(F.min(column).alias("_donor"))
+    donors = donors.groupBy(*[key_column(donors, k, collation).alias(f"_donor_key_{i}") for i, k in enumerate(keys)]).agg(F.min("_donor").alias("_donor"))
+    same_keys = [key_column(df, k, collation) == F.col(f"_donor_key_{i}") for i, k in enumerate(keys)]
+    filled = df.where(F.col(column).isNull()).join(donors, same_keys, "left")
+    return known.unionByName(filled.select(*[F.col("_donor").alias(c) if c == column else F.col(c) for c in df.columns]))
 
 
 def fill_candidates(

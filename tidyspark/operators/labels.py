@@ -16,9 +16,9 @@ the number of distinct spellings, not to the number of rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidyspark.functions.text import CI_AI, ci
@@ -28,50 +28,22 @@ def label_name(column: str) -> str:
     return f"_label_{column}"
 
 
-def label_dictionary(
-    df: DataFrame,
-    column: str,
-    collation: str | None = CI_AI,
-    derived: Mapping[str, Callable[[Column], Column]] | None = None,
-) -> DataFrame:
-    """Distinct values ``_value`` of one column with their ``_label``.
-
-    ``derived`` maps an output name to a function ``f``: the output holds the
-    label of ``f(value)`` under the collation (for example the label of a
-    trimmed name).  Only the one column is read.
-    """
+def label_dictionary(df: DataFrame, column: str, collation: str | None = CI_AI) -> DataFrame:
+    """Distinct values ``_value`` of one column with their ``_label``; only that column is read."""
     values = df.select(F.col(column).alias("_value")).distinct()
-    out = values.withColumn("_label", F.min("_value").over(Window.partitionBy(ci("_value", collation))))
-    for name, fn in (derived or {}).items():
-        derived_value = fn(F.col("_value"))
-        out = out.withColumn(name, F.min(derived_value).over(Window.partitionBy(ci(derived_value, collation))))
-    return out
+    return values.withColumn("_label", F.min("_value").over(Window.partitionBy(ci("_value", collation))))
 
 
-def add_group_labels(
-    df: DataFrame,
-    columns: Sequence[str],
-    collation: str | None = CI_AI,
-    derived: Mapping[str, tuple[str, Callable[[Column], Column]]] | None = None,
-) -> DataFrame:
-    """Add ``_label_<column>`` for each text column (and the ``derived`` labels,
-    given as name -> (column, function))."""
+def add_group_labels(df: DataFrame, columns: Sequence[str], collation: str | None = CI_AI) -> DataFrame:
+    """Add ``_label_<column>`` for each text column."""
     out = df
     for c in columns:
-        extra = {n: fn for n, (col, fn) in (derived or {}).items() if col == c}
-        dictionary = label_dictionary(df, c, collation, extra)
         # Most values are their own label; only the others need a lookup, and
         # that much smaller table is what gets joined (broadcast when small).
-        differs = ~F.col("_value").eqNullSafe(F.col("_label"))
-        for n in extra:
-            differs = differs | ~F.col("_value").eqNullSafe(F.col(n))
-        part = dictionary.where(differs).select(
-            F.col("_value").alias(f"_value_{c}"), F.col("_label").alias(label_name(c)), *extra
-        )
-        out = out.join(part, out[c] == part[f"_value_{c}"], "left").drop(f"_value_{c}")
+        variants = label_dictionary(df, c, collation).where(~F.col("_value").eqNullSafe(F.col("_label")))
+        variants = variants.select(F.col("_value").alias(f"_value_{c}"), F.col("_label").alias(label_name(c)))
+        out = out.join(variants, out[c] == variants[f"_value_{c}"], "left").drop(f"_value_{c}")
         out = out.withColumn(label_name(c), F.coalesce(F.col(label_name(c)), F.col(c)))
-        for n in extra:
-            out = out.withColumn(n, F.coalesce(F.col(n), F.col(c)))
     return out
 
 

@@ -26,9 +26,7 @@ from tidyspark.sources.tables import publish, version_path
 STAGING_TABLE = "layoffs_staging"
 CLEAN_TABLE = "layoffs_clean"
 UNPARSEABLE_TABLE = "layoffs_unparseable"
-KPI_VIEW = "v_layoffs_summary"
 LOOKUP_TABLE = "layoffs_lookup"
-REPORT_PREFIX = "layoffs_report_"
 
 KPI_COLUMNS = [
     "company", "location", "industry", "country", "stage", "date", "year", "quarter", "total_laid_off",
@@ -90,8 +88,9 @@ FROM {table}
 """
 
 
-def publish_kpi_view(spark: SparkSession, table: str = CLEAN_TABLE, view: str = KPI_VIEW) -> DataFrame:
-    """Create or replace the KPI view over the clean catalog table."""
+def publish_kpi_view(spark: SparkSession, table: str = CLEAN_TABLE, view: str | None = None) -> DataFrame:
+    """Create or replace the KPI view (``<table>_summary``) over a clean catalog table."""
+    view = view or f"{table}_summary"
     spark.sql(KPI_VIEW_SQL.format(view=view, table=table))
     return spark.table(view)
 
@@ -117,15 +116,18 @@ def lookup_layout_write(clean: DataFrame, root: str, table: str = LOOKUP_TABLE)
         .repartitionByRange("year", *LOOKUP_SORT)
         .sortWithinPartitions("year", *LOOKUP_SORT)
     )
-    publish(laid_out, root, table, partition_by=["year"])
     values = (
         clean.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value"))
                                          for c in ("country", "industry", "stage")])).alias("_v"))
         .select("_v.column", "_v.value")
         .where(F.col("value").isNotNull())
-        .distinct()
     )
-    publish(values, root, f"{table}_values")
+    # The dictionary comes first and keeps earlier spellings, so lookups find
+    # all rows in the old copy as well as in the new one.
+    if clean.sparkSession.catalog.tableExists(f"{table}_values"):
+        values = values.union(clean.sparkSession.table(f"{table}_values"))
+    publish(values.distinct(), root, f"{table}_values")
+    publish(laid_out, root, table, partition_by=["year"])
     return clean.sparkSession.table(table).select(*layoffs.RAW_COLUMNS)
 
 
@@ -172,19 +174,20 @@ def analysis_refresh(
     root: str,
     clean_table: str = CLEAN_TABLE,
     names: Sequence[str] | None = None,
-    prefix: str = REPORT_PREFIX,
+    prefix: str | None = None,
     parallel: int = 4,
 ) -> DataFrame:
     """Rebuild the standard reports from the existing clean table.
 
     The clean table is read once (persisted for the run) and never cleaned
-    again; each report is published as ``<prefix><name>``, replacing the
-    previous version.  Up to ``parallel`` reports are written at the same
+    again; each report is published as ``<prefix><name>`` (by default
+    ``<clean table>_report_<name>``), replacing the previous version.  Up to ``parallel`` reports are written at the same
     time (each is a small job, so together they keep the cluster busy).
     Returns (report, rows) read back from the published reports.
     """
     clean = spark.table(clean_table).persist(StorageLevel.MEMORY_AND_DISK)
     names = list(names or reports.STANDARD_REPORTS)
+    prefix = prefix or f"{clean_table}_report_"
 
     def build(name: str) -> None:
         publish(reports.STANDARD_REPORTS[name](clean), root, f"{prefix}{name}")
@@ -227,7 +230,7 @@ def full_refresh(
     publish_kpi_view(spark, clean_table)
     lookup_layout_write(clean, root, f"{clean_table}_lookup")
     names = list(report_names or [n for n in reports.STANDARD_REPORTS if n != "ratio_ranking_asc"])
-    analysis_refresh(spark, root, clean_table, names, prefix=f"{clean_table}_report_")
+    analysis_refresh(spark, root, clean_table, names)
     return spark.table(clean_table)
 
 
@@ -276,8 +279,8 @@ def _ensure_bucketed_table(spark: SparkSession, root: str, name: str, schema: st
 def _swap_buckets(spark: SparkSession, name: str, data: DataFrame, root: str, buckets: list[int]) -> None:
     """Write ``data`` (all rows of ``buckets``) as new partition versions and point the table at them."""
     path = version_path(root, name)
-    # one writer per bucket, so a bucket version is a few large files, not one per task
-    data.repartition("_bucket").write.mode("errorifexists").partitionBy("_bucket").parquet(path)
+    # rows of a bucket come together in a few large files; a large bucket is split over many tasks
+    data.hint("rebalance", "_bucket").write.mode("errorifexists").partitionBy("_bucket").parquet(path)
     existing = {int(r.partition.split("=")[1]) for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
     if not existing:
         # the first version holds every bucket: register it in one step
@@ -361,5 +364,5 @@ def incremental_feed_merge(
             publish(spark.range(1).select(F.current_timestamp().alias("loaded_at")), root, loaded_table)
     finally:
         bucketed.unpersist()
-    publish_kpi_view(spark, table, f"{table}_summary")
+    publish_kpi_view(spark, table)
     return spark.table(table).select(*layoffs.RAW_COLUMNS)

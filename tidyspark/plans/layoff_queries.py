@@ -324,7 +324,8 @@ def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staging_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the staging copy of the raw events and read it back."""
-    return jobs.staging_snapshot(raw_events(spark, data_dir), workspace_root(spark))
+    table = f"layoffs_staging_{input_fingerprint(spark, events_path(data_dir))}"
+    return jobs.staging_snapshot(raw_events(spark, data_dir), workspace_root(spark), table)
 
 
 def clean_table_name(spark: SparkSession, data_dir: str) -> str:
@@ -340,14 +341,17 @@ def kpi_summary_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_layout_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the lookup copy of the clean table and read it back."""
-    return jobs.lookup_layout_write(clean_events(spark, data_dir), workspace_root(spark))
+    table = f"{clean_table_name(spark, data_dir)}_lookup"
+    return jobs.lookup_layout_write(clean_events(spark, data_dir), workspace_root(spark), table)
 
 
 def filtered_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean events of 2022 and 2023 in the United States, any industry and stage."""
-    jobs.lookup_layout_write(clean_events(spark, data_dir), workspace_root(spark))
+    """Clean events of 2022 and 2023 in the United States, any industry and stage; the lookup copy is written if missing."""
+    table = f"{clean_table_name(spark, data_dir)}_lookup"
+    if not spark.catalog.tableExists(table):
+        lookup_layout_write(spark, data_dir)
     return jobs.filtered_lookup(
-        spark, datetime.date(2022, 1, 1), datetime.date(2023, 12, 31), country="united states"
+        spark, datetime.date(2022, 1, 1), datetime.date(2023, 12, 31), country="united states", table=table
     )
 
 
@@ -364,8 +368,8 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- the feed
 
 
-def _stream_root(spark: SparkSession, data_dir: str, job: str) -> str:
-    """Where a job keeps its progress on a feed, so that a later call reads only new files.
+def _feed_identity(spark: SparkSession, data_dir: str) -> str:
+    """A short name of a feed that stays while files are added.
 
     A feed is known by its path and its oldest file: files may be added to a
     folder, but a feed file written anew starts a new stream.
@@ -374,8 +378,12 @@ def _stream_root(spark: SparkSession, data_dir: str, job: str) -> str:
     oldest = spark.read.parquet(feed_path(data_dir)).agg(
         F.min(F.struct(meta.file_modification_time.cast("string"), meta.file_path, meta.file_size))
     )
-    feed_id = hashlib.sha1(f"{feed_path(data_dir)} {oldest.first()[0]}".encode()).hexdigest()[:16]
-    return f"{workspace_root(spark)}/streams/{job}/{feed_id}"
+    return hashlib.sha1(f"{feed_path(data_dir)} {oldest.first()[0]}".encode()).hexdigest()[:16]
+
+
+def _stream_root(spark: SparkSession, data_dir: str, job: str) -> str:
+    """Where a job keeps its progress on a feed, so that a later call reads only new files."""
+    return f"{workspace_root(spark)}/streams/{job}/{_feed_identity(spark, data_dir)}"
 
 
 def feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -452,10 +460,10 @@ def late_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_feed_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed in two runs (up to the middle arrival time, then all) and
-    return the merged clean table."""
+    return the merged clean table; a later call merges only new messages."""
     msgs = feed_messages(spark, data_dir)
     bounds = msgs.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi")).first()
-    table = f"layoffs_merge_{run_id().replace('-', '_')}"
+    table = f"layoffs_merge_{input_fingerprint(spark, events_path(data_dir))}_{_feed_identity(spark, data_dir)}"
     root = workspace_root(spark)
     events = raw_events(spark, data_dir)
     if bounds.lo is not None:

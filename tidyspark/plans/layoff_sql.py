@@ -543,13 +543,9 @@ SELECT min(trim(company, ' ')) AS company, count(*) AS messages, CAST(sum(total_
 FROM {_MSGS} GROUP BY {_k("trim(company, ' ')")}"""
 
 STREAM_SHUTDOWN_ALERTS_SQL = f"""
-WITH m AS (
-  SELECT *, min(trim(company, ' ')) OVER (PARTITION BY {_k("trim(company, ' ')")}) AS label,
-         {parse_date_sql('date')} AS event_date
-  FROM {_MSGS}
-)
+WITH m AS (SELECT *, {parse_date_sql('date')} AS event_date FROM {_MSGS})
 SELECT company, event_date, feed_id, received_at FROM (
-  SELECT label AS company, event_date, feed_id, received_at,
+  SELECT trim(company, ' ') AS company, event_date, feed_id, received_at,
          row_number() OVER (PARTITION BY {_k("trim(company, ' ')")}, event_date ORDER BY received_at, feed_id) AS rn
   FROM m WHERE {parse_pct_sql('percentage_laid_off')} = 1
 ) WHERE rn = 1"""

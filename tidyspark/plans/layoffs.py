@@ -35,7 +35,6 @@ from tidyspark.functions.parse import parse_decimal, parse_mdy_date
 from tidyspark.functions.text import CI_AI, blank_to_null, canonical_prefix, strip_spaces, strip_trailing
 from tidyspark.operators.dedup import keep_first
 from tidyspark.operators.fill import fill_from_peers
-from tidyspark.operators.labels import add_group_labels, label_name
 
 RAW_COLUMNS = [
     "company",
@@ -91,27 +90,6 @@ def read_events(spark: SparkSession, path: str) -> DataFrame:
 # ---------------------------------------------------------------- the steps
 
 
-FILL_KEY = "_company_key"
-
-
-def with_labels(raw: DataFrame, collation: str | None = CI_AI) -> DataFrame:
-    """Raw rows with a binary group label for every text column and the
-    company's fill key (the label of the trimmed company), from one
-    dictionary of distinct values."""
-    return add_group_labels(
-        raw, TEXT_COLUMNS, collation, derived={FILL_KEY: ("company", strip_spaces)}
-    )
-
-
-def _labelled_dedup(raw: DataFrame, keys: list[str], order_by, collation: str | None) -> DataFrame:
-    if collation is None:
-        kept = keep_first(raw, keys, order_by=order_by, collation=None)
-        return kept.withColumn(FILL_KEY, strip_spaces("company"))
-    labelled = with_labels(raw, collation)
-    labels = [label_name(c) for c in TEXT_COLUMNS]
-    return keep_first(labelled, keys, order_by=order_by, collation=collation, carry=[*labels, FILL_KEY]).drop(*labels)
-
-
 def standardize_text(df: DataFrame, collation: str | None = CI_AI) -> DataFrame:
     """Steps 2-4: trim company, merge Crypto spellings, strip country dots."""
     return df.withColumns(
@@ -139,12 +117,7 @@ def blank_industry_to_null(df: DataFrame) -> DataFrame:
 
 
 def fill_industry(df: DataFrame, collation: str | None = CI_AI) -> DataFrame:
-    """Step 7: a NULL industry takes the smallest industry of the same company.
-
-    Uses the precomputed fill key when the rows carry it.
-    """
-    if FILL_KEY in df.columns:
-        return fill_from_peers(df, "industry", ["company"], collation=collation, key_columns=[FILL_KEY])
+    """Step 7: a NULL industry takes the smallest industry of the same company."""
     return fill_from_peers(df, "industry", ["company"], collation=collation)
 
 
@@ -164,7 +137,7 @@ def through_step(raw: DataFrame, step: int, as_written: bool = False, collation:
     if step >= 1:
         keys = AS_WRITTEN_KEY if as_written else RAW_COLUMNS
         order = [parse_mdy_date("date")] if as_written else []
-        df = _labelled_dedup(df, keys, order, collation)
+        df = keep_first(df, keys, order, collation)
     if step >= 2:
         df = trim_company(df)
     if step >= 3:

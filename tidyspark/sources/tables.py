@@ -3,7 +3,8 @@
 Every write goes to a fresh version folder ``<root>/<table>/v<run id>``.  Only
 when the write has committed is the catalog table pointed at it (created on
 first use, ``ALTER TABLE ... SET LOCATION`` afterwards), so a reader sees
-either the previous version or the new one.  A failed or stopped run leaves
+either the previous version or the new one.  A partitioned output is read
+through a view, which turns to the new version in one statement.  A failed or stopped run leaves
 an unreferenced folder and the previous version in place; rerunning
 publishes a complete new version.  Earlier versions are kept for readers
 still using them.
@@ -45,15 +46,15 @@ def publish(
 
 def point_table(spark: SparkSession, table: str, path: str, partitioned: bool = False) -> None:
     """Make catalog table ``table`` read the Parquet data at ``path``."""
-    exists = spark.catalog.tableExists(table)
-    if exists and not partitioned:
+    if partitioned:
+        # Partition locations live in the catalog, so each version is a table of
+        # its own, complete before the view that readers use turns to it.
+        version = f"{table}_{path.rsplit('/', 1)[1].replace('-', '_')}"
+        spark.catalog.createTable(version, path=path, source="parquet")
+        spark.catalog.recoverPartitions(version)
+        spark.sql(f"CREATE OR REPLACE VIEW {_quote(table)} AS SELECT * FROM {_quote(version)}")
+    elif spark.catalog.tableExists(table):
         spark.sql(f"ALTER TABLE {_quote(table)} SET LOCATION '{path}'")
         spark.catalog.refreshTable(table)
-        return
-    if exists:
-        # Partition locations live in the catalog, so a partitioned table is
-        # re-registered over the new version instead of moved.
-        spark.sql(f"DROP TABLE {_quote(table)}")
-    spark.catalog.createTable(table, path=path, source="parquet")
-    if partitioned:
-        spark.catalog.recoverPartitions(table)
+    else:
+        spark.catalog.createTable(table, path=path, source="parquet")

@@ -25,7 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyspark.functions.parse import parse_decimal, parse_mdy_date
@@ -201,27 +201,17 @@ def stream_company_event_counts(spark: SparkSession, feed_path: str, root: str)
 
 
 def shutdown_alerts_frame(msgs: DataFrame) -> DataFrame:
-    """Per trimmed spelling and event date: the earliest full-shutdown message, if any.
-
-    Every message keeps its spelling in the state, so the alert can carry the
-    company group's label over all of its messages.
-    """
-    rows = _company(msgs).withColumn("event_date", parse_mdy_date("date"))
-    first_shutdown = F.when(parse_decimal("percentage_laid_off") == 1, F.struct("received_at", "feed_id"))
-    return rows.groupBy("company", "event_date").agg(F.min(first_shutdown).alias("_first"))
+    """Per trimmed spelling and event date: the earliest full-shutdown message."""
+    rows = _company(msgs.where(parse_decimal("percentage_laid_off") == 1)).withColumn("event_date", parse_mdy_date("date"))
+    first = F.min(F.struct("received_at", "feed_id")).alias("_first")
+    return rows.groupBy("company", "event_date").agg(first)
 
 
 def merge_shutdown_alerts(per_spelling: DataFrame, collation: str | None = CI_AI) -> DataFrame:
-    """One alert per company group and event date with a shutdown, labelled by
-    the group's smallest spelling."""
-    labelled = per_spelling.withColumn("_k", ci("company", collation)).withColumn(
-        "_label", F.min("company").over(Window.partitionBy("_k"))
-    )
-    merged = labelled.groupBy("_k", "event_date").agg(F.min("_label").alias("company"), F.min("_first").alias("_first"))
-    return merged.where(F.col("_first").isNotNull()).select(
-        "company", "event_date", F.col("_first.feed_id").alias("feed_id"),
-        F.col("_first.received_at").alias("received_at"),
-    )
+    """One alert per company group and event date, with the company as its earliest message spells it."""
+    first = F.min(F.struct("_first.received_at", "_first.feed_id", "company")).alias("_first")
+    merged = per_spelling.groupBy(ci("company", collation).alias("_k"), "event_date").agg(first)
+    return merged.select("_first.company", "event_date", "_first.feed_id", "_first.received_at")
 
 
 def stream_shutdown_alerts(spark: SparkSession, feed_path: str, root: str) -> DataFrame:
