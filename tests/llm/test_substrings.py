@@ -1,10 +1,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 import tidyspark.llm.substrings as substrings
 from tests.llm.samples import documents, odd_texts, sentence
-from tidyspark.llm.substrings import without_repeated_strings
+from tidyspark.llm.substrings import sort_tile, without_repeated_strings
 from tidyspark.llm.suffixes import suffix_array
 
 
@@ -45,12 +46,26 @@ def test_equals_remembering_all_strings(spark, monkeypatch):
     ids[0] = None
     key = lambda r: (r[0] is None, r[0] or 0)
     expected = sorted(by_remembering_all_strings(texts, ids, 100), key=key)
-    for crowd in (2048, 5):  # all by suffix array, and frequent anchors by hash
+    for crowd in (2048, 5):  # all by suffix array, and frequent anchors in tiles
         monkeypatch.setattr(substrings, "CROWD", crowd)
         rows = without_repeated_strings(documents(spark, texts, ids)).collect()
         assert sorted(((*r[:4], bytes(r.kept)) for r in rows), key=key) == expected
 
 
+def test_a_tile_gives_each_string_once():
+    rng = random.Random(22)
+    pieces = [f"{'q' * 80}{'anchor' * 4}{'r' * rng.randrange(40)}{rng.randrange(9)}".encode() for _ in range(300)]
+    rows = pa.table({"id": range(300), "key": range(300), "start": pa.array([7] * 300, pa.int32()), "at": pa.array([80] * 300, pa.int32()), "piece": pieces})
+    found = sort_tile(100, 24)(rows).to_pylist()
+    first: dict[bytes, tuple] = {}
+    places = [(i, k + 7, p[k : k + 100]) for i, p in enumerate(pieces) for k in range(len(p) - 99)]
+    for i, k, string in places:
+        first.setdefault(string, (i, k))
+    assert sorted((r["id"], r["low"]) for r in found if r["string"] is not None) == sorted(first.values())
+    later = {(r["key"], k) for r in found if r["string"] is None for k in range(r["low"], r["high"])}
+    assert later == {(i, k) for i, k, _ in places} - set(first.values())
+
+
 def test_repeated_rows_and_empty_table(spark):
     text = sentence(random.Random(21), 60)
     rows = without_repeated_strings(documents(spark, [text, text, text], [1, 1, 2])).collect()

@@ -7,8 +7,9 @@ brought together by anchor, and a suffix array puts equal strings next to each
 other; all but the first in document order are removed.
 
 An anchor with very many different surroundings, such as the edge of a passage
-that a large part of the corpus quotes, is not given to one task: its strings are
-compared by hash, which Spark counts with map-side combining.
+that a large part of the corpus quotes, is not given to one task: its surroundings
+are cut into tiles.  A suffix array settles what repeats inside a tile, and only
+the first place of every distinct string of a tile is compared with other tiles.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyspark.llm.suffixes import suffix_array
@@ -114,8 +115,8 @@ def _shared_reach(runs: RunHashes, anchor: np.ndarray, low: np.ndarray, high: np
     return reach[0], reach[1]
 
 
-def later_strings(order: np.ndarray, start: np.ndarray, at: np.ndarray, pieces: list[bytes], window: int, group: int) -> tuple[np.ndarray, np.ndarray]:
-    """(piece, offset) of each string of ``window`` bytes that also stands earlier.
+def later_strings(order: np.ndarray, start: np.ndarray, at: np.ndarray, pieces: list[bytes], window: int, group: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(piece, offset, whether it also stands earlier) of each string of ``window`` bytes.
 
     ``order`` is the rank of each piece's document, ``start`` the piece's place
     there, and ``at`` the place of its anchor of ``group`` bytes in the piece.
@@ -123,7 +124,7 @@ def later_strings(order: np.ndarray, start: np.ndarray, at: np.ndarray, pieces:
     number: dict[tuple[int, bytes], int] = {}
     same = np.array([number.setdefault(k, len(number)) for k in zip(at.tolist(), pieces, strict=True)], np.int64)
     if not len(same):
-        return same, same
+        return same, same, same.astype(bool)
     data = np.frombuffer(b"".join(piece for _, piece in number), np.uint8)
     sizes = np.array([len(piece) for _, piece in number], np.int64)
     begins = np.cumsum(sizes) - sizes
@@ -156,55 +157,57 @@ def later_strings(order: np.ndarray, start: np.ndarray, at: np.ndarray, pieces:
     strings = np.maximum(sizes - window + 1, 0)[same]
     piece, offset = np.repeat(np.arange(len(same)), strings), ranges(np.zeros(len(same), np.int64), strings)
     later = place[piece] + offset > least[begins[same][piece] + offset]
-    return piece[later], offset[later]
+    return piece, offset, later
+
+
+def _sorted(rows: pa.Table, window: int, group: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``later_strings`` of a group of surroundings."""
+    order = pa.compute.rank(rows["id"].combine_chunks(), sort_keys="ascending", null_placement="at_end", tiebreaker="dense")
+    return later_strings(np.asarray(order).astype(np.int64), rows["start"].to_numpy(), rows["at"].to_numpy(), rows["piece"].to_pylist(), window, group)
 
 
 def _sort(window: int, group: int):
     def sort(rows: pa.Table) -> pa.Table:
-        key, start = rows["key"].to_numpy(), rows["start"].to_numpy()
-        ids = rows["id"].combine_chunks()
-        order = np.asarray(pa.compute.rank(ids, sort_keys="ascending", null_placement="at_end", tiebreaker="dense")).astype(np.int64)
-        piece, offset = later_strings(order, start, rows["at"].to_numpy(), rows["piece"].to_pylist(), window, group)
-        return pa.table(_runs(key[piece], start[piece].astype(np.int64) + offset))
+        piece, offset, later = _sorted(rows, window, group)
+        piece, offset = piece[later], offset[later]
+        return pa.table(_runs(rows["key"].to_numpy()[piece], rows["start"].to_numpy()[piece].astype(np.int64) + offset))
 
     return sort
 
 
-def _strings(window: int):
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in (batch.slice(i, 4096) for i in range(0, batch.num_rows, 4096)):
-                pieces = part.column("piece").to_pylist()
-                sizes = np.array([len(p) for p in pieces], np.int64)
-                begins = np.cumsum(sizes) - sizes
-                at, row = ranges(begins, sizes - window + 1), np.repeat(np.arange(len(pieces)), sizes - window + 1)
-                hashes = RunHashes(BYTE_VALUE[np.frombuffer(b"".join(pieces), np.uint8)]).of(at, at + window)
-                start = part.column("start").to_numpy()[row] + at - begins[row]
-                yield pa.record_batch({"string": hashes.view(np.int64), "id": part.column("id").take(pa.array(row)), "key": part.column("key").to_numpy()[row], "start": start})
-
-    return split
-
-
-def _later_by_hash(pieces: DataFrame, window: int, id_type: str) -> DataFrame:
-    """(key, low, high) of the strings in ``pieces`` that also stand earlier, compared by hash.
+def sort_tile(window: int, group: int):
+    def sort(rows: pa.Table) -> pa.Table:
+        """(key, low, high, string, id): runs of strings that stand earlier in the tile, without string and id, and the first place of each string."""
+        piece, offset, later = _sorted(rows, window, group)
+        key, start = rows["key"].to_numpy()[piece], rows["start"].to_numpy()[piece].astype(np.int64) + offset
+        runs = _runs(key[later], start[later])
+        pieces = rows["piece"].to_pylist()
+        sizes = np.array([len(p) for p in pieces], np.int64)
+        at = (np.cumsum(sizes) - sizes)[piece[~later]] + offset[~later]
+        strings = RunHashes(BYTE_VALUE[np.frombuffer(b"".join(pieces), np.uint8)]).of(at, at + window).view(np.int64)
+        ids = rows["id"].combine_chunks()
+        n = len(runs["key"])
+        return pa.table({
+            "key": np.concatenate([runs["key"], key[~later]]), "low": np.concatenate([runs["low"], start[~later]]),
+            "high": np.concatenate([runs["high"], start[~later] + 1]),
+            "string": pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(strings)]),
+            "id": pa.concat_arrays([pa.nulls(n, ids.type), ids.take(pa.array(piece[~later]))]),
+        })
 
-    Equal pieces are settled as a whole: only those of the first document are
-    taken apart into strings.
-    """
+    return sort
 
-    def with_first(rows: DataFrame, column: str, place: Column, least_rows: int = 1) -> DataFrame:
-        # by the complement, so that the join can split a frequent value (see ``repeated``)
-        first = rows.groupBy(F.bitwise_not(column).alias("_flipped")).agg(F.min(place).alias("_first"), F.count(F.lit(1)).alias("_rows"))
-        first = first.where(F.col("_rows") >= least_rows)
-        return rows.join(first.select(F.bitwise_not("_flipped").alias(column), "_first"), column)
 
-    whole = with_first(pieces.withColumn("twin", F.xxhash64("anchor", "piece")), "twin", F.col("id"))
-    is_first = F.col("id").eqNullSafe(F.col("_first"))
-    settled = whole.where(~is_first).select("key", F.col("start").cast("long").alias("low"), (F.col("start") + F.length("piece") - window + 1).cast("long").alias("high"))
-    strings = whole.where(is_first).select(*pieces.columns).mapInArrow(_strings(window), f"string long, id {id_type}, key long, start long")
-    place = F.struct(F.col("id").isNull().alias("last"), "id", "start")
-    later = with_first(strings, "string", place, least_rows=2).where(place > F.col("_first"))
-    return settled.union(later.select("key", F.col("start").alias("low"), (F.col("start") + 1).alias("high")))
+def _later_in_tiles(pieces: DataFrame, window: int, group: int, id_type: str) -> DataFrame:
+    """(key, low, high) of the strings in ``pieces`` that also stand earlier; ``tiles`` says over how many tiles an anchor is dealt."""
+    dealt = pieces.withColumn("_tile", F.pmod(F.xxhash64("key", "start"), "tiles"))
+    tiles = dealt.groupBy("anchor", "_tile").applyInArrow(sort_tile(window, group), f"key long, low long, high long, string long, id {id_type}")
+    tiles = stored(tiles, "string-tiles")
+    firsts = tiles.where("string is not null")
+    place = F.struct(F.col("id").isNull().alias("last"), "id", "low")
+    # by the complement, so that the join can split a frequent value (see ``repeated``)
+    least = firsts.groupBy(F.bitwise_not("string").alias("_flipped")).agg(F.min(place).alias("_first"), F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
+    later = firsts.join(least.select(F.bitwise_not("_flipped").alias("string"), "_first"), "string").where(place > F.col("_first"))
+    return tiles.where("string is null").select("key", "low", "high").union(later.select("key", "low", "high"))
 
 
 def _keep(window: int):
@@ -246,11 +249,11 @@ def without_repeated_strings(docs: DataFrame, window: int = 100, key: str = "doc
     shared = repeated(places, "anchor").groupBy("key").agg(F.collect_set("place").alias("places"))
     pieces = texts.join(shared, "key").join(copies, "key", "left")
     pieces = stored(pieces.mapInArrow(_surroundings(window, group), f"anchor long, id {id_type}, key long, start int, at int, piece binary"), "surroundings")
-    crowded = stored(pieces.groupBy("anchor").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > CROWD).select("anchor"), "crowded-anchors")
+    crowded = stored(pieces.groupBy("anchor").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > CROWD).select("anchor", F.ceil(F.col("_n") / CROWD).alias("tiles")), "crowded-anchors")
     groups = max(1, pieces.count() // GROUP_ROWS)
     few = pieces.join(crowded, "anchor", "left_anti").groupBy(F.pmod("anchor", F.lit(groups)).alias("_group"))
     later = few.applyInArrow(_sort(window, group), "key long, low long, high long")
-    later = later.union(_later_by_hash(pieces.join(crowded, "anchor", "left_semi"), window, id_type))
+    later = later.union(_later_in_tiles(pieces.join(crowded, "anchor"), window, group, id_type))
     runs = later.groupBy("key").agg(F.collect_set(F.struct("low", "high")).alias("runs"))
     result = texts.join(runs, "key", "left").join(copies, "key", "left")
     return result.mapInArrow(_keep(window), f"id {id_type}, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("id", key)
