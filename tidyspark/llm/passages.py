@@ -1,12 +1,12 @@
-"""Remove passages that repeat anywhere in a corpus: seed and extend.
+"""Remove passages that repeat anywhere in a corpus.
 
 Every document is seeded with winnowed anchors: of each stretch of neighbouring
 word groups the one with the smallest hash, so that two copies of a passage of
-``window`` words have an anchor in common.  Anchors that stand in two places
-join their documents.  From each such anchor the match is extended both ways,
-window by window; windows found in two places cover the maximal repeats of at
-least ``window`` words.  Both joins go by hashes that are counted before they are
-joined, so a passage in a third of all documents makes no pairs of documents.
+``window`` words have an anchor in common.  Only windows around anchors that stand
+in two places can repeat; these are hashed and counted, and windows found in two
+places are removed.  No two documents are compared with each other: both joins go
+by hashes that are counted before, so a passage in a third of all documents makes
+no pairs of documents.
 """
 
 from __future__ import annotations
