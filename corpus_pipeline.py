@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidyspark.llm import decontaminate, mixing, quality, sharding, simhash
 from tidyspark.llm.queries import held_out
-from tidyspark.llm.tables import stored
+from tidyspark.llm.tables import stored, unused_name
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -30,8 +30,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents with benchmark passages cut out of their texts."""
-    phrases = decontaminate.benchmark_phrases(spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    kept = docs.withColumn("text", decontaminate.without_leaks("text", phrases))
+    hits = unused_name(docs, "hits")
+    found = decontaminate.with_hits(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"), hits)
+    # written first: searching and cutting in one stage would take two Python workers a core
+    found = stored(found, "benchmark-hits")
+    kept = found.withColumn("text", decontaminate.without_hits("text", F.col(hits)["spans"])).drop(hits)
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

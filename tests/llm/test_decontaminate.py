@@ -2,9 +2,12 @@ import random
 import re
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
+import tidyspark.llm.decontaminate as decontaminate
 from tests.llm.samples import documents, odd_texts, sentence
-from tidyspark.llm.decontaminate import FMIndex, benchmark_phrases, leaks, without_leaks
+from tidyspark.llm.decontaminate import FMIndex, hit_words, with_hits, without_hits
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -39,7 +42,9 @@ def test_index_counts_and_locates():
             assert sorted(index.locate(np.arange(a, b)).tolist()) == places
 
 
-def test_leaks_equal_a_plain_search(spark):
+@pytest.mark.parametrize("most_bytes", [decontaminate.MOST_BYTES, 400])  # at once, and in parts
+def test_leaks_equal_a_plain_search(spark, monkeypatch, most_bytes):
+    monkeypatch.setattr(decontaminate, "MOST_BYTES", most_bytes)
     rng = random.Random(8)
     items = [(i, sentence(rng, n, 60)) for i, n in enumerate((40, 25, 10, 9, 3, 11))]
     items += [(2, items[2][1]), (None, sentence(rng, 12)), (7, None), (8, "--"), (9, "Solo")]
@@ -47,9 +52,11 @@ def test_leaks_equal_a_plain_search(spark):
     texts = [f"{sentence(rng, 30, 60)}. {rng.choice(parts).upper()}, {sentence(rng, 5, 60)}" for _ in range(40)]
     texts += [*odd_texts(rng), *parts, parts[0][5:-7], "solo,solo", " ".join(parts)]
     docs = documents(spark, texts)
-    phrases = benchmark_phrases(spark.createDataFrame(items, "item_id long, text string"))
-    found = {r.doc_id: r.found for r in docs.select("doc_id", leaks("text", phrases).alias("found")).collect()}
-    cut = {r.doc_id: r.text for r in docs.select("doc_id", without_leaks("text", phrases).alias("text")).collect()}
+    hits = with_hits(docs, spark.createDataFrame(items, "item_id long, text string"), "hits")
+    spans = F.col("hits.spans")
+    rows = hits.select("doc_id", "hits.n_words", hit_words(spans).alias("n_hit"), "hits.items", without_hits("text", spans).alias("text")).collect()
+    found = {r.doc_id: r for r in rows}
+    cut = {r.doc_id: r.text for r in rows}
     for i, text in enumerate(texts):
         n_words, n_hit, named = by_looking_everywhere(text, items)
         assert (found[i].n_words, found[i].n_hit, list(found[i]["items"])) == (n_words, n_hit, named)
@@ -58,6 +65,6 @@ def test_leaks_equal_a_plain_search(spark):
 
 
 def test_empty_tables(spark):
-    nothing = benchmark_phrases(spark.createDataFrame([], "item_id long, text string"))
-    assert documents(spark, ["a b"]).select(leaks("text", nothing).alias("f")).first().f.n_hit == 0
-    assert documents(spark, []).select(leaks("text", nothing)).count() == 0
+    nothing = spark.createDataFrame([], "item_id long, text string")
+    assert with_hits(documents(spark, ["a b"]), nothing, "hits").select(hit_words(F.col("hits.spans")).alias("n")).first().n == 0
+    assert with_hits(documents(spark, []), nothing, "hits").count() == 0

@@ -13,19 +13,22 @@ and keeps the index far smaller than the shard.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidyspark.llm.tables import stored
 from tidyspark.llm.words import ALPHANUMERIC, Words, blocks, covered, ranges
 
 #: Every so many text positions the index keeps the position itself.
 SAMPLE = 8
-#: The benchmark is held by every task; above this many bytes of text it must be searched in parts.
+#: Every task holds the benchmark; above this many bytes of text it is searched in parts.
 MOST_BYTES = 256 << 20
 
 
@@ -158,72 +161,110 @@ class Phrases:
         return place[index.locate(ranges(low, high - low))], self.lengths[found], self.item[found]
 
 
-def benchmark_phrases(benchmark: DataFrame, window: int = 10) -> Phrases:
-    """The phrases of ``benchmark`` (item_id, text), which is a stated, checked amount of text."""
+def benchmark_parts(benchmark: DataFrame, window: int = 10) -> Iterator[Phrases]:
+    """The phrases of ``benchmark`` (item_id, text), in parts of at most ``MOST_BYTES`` of text or one item."""
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > MOST_BYTES:
-        raise ValueError(f"the benchmark has {size} bytes of text; search parts of at most {MOST_BYTES}")
-    rows = benchmark.select("item_id", "text").collect()
-    return Phrases.of([r[0] for r in rows], [r[1] for r in rows], window)
-
-
-LEAKS = T.StructType([
+    deals = 1 if size <= MOST_BYTES else -(-2 * size // MOST_BYTES)  # about half a part each
+    for deal in range(deals):
+        dealt = benchmark if deals == 1 else benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(deals)) == deal)
+        rows, held = [], 0
+        for item, text, n_bytes in dealt.select("item_id", "text", F.coalesce(F.octet_length("text"), F.lit(0))).collect():
+            if rows and held + n_bytes > MOST_BYTES:
+                yield Phrases.of([r[0] for r in rows], [r[1] for r in rows], window)
+                rows, held = [], 0
+            rows.append((item, text))
+            held += n_bytes
+        if rows or deals == 1:
+            yield Phrases.of([r[0] for r in rows], [r[1] for r in rows], window)
+
+
+HITS = T.StructType([
     T.StructField("n_words", T.LongType()),
-    T.StructField("n_hit", T.LongType()),
+    T.StructField("spans", T.ArrayType(T.StructType([T.StructField("low", T.LongType()), T.StructField("high", T.LongType())]))),
     T.StructField("items", T.ArrayType(T.StringType())),
 ])
 
 
-def leaks(text: str | Column, phrases: Phrases) -> Column:
-    """Column expression: words of a text, words inside benchmark windows, and the items found.
+def hits(text: str | Column, phrases: Phrases) -> Column:
+    """Column expression: words of a text, spans of words inside benchmark windows, and the items found.
 
-    Items are sorted as strings; an item without an id is searched but not
-    named.  A null text has no words.
+    An item without an id is searched but not named.  A null text has no words.
     """
 
-    @F.arrow_udf(LEAKS)
+    @F.arrow_udf(HITS)
     def scan(texts: pa.Array) -> pa.Array:
         out: tuple[list, list, list] = ([], [], [])
         for block in blocks(iter([pa.record_batch([texts], ["text"])]), "text"):
             words = Words.of(block.column(0), ALPHANUMERIC, lower=True)
             start, length, item = phrases.find(words)
-            hit = np.concatenate([[0], np.cumsum(covered(start, start + length, len(words)))])
+            hit = covered(start, start + length, len(words))
+            edges = np.zeros(len(words) + 1, bool)
+            edges[words.first] = True  # a span over two texts is one in each
+            low = np.flatnonzero(hit & (edges[:-1] | ~np.concatenate([[False], hit])[:-1]))
+            high = np.flatnonzero(hit & (edges[1:] | ~np.concatenate([hit, [False]])[1:])) + 1
+            spans: dict[int, list] = {}
+            text_of = np.searchsorted(words.first, low, side="right") - 1
+            for i, a, b in zip(text_of.tolist(), (low - words.first[text_of]).tolist(), (high - words.first[text_of]).tolist(), strict=True):
+                spans.setdefault(i, []).append({"low": a, "high": b})
             named: dict[int, set] = {}
             pairs = np.unique(np.stack([np.searchsorted(words.first, start, side="right") - 1, item]), axis=1)
             for text_number, i in pairs.T.tolist():
                 named.setdefault(text_number, set()).add(phrases.item_ids[i])
             out[0].extend(np.diff(words.first).tolist())
-            out[1].extend(np.diff(hit[words.first]).tolist())
+            out[1].extend(spans.get(i, []) for i in range(block.num_rows))
             out[2].extend(sorted(named.get(i, set()) - {None}) for i in range(block.num_rows))
-        return pa.StructArray.from_arrays([pa.array(out[0], pa.int64()), pa.array(out[1], pa.int64()), pa.array(out[2], pa.list_(pa.string()))], LEAKS.names)
+        span = pa.struct([("low", pa.int64()), ("high", pa.int64())])
+        return pa.StructArray.from_arrays([pa.array(out[0], pa.int64()), pa.array(out[1], pa.list_(span)), pa.array(out[2], pa.list_(pa.string()))], HITS.names)
 
     return scan(text)
 
 
-def without_leaks(text: str | Column, phrases: Phrases) -> Column:
-    """Column expression: the text with every benchmark passage cut out, a line break in its place."""
+def with_hits(docs: DataFrame, benchmark: DataFrame, name: str, window: int = 10) -> DataFrame:
+    """``docs`` (text) with the ``hits`` of the whole benchmark in a new column ``name``.
+
+    Each part of the benchmark is a pass over the texts as they came, so that a
+    task holds one part at a time; spans and items of all parts are put together.
+    """
+    for number, phrases in enumerate(benchmark_parts(benchmark, window)):
+        found = hits("text", phrases)
+        if not number:
+            docs = docs.withColumn(name, found)
+            continue
+        docs = stored(docs, "benchmark-hits")
+        both = lambda field: F.concat(F.col(name)[field], found[field])
+        docs = docs.withColumn(name, F.struct(
+            F.col(name)["n_words"].alias("n_words"), F.array_distinct(both("spans")).alias("spans"), F.array_sort(F.array_distinct(both("items"))).alias("items"),
+        ))
+    return docs
+
+
+def hit_words(spans: Column) -> Column:
+    """How many words lie in at least one of ``spans``."""
+    start = F.struct(F.lit(0).cast("long").alias("end"), F.lit(0).cast("long").alias("words"))
+
+    def add(done: Column, span: Column) -> Column:
+        end = F.greatest(done["end"], span["high"])
+        return F.struct(end.alias("end"), (done["words"] + end - F.greatest(done["end"], span["low"])).alias("words"))
+
+    return F.aggregate(F.array_sort(spans), start, add)["words"]
+
+
+def without_hits(text: str | Column, spans: Column) -> Column:
+    """Column expression: the text with the words of ``spans`` cut out, a line break in place of each passage."""
 
     @F.arrow_udf(T.StringType())
-    def cut(texts: pa.Array) -> pa.Array:
-        out: list[str | None] = []
-        for block in blocks(iter([pa.record_batch([texts], ["text"])]), "text"):
-            kept = block.column(0).to_pylist()
-            words = Words.of(block.column(0), ALPHANUMERIC, lower=True)
-            start, length, _ = phrases.find(words)
-            hit = np.concatenate([[False], covered(start, start + length, len(words)), [False]])
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        out: list[str | None] = texts.to_pylist()
+        for i in np.flatnonzero(np.asarray(pa.compute.fill_null(pa.compute.list_value_length(spans), 0))).tolist():
+            words = Words.of(texts.slice(i, 1), ALPHANUMERIC, lower=True)
+            low, high = (np.array([span[side] for span in spans[i].as_py()], np.int64) for side in ("low", "high"))
+            hit = np.concatenate([[False], covered(low, high, len(words)), [False]])
             first, last = np.flatnonzero(hit[1:] & ~hit[:-1]), np.flatnonzero(hit[:-1] & ~hit[1:]) - 1
-            spans: dict[int, list] = {}
-            for i, a, b in zip(np.searchsorted(words.first, first, side="right") - 1, words.start[first], words.end[last], strict=True):
-                while b > a:  # a span over two texts is one in each
-                    spans.setdefault(int(i), []).append((int(a - words.offsets[i]), int(min(b, words.offsets[i + 1]) - words.offsets[i])))
-                    a, i = words.offsets[i + 1], i + 1
-            for i, cuts in spans.items():
-                data, pieces, at = kept[i].encode(), [], 0
-                for a, b in cuts:
-                    pieces.append(data[at:a])
-                    at = b
-                kept[i] = b"\n".join([*pieces, data[at:]]).decode()
-            out.extend(kept)
+            data, pieces, at = out[i].encode(), [], 0
+            for a, b in zip(words.start[first].tolist(), words.end[last].tolist(), strict=True):
+                pieces.append(data[at:a])
+                at = b
+            out[i] = b"\n".join([*pieces, data[at:]]).decode()
         return pa.array(out, pa.string())
 
-    return cut(text)
+    return cut(text, spans)

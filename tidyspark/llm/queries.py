@@ -52,13 +52,12 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document stands in the benchmark, and in which items."""
-    phrases = decontaminate.benchmark_phrases(_table(spark, data_dir, "benchmark"), window=10)
-    found = _table(spark, data_dir, "documents").select("doc_id", decontaminate.leaks("text", phrases).alias("found"))
-    return found.select(
-        "doc_id", "found.n_words", "found.n_hit",
+    found = decontaminate.with_hits(_table(spark, data_dir, "documents").select("doc_id", "text"), _table(spark, data_dir, "benchmark"), "found", window=10)
+    return found.withColumn("n_hit", decontaminate.hit_words(F.col("found.spans"))).select(
+        "doc_id", "found.n_words", "n_hit",
         F.size("found.items").cast("long").alias("n_items"),
         F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"),
-        (F.col("found.n_hit") > 0).alias("contaminated"),
+        (F.col("n_hit") > 0).alias("contaminated"),
     )
 
 
