@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyspark.llm import decontaminate, embeddings, licenses, mixing, passages, personal, quality, sharding, simhash, substrings
+from tidyspark.llm import bytepairs, decontaminate, embeddings, licenses, mixing, passages, personal, quality, resampling, sharding, simhash, substrings
 from tidyspark.llm.tables import stored
 
 
@@ -102,3 +102,15 @@ def cut_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document once strings of 100 bytes stay only where they first occur."""
     cut = substrings.without_repeated_strings(_table(spark, data_dir, "documents"), window=100)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def encode_documents(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Each document's tokens under a byte-pair vocabulary, and the text they stand for, as checksums."""
+    encoded = bytepairs.encode_texts(_table(spark, data_dir, "documents"), bytepairs.Vocabulary.from_file(vocabulary))
+    return encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def draw_benchmark_like(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's weight and rank in a draw of the tenth that resembles the benchmark's wording most."""
+    docs, target = _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark")
+    return resampling.resample(docs, target, sizes=(1, 1), buckets=10_000, least_words=20, percent=10, seed=2024)
