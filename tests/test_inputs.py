@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -35,3 +36,25 @@ def test_line_breaks_are_no_part_of_numbers_and_dates(spark):
     rows = df.select(parse_decimal("n").alias("n"), parse_mdy_date("d").alias("d")).collect()
     assert [r.n for r in rows] == [Decimal("0.5000"), None, None]
     assert [r.d is None for r in rows] == [False, True, True]
+
+
+def test_a_stream_goes_on_when_old_feed_files_are_deleted(spark, small_dir, workdir):
+    feed = spark.read.parquet(lq.feed_path(small_dir))
+    folder = Path(workdir) / "layoff_feed.parquet"
+    feed.where("feed_id % 2 = 0").coalesce(1).write.parquet(str(folder))
+    lq.stream_shutdown_alerts(spark, workdir)
+    old = list(folder.glob("part-*"))
+    feed.where("feed_id % 2 = 1").coalesce(1).write.mode("append").parquet(str(folder))
+    for file in old:
+        file.unlink()
+    alerts = lq.stream_shutdown_alerts(spark, workdir)
+    whole = lq.stream_shutdown_alerts(spark, small_dir)
+    assert alerts.count() == whole.count() and alerts.exceptAll(whole).count() == 0
+
+
+def test_two_folders_keep_outputs_of_their_own(spark, small_dir, workdir):
+    lq.feed_messages(spark, small_dir).limit(200).coalesce(1).write.parquet(f"{workdir}/layoff_feed.parquet")
+    for job in (lq.feed_upsert_latest, lq.late_feed_rows):
+        mine = job(spark, small_dir)
+        before = mine.count()
+        assert job(spark, workdir).count() < before == job(spark, small_dir).count() == mine.count()

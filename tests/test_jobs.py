@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime
 import os
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,6 +59,30 @@ def test_lookup_prunes_years_and_returns_the_bag(spark, workdir, capsys):
     assert normalize(tuple(r) for r in found.collect()) == normalize(tuple(r) for r in want.collect())
 
 
+def _files_that_can_match(folder: str, column: str, value) -> float:
+    """The share of the Parquet files whose statistics allow ``value``."""
+    files = list(Path(folder).rglob("*.parquet"))
+    opened = 0
+    for file in files:
+        footer = pq.ParquetFile(file)
+        at = footer.schema_arrow.names.index(column)
+        groups = [footer.metadata.row_group(i).column(at).statistics for i in range(footer.num_row_groups)]
+        opened += any(g.has_min_max and g.min <= value <= g.max for g in groups)
+    return opened / len(files)
+
+
+def test_lookup_by_any_column_opens_few_files(spark, workdir):
+    clean = layoffs.clean(layoffs.read_events(spark, os.path.join(data_root(), "sf0.01", "layoff_events.parquet")))
+    clean = clean.where(F.year("date") == 2023).persist()
+    jobs.lookup_layout_write(clean, workdir, "t_lookup_files", files=256)
+    shares = {}
+    for column in ("country", "industry", "stage", "date"):
+        values = clean.where(F.col(column).isNotNull()).groupBy(column).count().orderBy(F.desc("count")).limit(8).collect()
+        shares[column] = sum(_files_that_can_match(f"{workdir}/t_lookup_files", column, r[0]) for r in values) / len(values)
+    clean.unpersist()
+    assert max(shares.values()) < 0.45, shares
+
+
 def test_incremental_merge_is_idempotent(spark, workdir):
     base = os.path.join(data_root(), "sf0.001")
     events = _small(spark)

@@ -10,8 +10,7 @@ a large share of the table, so the kept row is found with a
 ``min(struct(...))`` aggregate (combined map-side before the shuffle), and
 row numbers are produced from per-spelling counts (a window over the few
 distinct spellings of a group), with hot spellings split into chunks that
-are spread over the cluster.  Row numbering compares text keys through binary
-group labels (see :mod:`tidyspark.operators.labels`).
+are spread over the cluster.
 """
 
 from __future__ import annotations
@@ -22,17 +21,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidyspark.functions.text import CI_AI
-from tidyspark.operators.grouping import is_text, key_column
-from tidyspark.operators.labels import add_group_labels, label_name
+from tidyspark.operators.grouping import key_column
 from tidyspark.operators.replicate import DEFAULT_CHUNK_ROWS, expand_ranges
 
 
-def _labelled_keys(df: DataFrame, keys: Sequence[str], collation: str | None) -> tuple[DataFrame, list]:
-    """``df`` with group labels for its text keys, and the binary grouping columns."""
-    text = [k for k in keys if collation and is_text(df, k) and label_name(k) not in df.columns]
-    labelled = add_group_labels(df, text, collation) if text else df
-    have = set(labelled.columns)
-    return labelled, [F.col(label_name(k)) if label_name(k) in have else F.col(k) for k in keys]
+def _group_keys(df: DataFrame, keys: Sequence[str], collation: str | None) -> list[Column]:
+    return [key_column(df, k, collation).alias(f"_key_{i}") for i, k in enumerate(keys)]
 
 
 def keep_first(
@@ -48,8 +42,7 @@ def keep_first(
     """
     cols = df.columns
     order = [c.alias(f"_order_{i}") for i, c in enumerate(order_by)] + [F.col(c) for c in cols]
-    group = [key_column(df, k, collation).alias(f"_key_{i}") for i, k in enumerate(keys or cols)]
-    kept = df.groupBy(*group).agg(F.min(F.struct(*order)).alias("_kept"))
+    kept = df.groupBy(*_group_keys(df, keys or cols, collation)).agg(F.min(F.struct(*order)).alias("_kept"))
     return kept.select(*[F.col("_kept")[c].alias(c) for c in cols])
 
 
@@ -63,10 +56,10 @@ def spelling_counts(df: DataFrame, keys: Sequence[str] | None = None, collation:
     cols = df.columns
     keys = list(keys or cols)
     counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    labelled, group = _labelled_keys(counted, keys, collation)
+    group = [key_column(counted, k, collation) for k in keys]
     order = [F.col(c).asc_nulls_first() for c in cols]
     w = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return labelled.select(*cols, "_n", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before"))
+    return counted.select(*cols, "_n", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before"))
 
 
 def _expand(counts: DataFrame, cols: Sequence[str], first_num: int, chunk_rows: int) -> DataFrame:
@@ -111,8 +104,7 @@ def duplicate_groups(df: DataFrame, keys: Sequence[str] | None = None, collation
     cols = df.columns
     keys = list(keys or cols)
     counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    labelled, group = _labelled_keys(counted, keys, collation)
-    grouped = labelled.groupBy(*group).agg(
+    grouped = counted.groupBy(*_group_keys(counted, keys, collation)).agg(
         F.min(F.struct(*cols)).alias("_kept"),
         F.sum("_n").alias("copies"),
         F.count(F.lit(1)).alias("spellings"),

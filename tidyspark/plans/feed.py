@@ -10,12 +10,15 @@ its parsed date.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.window import WindowSpec
 
+from tidyspark.functions.numeric import exact_ratio
 from tidyspark.functions.parse import parse_decimal, parse_mdy_date
 from tidyspark.functions.text import CI_AI, ci
+from tidyspark.operators.windows import month_index
 from tidyspark.plans import layoffs
 
 FEED_SCHEMA = StructType(
@@ -86,6 +89,23 @@ def feed_upsert_latest(feed: DataFrame, collation: str | None = CI_AI) -> DataFr
                          F.col("_m.received_at").alias("received_at"), "versions")
 
 
+def _event_order(collation: str | None) -> tuple[list[Column], WindowSpec]:
+    """The event key, and each event's messages in order of arrival."""
+    key = [ci("company", collation), ci("location", collation), F.col("date")]
+    return key, Window.partitionBy(*key).orderBy("received_at", "feed_id")
+
+
+def _with_version_starts(feed: DataFrame, collation: str | None) -> DataFrame:
+    """Messages with an event key; ``_new`` marks those whose counts differ from the event's message before."""
+    _, w = _event_order(collation)
+    changed = (
+        F.lag("feed_id").over(w).isNull()
+        | ~F.col("total_laid_off").eqNullSafe(F.lag("total_laid_off").over(w))
+        | ~F.col("percentage_laid_off").eqNullSafe(F.lag("percentage_laid_off").over(w))
+    )
+    return _keyed(feed, collation).withColumn("_new", changed)
+
+
 def event_revision_history(feed: DataFrame, collation: str | None = CI_AI) -> DataFrame:
     """Validity intervals of the reported counts of each event.
 
@@ -93,21 +113,13 @@ def event_revision_history(feed: DataFrame, collation: str | None = CI_AI) -> Da
     version when their head count or percentage differs from the previous
     message (NULL equal to NULL); the version stays valid until the next one.
     """
-    msgs = _keyed(feed, collation)
-    key = [ci("company", collation), ci("location", collation), F.col("date")]
-    w = Window.partitionBy(*key).orderBy("received_at", "feed_id")
-    changed = (
-        F.lag("feed_id").over(w).isNull()
-        | ~F.col("total_laid_off").eqNullSafe(F.lag("total_laid_off").over(w))
-        | ~F.col("percentage_laid_off").eqNullSafe(F.lag("percentage_laid_off").over(w))
-    )
-    flagged = msgs.withColumn("_new", changed).withColumn("_first_company", F.first("company").over(w)).withColumn(
+    _, w = _event_order(collation)
+    flagged = _with_version_starts(feed, collation).withColumn("_first_company", F.first("company").over(w)).withColumn(
         "_first_location", F.first("location").over(w)
     )
     starts = flagged.where("_new")
-    wv = Window.partitionBy(*key).orderBy("received_at", "feed_id")
-    versions = starts.withColumn("version", F.row_number().over(wv).cast("int")).withColumn(
-        "valid_to", F.lead("received_at").over(wv)
+    versions = starts.withColumn("version", F.row_number().over(w).cast("int")).withColumn(
+        "valid_to", F.lead("received_at").over(w)
     )
     return versions.select(
         F.col("_first_company").alias("company"), F.col("_first_location").alias("location"), "date", "version",
@@ -116,6 +128,26 @@ def event_revision_history(feed: DataFrame, collation: str | None = CI_AI) -> Da
     )
 
 
+def feed_source_scorecard(feed: DataFrame, collation: str | None = CI_AI) -> DataFrame:
+    """Per source: its messages, the events it reported first, how soon, and how many of those were revised later."""
+    key, _ = _event_order(collation)
+    messages = _with_version_starts(feed, collation)
+    first = F.min(F.struct("received_at", "feed_id", "source")).alias("_first")
+    events = messages.groupBy(*[k.alias(f"_key_{i}") for i, k in enumerate(key)]).agg(
+        first, F.min("date").alias("date"), F.count_if("_new").alias("_versions")
+    )
+    sent = messages.groupBy(F.col("source").alias("_source")).agg(F.count(F.lit(1)).alias("messages"))
+    reported = events.groupBy(F.col("_first.source").alias("source")).agg(
+        F.count(F.lit(1)).alias("first_reports"),
+        F.count_if(F.col("_versions") > 1).alias("revised"),
+        F.median(F.date_diff(F.to_date("_first.received_at"), "date")).alias("median_delay_days"),
+    )
+    return sent.join(reported, F.col("_source").eqNullSafe(F.col("source")), "left").select(
+        F.col("_source").alias("source"), "messages", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("first_reports", "revised")],
+        exact_ratio("revised", "first_reports", 4, "decimal(5,4)").alias("revised_share"), "median_delay_days",
+    )
+
+
 def monthly_totals_as_known(history: DataFrame) -> DataFrame:
     """Per event month and later calendar month: the versions then in force and their head count.
 
@@ -155,6 +187,27 @@ def monthly_totals_as_known(history: DataFrame) -> DataFrame:
                         F.when(F.col("_with_total") > 0, F.col("_total_off")).alias("total_off"))
 
 
+def monthly_totals_nowcast(known: DataFrame) -> DataFrame:
+    """What each month's total will come to, if it goes on growing as earlier months did at the same age.
+
+    ``known`` holds the rows of :func:`monthly_totals_as_known`.  Growth from one
+    age to the next is taken over all months that have both; a month's factor is
+    the product of the growth still ahead of it.
+    """
+    age = (month_index(F.col("as_of")) - month_index(F.col("month"))).alias("age")
+    totals = known.select("month", age, F.coalesce("total_off", F.lit(0)).alias("_total")).where("age >= 0")
+    by_age = Window.partitionBy("month").orderBy("age")
+    following = F.when(F.lead("age").over(by_age) == F.col("age") + 1, F.lead("_total").over(by_age))
+    pairs = totals.withColumn("_next", following).where("_next IS NOT NULL")
+    growth = pairs.groupBy(F.col("age").alias("_age")).agg(F.coalesce(F.try_divide(F.sum("_next"), F.sum("_total")), F.lit(1.0)).alias("_growth"))
+    # one row per age
+    growth = growth.withColumn("_factor", F.product("_growth").over(Window.orderBy(F.desc("_age"))))
+    latest = totals.groupBy("month").agg(F.max(F.struct("age", "_total")).alias("_latest"))
+    return latest.join(growth, F.col("_latest.age") == F.col("_age"), "left").select(
+        "month", "_latest.age", F.col("_latest._total").alias("known_total"), F.coalesce("_factor", F.lit(1.0)).alias("factor")
+    ).withColumn("expected_total", F.col("known_total") * F.col("factor"))
+
+
 def consolidated_events(events: DataFrame, csv_events: DataFrame, feed: DataFrame,
                         collation: str | None = CI_AI) -> DataFrame:
     """One current record per event key over the raw table, the CSV files and the feed.

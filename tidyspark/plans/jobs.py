@@ -13,11 +13,12 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidyspark.functions.numeric import exact_ratio, shutdown_flag
 from tidyspark.functions.text import CI_AI, ci
+from tidyspark.operators.curve import curve_place
 from tidyspark.plans import audit, layoffs, reports
 from tidyspark.plans.feed import distinct_messages
 from tidyspark.sources.csv_lines import load_lines
@@ -97,38 +98,51 @@ def publish_kpi_view(spark: SparkSession, table: str = CLEAN_TABLE, view: str |
 
 # ---------------------------------------------------------------- lookups
 
-LOOKUP_SORT = ["country", "industry", "stage", "date"]
+LOOKUP_TEXT = ["country", "industry", "stage"]
 
 
-def lookup_layout_write(clean: DataFrame, root: str, table: str = LOOKUP_TABLE) -> DataFrame:
+def lookup_values(clean: DataFrame) -> DataFrame:
+    """(column, value, place): the distinct countries, industries and stages, with the share of rows whose value comes before.
+
+    Values stand in binary order, like the smallest and largest value that Parquet keeps of each file.
+    """
+    columns = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in LOOKUP_TEXT])
+    counts = clean.select(F.inline(columns)).where("value IS NOT NULL").groupBy("column", "value").agg(F.count(F.lit(1)).alias("_n"))
+    up_to = F.sum("_n").over(Window.partitionBy("column").orderBy("value"))
+    return counts.select("column", "value", ((up_to - F.col("_n")) / F.sum("_n").over(Window.partitionBy("column"))).alias("place"))
+
+
+def lookup_layout_write(clean: DataFrame, root: str, table: str = LOOKUP_TABLE, files: int | None = None) -> DataFrame:
     """Write the clean rows laid out for lookups by date, country, industry and stage.
 
-    Files are partitioned by the year of ``date`` (so a date-range lookup only
-    opens matching years) and rows are range-partitioned and sorted by country,
-    industry, stage and date inside each year, which keeps Parquet min/max
-    statistics narrow enough to skip row groups.  A small dictionary of the
-    distinct text values is written beside it, so lookups can turn a
-    case-insensitive value into the exact spellings Parquet can filter on.
-    Returns the nine clean columns read back.
+    Files are partitioned by the year of ``date``, so a date-range lookup only
+    opens matching years.  Inside each year rows follow a space-filling curve
+    over country, industry, stage and day, so every file holds a small range of
+    each of the four, and a lookup by any of them skips most files by their
+    Parquet statistics.  ``files`` sets over how many files the rows are spread;
+    by default Spark decides.  A small dictionary of the distinct text values is
+    written beside the copy, so lookups can turn a case-insensitive value into
+    the exact spellings that Parquet can filter on.  Returns the nine clean
+    columns read back.
     """
-    laid_out = (
-        clean.withColumn("year", F.year("date"))
-        .repartitionByRange("year", *LOOKUP_SORT)
-        .sortWithinPartitions("year", *LOOKUP_SORT)
-    )
-    values = (
-        clean.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value"))
-                                         for c in ("country", "industry", "stage")])).alias("_v"))
-        .select("_v.column", "_v.value")
-        .where(F.col("value").isNotNull())
-    )
+    spark = clean.sparkSession
+    values = lookup_values(clean)
     # The dictionary comes first and keeps earlier spellings, so lookups find
     # all rows in the old copy as well as in the new one.
-    if clean.sparkSession.catalog.tableExists(f"{table}_values"):
-        values = values.union(clean.sparkSession.table(f"{table}_values"))
-    publish(values.distinct(), root, f"{table}_values")
-    publish(laid_out, root, table, partition_by=["year"])
-    return clean.sparkSession.table(table).select(*layoffs.RAW_COLUMNS)
+    if spark.catalog.tableExists(f"{table}_values"):
+        earlier = spark.table(f"{table}_values")
+        values = values.unionByName(earlier.join(values, ["column", "value"], "left_anti"))
+    values = publish(values, root, f"{table}_values")
+    placed = clean
+    for c in LOOKUP_TEXT:
+        own = values.where(F.col("column") == c).select(F.col("value").alias(f"_{c}"), F.col("place").alias(f"_place_{c}"))
+        placed = placed.join(own, F.col(c) == F.col(f"_{c}"), "left")
+    places = [F.coalesce((F.dayofyear("date") - 1) / 366, F.lit(0.0)), *[F.coalesce(f"_place_{c}", F.lit(0.0)) for c in LOOKUP_TEXT]]
+    placed = placed.select(*layoffs.RAW_COLUMNS, F.year("date").alias("year"), curve_place(places).alias("_place"))
+    ranges = ["year", "_place"]
+    laid_out = placed.repartitionByRange(files, *ranges) if files else placed.repartitionByRange(*ranges)
+    publish(laid_out.sortWithinPartitions(*ranges).drop("_place"), root, table, partition_by=["year"])
+    return spark.table(table).select(*layoffs.RAW_COLUMNS)
 
 
 def filtered_lookup(

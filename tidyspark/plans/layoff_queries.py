@@ -17,7 +17,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyspark.plans import audit, entities, feed, insights, jobs, layoffs, models, reports, sketches
+from tidyspark.plans import audit, entities, feed, insights, jobs, layoffs, models, patterns, reports, rules, sketches
 from tidyspark.sources import csv_lines as csv
 from tidyspark.sources.tables import publish
 from tidyspark.sources.workspace import run_id, workspace_root
@@ -42,9 +42,8 @@ def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def input_fingerprint(spark: SparkSession, path: str) -> str:
     """A short digest of the files under ``path``: a new, renamed or overwritten file changes it."""
-    meta = F.col("_metadata")
-    files = spark.read.parquet(path).select(meta.file_path.alias("path"), meta.file_size.alias("size"), meta.file_modification_time.alias("changed"))
-    files = files.distinct().agg(F.count("*"), F.bit_xor(F.xxhash64("path", "size", "changed")))
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)  # one row per file; no content is read
+    files = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
     return hashlib.sha1(f"{path} {tuple(files.first())}".encode()).hexdigest()[:16]
 
 
@@ -281,6 +280,29 @@ def median_pct_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.median_pct_by_industry(clean_events(spark, data_dir))
 
 
+# ---------------------------------------------------------- patterns and rules
+
+
+def layoff_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patterns.layoff_waves(clean_events(spark, data_dir))
+
+
+def competitor_layoffs_nearby(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patterns.competitor_layoffs_nearby(clean_events(spark, data_dir))
+
+
+def fill_from_earlier_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patterns.fill_from_earlier_events(clean_events(spark, data_dir))
+
+
+def layoff_level_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patterns.layoff_level_breaks(clean_events(spark, data_dir))
+
+
+def almost_kept_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rules.almost_kept_rules(clean_events(spark, data_dir))
+
+
 # --------------------------------------------------------- delivered CSV files
 
 
@@ -362,28 +384,20 @@ def analysis_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """End-to-end run from the delivered CSV lines; returns the clean table."""
-    return jobs.full_refresh(spark, csv_lines(spark, data_dir), workspace_root(spark))
+    return jobs.full_refresh(spark, csv_lines(spark, data_dir), workspace_root(spark), f"layoffs_refreshed_{path_name(data_dir)}")
 
 
 # ----------------------------------------------------------------- the feed
 
 
-def _feed_identity(spark: SparkSession, data_dir: str) -> str:
-    """A short name of a feed that stays while files are added.
-
-    A feed is known by its path and its oldest file: files may be added to a
-    folder, but a feed file written anew starts a new stream.
-    """
-    meta = F.col("_metadata")
-    oldest = spark.read.parquet(feed_path(data_dir)).agg(
-        F.min(F.struct(meta.file_modification_time.cast("string"), meta.file_path, meta.file_size))
-    )
-    return hashlib.sha1(f"{feed_path(data_dir)} {oldest.first()[0]}".encode()).hexdigest()[:16]
+def path_name(path: str) -> str:
+    """A short name of a folder or file, for outputs that go on when files are added to it or old ones deleted."""
+    return hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:16]
 
 
 def _stream_root(spark: SparkSession, data_dir: str, job: str) -> str:
     """Where a job keeps its progress on a feed, so that a later call reads only new files."""
-    return f"{workspace_root(spark)}/streams/{job}/{_feed_identity(spark, data_dir)}"
+    return f"{workspace_root(spark)}/streams/{job}/{path_name(feed_path(data_dir))}"
 
 
 def feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -425,9 +439,8 @@ def stream_feed_triage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current version of every reported event, published as the current-events table."""
-    current = feed.feed_upsert_latest(feed_messages(spark, data_dir))
-    return publish(current, workspace_root(spark), "layoffs_feed_current")
+    """Current version of every reported event; a later call takes in only new messages."""
+    return streams.stream_current_events(spark, feed_path(data_dir), _stream_root(spark, data_dir, "current_events"))
 
 
 def event_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -439,23 +452,32 @@ def monthly_totals_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.monthly_totals_as_known(event_revision_history(spark, data_dir))
 
 
+def monthly_totals_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each month's total will come to once late and revised reports are in."""
+    return feed.monthly_totals_nowcast(monthly_totals_as_known(spark, data_dir))
+
+
+def feed_source_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.feed_source_scorecard(feed_messages(spark, data_dir))
+
+
 def consolidated_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per event over the raw table, the CSV files and the feed, published."""
     csv_events, _ = csv.load_lines(csv_lines(spark, data_dir), layoffs.RAW_SCHEMA)
     merged = feed.consolidated_events(raw_events(spark, data_dir), csv_events, feed_messages(spark, data_dir))
-    return publish(merged, workspace_root(spark), "layoffs_consolidated")
+    return publish(merged, workspace_root(spark), f"layoffs_consolidated_{path_name(data_dir)}")
 
 
 def clean_table_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean rows that merging the feed adds or withdraws, published."""
     changes = feed.clean_table_changes(clean_events(spark, data_dir), incremental_feed_merge(spark, data_dir))
-    return publish(changes, workspace_root(spark), "layoffs_clean_changes")
+    return publish(changes, workspace_root(spark), f"layoffs_clean_changes_{path_name(data_dir)}")
 
 
 def late_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages more than 30 days late, published to a quarantine table and read back."""
     late = feed.late_feed_rows(feed_messages(spark, data_dir))
-    return publish(late, workspace_root(spark), "layoffs_feed_late")
+    return publish(late, workspace_root(spark), f"layoffs_feed_late_{path_name(data_dir)}")
 
 
 def incremental_feed_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -463,7 +485,7 @@ def incremental_feed_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return the merged clean table; a later call merges only new messages."""
     msgs = feed_messages(spark, data_dir)
     bounds = msgs.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi")).first()
-    table = f"layoffs_merge_{input_fingerprint(spark, events_path(data_dir))}_{_feed_identity(spark, data_dir)}"
+    table = f"layoffs_merge_{input_fingerprint(spark, events_path(data_dir))}_{path_name(feed_path(data_dir))}"
     root = workspace_root(spark)
     events = raw_events(spark, data_dir)
     if bounds.lo is not None:
@@ -487,6 +509,13 @@ def approx_layoff_quantiles_by_industry(spark: SparkSession, data_dir: str) -> D
     return sketches.approx_layoff_quantiles_by_industry(clean_events(spark, data_dir))
 
 
+def median_pct_any_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median percentage per stage over every span of months; the summaries it needs are published first."""
+    clean = clean_events(spark, data_dir)
+    table = f"{clean_table_name(spark, data_dir)}_stage_months"
+    return sketches.median_pct_any_span(publish(sketches.stage_month_summaries(clean), workspace_root(spark), table))
+
+
 def approx_top_companies_by_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_top_companies_by_events(clean_events(spark, data_dir))
 
@@ -502,7 +531,7 @@ def company_alias_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alias clusters, published as the spelling-to-cluster table and read back."""
     root = workspace_root(spark)
     clusters = entities.company_alias_clusters(raw_events(spark, data_dir), work_dir=f"{root}/components/{run_id()}")
-    return publish(clusters, root, "layoffs_company_clusters")
+    return publish(clusters, root, f"layoffs_company_clusters_{path_name(data_dir)}")
 
 
 # -------------------------------------------------------------------- models
@@ -513,8 +542,8 @@ def industry_imputation_model(spark: SparkSession, data_dir: str) -> DataFrame:
     beside the baseline's are published next to them."""
     predictions, model, accuracy = models.industry_imputation(clean_events(spark, data_dir))
     root = workspace_root(spark)
-    publish(model, root, "layoffs_industry_model")
-    publish(accuracy, root, "layoffs_industry_model_accuracy")
+    publish(model, root, f"layoffs_industry_model_{path_name(data_dir)}")
+    publish(accuracy, root, f"layoffs_industry_model_{path_name(data_dir)}_accuracy")
     return predictions
 
 

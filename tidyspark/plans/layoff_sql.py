@@ -12,6 +12,8 @@ in floating point.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 
 def _k(c: str) -> str:
     """Case- and accent-folded comparison key of a text column."""
@@ -624,8 +626,95 @@ SELECT m.feed_id, any_value(m.received_at) AS received_at, max(m.total_laid_off)
 FROM m LEFT JOIN e ON e.ck = m.ck AND e.lk IS NOT DISTINCT FROM m.lk AND e.date = m.date
 GROUP BY m.feed_id"""
 
+_NAMED_CTES = f"""{CLEAN_CTES},
+named AS (SELECT * REPLACE (min(company) OVER (PARTITION BY {_k('company')}) AS company,
+                            min(industry) OVER (PARTITION BY {_k('industry')}) AS industry) FROM clean)"""
+
+LAYOFF_WAVES_SQL = f"""
+WITH {_NAMED_CTES},
+b AS (SELECT *, CASE WHEN date - lag(date) OVER (PARTITION BY company ORDER BY date) <= 60 THEN 0 ELSE 1 END AS begins
+      FROM named WHERE company IS NOT NULL AND date IS NOT NULL),
+w AS (SELECT *, CAST(sum(begins) OVER (PARTITION BY company ORDER BY date) AS INTEGER) AS wave FROM b)
+SELECT company, wave, min(date) AS first_date, max(date) AS last_date, CAST(max(date) - min(date) AS INTEGER) AS days,
+       count(*) AS events, CAST(sum(total_laid_off) AS BIGINT) AS total_laid_off
+FROM w GROUP BY company, wave"""
+
+COMPETITOR_LAYOFFS_NEARBY_SQL = f"""
+WITH {_NAMED_CTES},
+e AS MATERIALIZED (SELECT * FROM named WHERE company IS NOT NULL AND industry IS NOT NULL AND date IS NOT NULL)
+SELECT k.company, k.industry, k.date, count(DISTINCT o.company) AS competitors, count(o.company) AS competitor_events,
+       CAST(sum(o.total_laid_off) AS BIGINT) AS competitor_total
+FROM (SELECT DISTINCT company, industry, date FROM e) k
+LEFT JOIN e o ON o.industry = k.industry AND o.company <> k.company AND abs(o.date - k.date) <= 30
+GROUP BY ALL"""
+
+FILL_FROM_EARLIER_EVENTS_SQL = f"""
+WITH {CLEAN_CTES},
+r AS MATERIALIZED (SELECT *, {_k('company')} AS k, row_number() OVER () AS id FROM clean),
+s AS (SELECT r.id, arg_max(o.stage, (o.date, -o.place)) AS value, max(o.date) AS day
+      FROM r JOIN (SELECT *, row_number() OVER (ORDER BY stage) AS place FROM r) o
+      ON o.k = r.k AND o.date <= r.date AND o.stage IS NOT NULL WHERE r.stage IS NULL GROUP BY r.id),
+f AS (SELECT r.id, max((o.date, o.funds_raised_millions)) AS latest
+      FROM r JOIN r o ON o.k = r.k AND o.date <= r.date AND o.funds_raised_millions IS NOT NULL
+      WHERE r.funds_raised_millions IS NULL GROUP BY r.id)
+SELECT company, location, industry, total_laid_off, percentage_laid_off, date, coalesce(stage, s.value) AS stage, country,
+       coalesce(funds_raised_millions, latest[2]) AS funds_raised_millions, s.day AS stage_from, latest[1] AS funds_from
+FROM r LEFT JOIN s USING (id) LEFT JOIN f USING (id)"""
+
+_RULE_COLUMNS = ["company", "country", "funds_raised_millions", "industry", "location", "stage"]
+
+
+def _rule(determinants: tuple[str, ...], dependent: str) -> str:
+    names = [f"'{c}'" for c in determinants] + ["NULL"]
+    columns = ", ".join(determinants)
+    return f"""SELECT {names[0]} AS determinant_1, {names[1]} AS determinant_2, '{dependent}' AS dependent,
+       CAST(coalesce(sum(n), 0) AS BIGINT) AS rows, count(*) AS groups, CAST(coalesce(sum(n - most), 0) AS BIGINT) AS broken,
+       {ratio_sql('sum(n - most)', 'nullif(sum(n), 0)', 4, 'DECIMAL(5,4)')} AS broken_share
+FROM (SELECT sum(c) AS n, max(c) AS most FROM (
+  SELECT {columns}, count(*) AS c FROM v WHERE {' IS NOT NULL AND '.join([*determinants, dependent])} IS NOT NULL GROUP BY {columns}, {dependent}
+) GROUP BY {columns})"""
+
+
+ALMOST_KEPT_RULES_SQL = f"""
+WITH {CLEAN_CTES},
+v AS MATERIALIZED (SELECT {', '.join(c if c.startswith('funds') else f"{_k(c)} AS {c}" for c in _RULE_COLUMNS)} FROM clean)
+""" + "\nUNION ALL\n".join(
+    _rule(determinants, dependent)
+    for size in (1, 2) for determinants in combinations(_RULE_COLUMNS, size) for dependent in _RULE_COLUMNS if dependent not in determinants
+)
+
+FEED_SOURCE_SCORECARD_SQL = f"""
+WITH h AS ({EVENT_REVISION_HISTORY_SQL}),
+m AS (SELECT DISTINCT feed_id, source FROM layoff_feed),
+sent AS (SELECT m.source, count(*) AS messages FROM {_KEYED_FEED} k JOIN m USING (feed_id)
+         WHERE k.company IS NOT NULL AND k.date IS NOT NULL GROUP BY m.source),
+e AS (SELECT m.source, h.valid_to IS NOT NULL AS revised, CAST(h.valid_from AS DATE) - h.date AS delay
+      FROM h JOIN m USING (feed_id) WHERE h.version = 1)
+SELECT sent.source, any_value(messages) AS messages, count(e.delay) AS first_reports,
+       count(*) FILTER (e.revised) AS revised,
+       {ratio_sql('count(*) FILTER (e.revised)', 'nullif(count(e.delay), 0)', 4, 'DECIMAL(5,4)')} AS revised_share,
+       median(e.delay) AS median_delay_days
+FROM sent LEFT JOIN e ON e.source IS NOT DISTINCT FROM sent.source GROUP BY sent.source"""
+
+# ratios of sums in floating point: compare with a tolerance
+MONTHLY_TOTALS_NOWCAST_SQL = f"""
+WITH k AS (SELECT month, CAST(datediff('month', strptime(month, '%Y-%m'), strptime(as_of, '%Y-%m')) AS INTEGER) AS age,
+                  coalesce(total_off, 0) AS total FROM ({MONTHLY_TOTALS_AS_KNOWN_SQL})),
+t AS (SELECT * FROM k WHERE age >= 0),
+g AS (SELECT a.age, coalesce(sum(b.total) / nullif(sum(a.total), 0), 1) AS growth
+      FROM t a JOIN t b ON b.month = a.month AND b.age = a.age + 1 GROUP BY a.age),
+l AS (SELECT month, max(age) AS age, arg_max(total, age) AS known_total FROM t GROUP BY month)
+SELECT *, known_total * factor AS expected_total FROM (
+  SELECT month, l.age, known_total, coalesce(product(growth), 1) AS factor FROM l LEFT JOIN g ON g.age >= l.age GROUP BY month, l.age, known_total
+)"""
+
 # query name -> reference SQL
 REFERENCE_SQL = {
+    "layoff_waves": LAYOFF_WAVES_SQL,
+    "competitor_layoffs_nearby": COMPETITOR_LAYOFFS_NEARBY_SQL,
+    "fill_from_earlier_events": FILL_FROM_EARLIER_EVENTS_SQL,
+    "almost_kept_rules": ALMOST_KEPT_RULES_SQL,
+    "feed_source_scorecard": FEED_SOURCE_SCORECARD_SQL,
     "clean_layoffs": CLEAN_LAYOFFS_SQL,
     "clean_layoffs_as_written": CLEAN_LAYOFFS_AS_WRITTEN_SQL,
     "numbered_staging": NUMBERED_STAGING_SQL,

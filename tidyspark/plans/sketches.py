@@ -20,6 +20,8 @@ from tidyspark.operators.labels import with_group_label
 HLL_LG_K = 14
 # quantile summary accuracy: rank error at most n / QUANTILE_ACCURACY
 QUANTILE_ACCURACY = 10_000
+# values that a mergeable quantile sketch keeps: exact up to so many rows, then about 0.2 % rank error
+KLL_K = 2000
 
 
 def approx_distinct_companies(clean: DataFrame, collation: str | None = CI_AI) -> DataFrame:
@@ -67,3 +69,32 @@ def approx_top_companies_by_events(clean: DataFrame, k: int = 20) -> DataFrame:
     """
     counts = group_collated(clean, ["company"], {"est_events": ("count", "*")})
     return counts.orderBy(F.col("est_events").desc(), F.col("company").asc_nulls_first()).limit(k)
+
+
+def stage_month_summaries(clean: DataFrame, collation: str | None = CI_AI) -> DataFrame:
+    """(stage, month, n, summary): a mergeable quantile sketch of the percentages of each stage and month.
+
+    A row per stage and month, of some kilobytes at most, stands for all events.
+    """
+    value = "percentage_laid_off"
+    rows = with_group_label(clean.select("stage", "date", value), "stage", collation=collation).where(f"date IS NOT NULL AND {value} IS NOT NULL")
+    return rows.groupBy("stage", F.date_format("date", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("n"), F.kll_sketch_agg_double(F.col(value).cast("double"), F.lit(KLL_K)).alias("summary")
+    )
+
+
+def median_pct_any_span(summaries: DataFrame) -> DataFrame:
+    """The median percentage of each stage over every span of months, from ``stage_month_summaries`` alone.
+
+    For each first month the later summaries are merged one after the other, so a
+    span costs one merge however long it is.
+    """
+    months = summaries.select("stage", F.col("month").alias("to_month"), "n", "summary")
+    begins = summaries.groupBy(F.col("stage").alias("_stage")).agg(F.collect_set("month").alias("_months"))  # one short list per stage
+    spans = months.join(begins, F.col("stage").eqNullSafe(F.col("_stage"))).select(
+        "stage", F.explode(F.filter("_months", lambda m: m <= F.col("to_month"))).alias("from_month"), "to_month", "n", "summary"
+    )
+    so_far = Window.partitionBy("stage", "from_month").orderBy("to_month")
+    merged = spans.select("stage", "from_month", "to_month", F.sum("n").over(so_far).alias("n"), F.kll_merge_agg_double("summary").over(so_far).alias("_merged"))
+    median = F.kll_sketch_get_quantile_double("_merged", F.lit(0.5)).cast("decimal(5,4)").alias("median_pct")
+    return merged.select("stage", "from_month", "to_month", "n", median)

@@ -8,8 +8,9 @@ message:
 * row outputs go to a file sink (exactly once through the sink's log) or,
   when a job writes several outputs, through ``foreachBatch`` into one folder
   per batch id, overwritten if the batch is replayed;
-* aggregate outputs run in complete mode and each batch writes a full
-  snapshot into its batch folder; readers take the newest snapshot.
+* aggregate outputs run in update mode: each batch writes only the groups that
+  its messages changed, into its batch folder, and readers take the newest row
+  of each group.
 
 No watermark limits lateness: every message updates its month, hour or
 company however late it arrives, so the state grows with the number of
@@ -18,15 +19,18 @@ store (RocksDB) on the cluster.
 
 Groups that compare text case- and accent-insensitively keep binary
 spellings as state keys (state stores need binary-stable keys) and merge the
-spellings under the collation when each snapshot is written.
+spellings under the collation when the result is read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tidyspark.functions.parse import parse_decimal, parse_mdy_date
 from tidyspark.functions.text import CI_AI, ci, strip_spaces
@@ -59,32 +63,38 @@ def _run(writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """The newest complete snapshot written by a snapshot job."""
-    snaps = spark.read.parquet(path)
-    last = snaps.agg(F.max("batch_id").alias("batch_id"))
-    return snaps.join(F.broadcast(last), "batch_id").drop("batch_id")
-
-
-def _snapshot_writer(path: str, finish: Callable[[DataFrame], DataFrame]):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        finish(batch).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-
-    return write
-
-
-def run_snapshot_job(
+def run_change_job(
     spark: SparkSession,
     aggregated: DataFrame,
+    keys: Sequence[str],
     root: str,
-    finish: Callable[[DataFrame], DataFrame] = lambda df: df,
+    skip_known: bool = False,
 ) -> DataFrame:
-    """Run a complete-mode aggregation to the end of the available input and
-    return its newest snapshot."""
-    out = f"{root.rstrip('/')}/snapshots"
-    writer = aggregated.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(out, finish))
-    _run(writer, f"{root.rstrip('/')}/checkpoint")
-    return latest_snapshot(spark, out)
+    """Run a streaming aggregation to the end of the available input and return its current rows.
+
+    Every batch adds only the rows of ``keys`` that it changed to the change log
+    ``changes``; with ``skip_known``, only rows that the log doesn't hold yet.  A
+    batch repeated after a stop replaces its own folder, so nothing is there
+    twice.  By the time the log is read, all batches have been written whole.
+    """
+    log = f"{root.rstrip('/')}/changes"
+    schema = StructType([*aggregated.schema.fields, StructField("batch_id", LongType())])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        if skip_known:
+            earlier = session.read.schema(schema).parquet(log).where(F.col("batch_id") < batch_id)
+            known = earlier.select(*[F.col(c).alias(f"_{c}") for c in batch.columns])
+            batch = batch.join(known, reduce(and_, [batch[c].eqNullSafe(known[f"_{c}"]) for c in batch.columns]), "left_anti")
+        batch.write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
+
+    # so that the log can be read before the first message
+    spark.createDataFrame([], aggregated.schema).write.mode("ignore").parquet(f"{log}/batch_id=-1")
+    _run(aggregated.writeStream.outputMode("update").foreachBatch(write), f"{root.rstrip('/')}/checkpoint")
+    changes = spark.read.schema(schema).parquet(log)
+    values = [c for c in aggregated.columns if c not in keys]
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_latest"))
+    return latest.select(*[F.col(c) if c in keys else F.col("_latest")[c].alias(c) for c in aggregated.columns])
 
 
 # ------------------------------------------------------------------ jobs
@@ -167,7 +177,7 @@ def stream_monthly_totals(spark: SparkSession, feed_path: str, root: str) -> Dat
         .groupBy(F.date_format("_d", "yyyy-MM").alias("month"))
         .agg(F.count(F.lit(1)).alias("messages"), F.sum("total_laid_off").alias("total_off"))
     )
-    return run_snapshot_job(spark, agg, root)
+    return run_change_job(spark, agg, ["month"], root)
 
 
 def _company(df: DataFrame) -> DataFrame:
@@ -197,7 +207,8 @@ def company_counts_frame(msgs: DataFrame) -> DataFrame:
 
 def stream_company_event_counts(spark: SparkSession, feed_path: str, root: str) -> DataFrame:
     """Running per-company message counts and reported head counts."""
-    return run_snapshot_job(spark, company_counts_frame(read_feed_stream(spark, feed_path)), root, merge_company_counts)
+    counts = company_counts_frame(read_feed_stream(spark, feed_path))
+    return merge_company_counts(run_change_job(spark, counts, ["company"], root))
 
 
 def shutdown_alerts_frame(msgs: DataFrame) -> DataFrame:
@@ -216,8 +227,34 @@ def merge_shutdown_alerts(per_spelling: DataFrame, collation: str | None = CI_AI
 
 def stream_shutdown_alerts(spark: SparkSession, feed_path: str, root: str) -> DataFrame:
     """One alert per company and event date: its first full-shutdown message."""
-    return run_snapshot_job(spark, shutdown_alerts_frame(read_feed_stream(spark, feed_path)), root,
-                            merge_shutdown_alerts)
+    alerts = shutdown_alerts_frame(read_feed_stream(spark, feed_path))
+    return merge_shutdown_alerts(run_change_job(spark, alerts, ["company", "event_date"], root, skip_known=True))
+
+
+def current_events_frame(messages: DataFrame) -> DataFrame:
+    """Per spelling of an event key: its latest message and how many there were."""
+    msgs = clean_message_columns(messages).where(F.col("company").isNotNull() & F.col("date").isNotNull())
+    values = ["received_at", "feed_id", "industry", "total_laid_off", "percentage_laid_off", "stage", "country", "funds_raised_millions"]
+    return msgs.groupBy("company", "location", "date").agg(F.max(F.struct(*values)).alias("latest"), F.count(F.lit(1)).alias("versions"))
+
+
+def stream_current_events(spark: SparkSession, feed_path: str, root: str, collation: str | None = CI_AI) -> DataFrame:
+    """One current version per event key, kept up as messages arrive: the latest message (ties: larger id) wins.
+
+    A batch writes the events that its messages report and no others.
+    """
+    keys = ["company", "location", "date"]
+    spellings = run_change_job(spark, current_events_frame(read_feed_stream(spark, feed_path)), keys, root)
+    newest = F.max(F.struct("latest.received_at", "latest.feed_id", "company", "location", "latest")).alias("_newest")
+    events = spellings.groupBy(ci("company", collation).alias("_c"), ci("location", collation).alias("_l"), "date").agg(
+        newest, F.sum("versions").alias("versions")
+    )
+    return events.select(
+        "_newest.company", "_newest.location", "date",
+        *[F.col("_newest.latest")[c].alias(c) for c in ("industry", "total_laid_off", "percentage_laid_off", "stage", "country",
+                                                        "funds_raised_millions", "feed_id", "received_at")],
+        "versions",
+    )
 
 
 def hourly_counts_frame(msgs: DataFrame) -> DataFrame:
@@ -228,7 +265,7 @@ def hourly_counts_frame(msgs: DataFrame) -> DataFrame:
 
 def stream_source_hourly_counts(spark: SparkSession, feed_path: str, root: str) -> DataFrame:
     """Messages per source in hourly tumbling windows of arrival time."""
-    return run_snapshot_job(spark, hourly_counts_frame(read_feed_stream(spark, feed_path)), root)
+    return run_change_job(spark, hourly_counts_frame(read_feed_stream(spark, feed_path)), ["window_start", "source"], root)
 
 
 def approx_companies_frame(msgs: DataFrame, rsd: float = 0.01, collation: str | None = CI_AI) -> DataFrame:
@@ -244,4 +281,4 @@ def approx_companies_frame(msgs: DataFrame, rsd: float = 0.01, collation: str |
 
 
 def stream_approx_distinct_companies(spark: SparkSession, feed_path: str, root: str) -> DataFrame:
-    return run_snapshot_job(spark, approx_companies_frame(read_feed_stream(spark, feed_path)), root)
+    return run_change_job(spark, approx_companies_frame(read_feed_stream(spark, feed_path)), ["month"], root)
