@@ -48,6 +48,27 @@ def test_targets_and_taken_words(spark):
     assert counts == {r.doc_id: r.mix.copies for r in rows if r.size and r.mix.copies}
 
 
+def test_long_documents_can_expect_fewer_copies(spark):
+    rng = random.Random(12)
+    texts = [sentence(rng, 8 if i % 2 else 128) for i in range(600)]
+    sources = ["big"] * 400 + ["small"] * 200  # the small source is to be repeated, so of the big one a part stays out
+    docs = documents(spark, texts, sources=sources)
+    sized = docs.select("doc_id", "source", word_count().alias("size"))
+    plan = mixing_plan(sized.withColumnRenamed("doc_id", "key"), source_targets(sized, weights=(1, 2)))
+    rates = {r.source: r.rates for r in plan.collect()}
+    for source in ("big", "small"):
+        short, long = rates[source][3], rates[source][7]
+        assert abs(short / long - 2) < 1e-9 or short == 3 > long
+    taken = {size: [r.mix.copies for r in with_copies(sized, plan).where(f"source = 'big' AND size = {size}").collect()] for size in (8, 128)}
+    for size, length in ((8, 3), (128, 7)):
+        assert abs(sum(taken[size]) / 200 - rates["big"][length]) < 0.1
+
+
+def test_columns_named_like_helpers(spark):
+    docs = documents(spark, ["a b c", "d e f g"]).withColumnsRenamed({"shard": "_source", "_TASK": "_plan"})
+    assert mix(docs).columns == docs.columns
+
+
 def test_empty_table_and_no_words(spark):
     assert mix(documents(spark, [])).count() == 0
     assert mix(documents(spark, [None, ""])).count() == 0

@@ -1,10 +1,11 @@
 """Mix sources to target shares by Pareto order sampling.
 
-Each source gets a number of words to contribute.  A document's expected number
-of copies is its source's target divided by its source's size: the whole part is
-taken for certain, the rest is its inclusion probability.  Documents are ranked
-by their random odds divided by their inclusion odds, and each source takes the
-lowest ranks until its remaining words are used up.  Random numbers are hashes,
+Each source gets a number of words to contribute.  Its documents share them
+unequally: the longer a document, the fewer copies it can expect, so that a few
+very long ones don't fill the source's part of the mix.  The whole part of that
+number is taken for certain, the rest is the document's inclusion probability.
+Documents are ranked by their random odds divided by their inclusion odds, and each
+source takes the lowest ranks until its remaining words are used up.  Random numbers are hashes,
 so a rerun takes the same documents.
 """
 
@@ -59,18 +60,45 @@ def _rank(key: Column, part: Column) -> Column:
     return F.when(part > 0, ratio / (1 + ratio)).otherwise(1.0)
 
 
+def _length(size: Column) -> Column:
+    """Documents from 2 ** n words up to twice as many are of length n."""
+    return F.when(size > 0, F.floor(F.log2(size)).cast("int"))
+
+
+def document_rates(sized: DataFrame, targets: DataFrame, most: int = 3, favour: float = 0.25) -> DataFrame:
+    """``targets`` with ``rates``: by length, how many copies a document can expect, and ``rest``: the words beyond whole copies.
+
+    A document twice as long can expect 2 ** -``favour`` times the copies, none
+    more than ``most``, and all together come to their source's target.
+    """
+    lengths = sized.groupBy(F.col("source").alias("_source"), _length(F.col("size")).alias("_length")).agg(F.sum("size").alias("_words")).where("_length IS NOT NULL")
+    share = F.pow(F.lit(2.0), F.col("_length") * -favour)
+    by_length = Window.partitionBy("source").orderBy("_length")  # at most one row per source and power of two
+    full = F.coalesce(F.sum("_words").over(by_length.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    open_words = F.sum(share * F.col("_words")).over(by_length.rowsBetween(0, Window.unboundedFollowing))
+    # the scale that fits if exactly the shorter documents have reached ``most``
+    scaled = targets.join(lengths, F.col("source").eqNullSafe(F.col("_source"))).withColumn("_scale", (F.col("target") - most * full) / open_words)
+    fits = F.when(F.col("_scale") * share <= most, F.struct("_length", "_scale"))
+    rate = F.least(F.coalesce(F.min(fits).over(Window.partitionBy("source"))["_scale"] * share, F.lit(float(most))), F.lit(float(most)))
+    rated = scaled.withColumn("_rate", rate).groupBy("_source").agg(
+        F.map_from_entries(F.collect_list(F.struct("_length", "_rate"))).alias("rates"),
+        F.sum((F.col("_rate") - F.floor("_rate")) * F.col("_words")).alias("rest"),
+    )
+    return targets.join(rated, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
+
+
 def mixing_plan(sized: DataFrame, targets: DataFrame) -> DataFrame:
-    """One row per source: how many whole copies each document gets, and up to which rank one more.
+    """One row per source: how many copies documents can expect, and up to which rank they get one beyond the whole ones.
 
     ``sized`` has the columns key, source and size, ``targets`` comes from
     ``source_targets``.  Sizes are added up by steps of the rank; only the rows
     of the one step in which a source reaches its target are put in order.
     """
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    plan = targets.withColumn("whole", F.floor(rate)).withColumn("part", rate - F.col("whole"))
-    by_source = plan.select(F.col("source").alias("_source"), "part", (F.col("part") * F.col("source_size")).alias("_wanted"))
-    rows = sized.where("size > 0").join(by_source, F.col("source").eqNullSafe(F.col("_source"))).where("part > 0")
-    rows = rows.select("source", "size", "key", "_wanted", _rank(F.col("key"), F.col("part")).alias("_rank"))
+    plan = stored(document_rates(sized, targets), "document-rates")
+    by_source = plan.select(F.col("source").alias("_source"), "rates", F.col("rest").alias("_wanted"))
+    rate = F.col("rates")[_length(F.col("size"))]
+    rows = sized.where("size > 0").join(by_source, F.col("source").eqNullSafe(F.col("_source"))).withColumn("_part", rate - F.floor(rate)).where("_part > 0")
+    rows = rows.select("source", "size", "key", "_wanted", _rank(F.col("key"), F.col("_part")).alias("_rank"))
     rows = rows.withColumn("_step", F.floor(F.col("_rank") * RANK_STEPS))
     upto = Window.partitionBy("source").orderBy("_step").rowsBetween(Window.unboundedPreceding, -1)
     steps = (
@@ -90,20 +118,27 @@ def mixing_plan(sized: DataFrame, targets: DataFrame) -> DataFrame:
     return stored(joined, "mixing-plan")
 
 
-def with_copies(docs: DataFrame, plan: DataFrame, key: str = "doc_id", source: str = "source", column: str = "mix") -> DataFrame:
+def with_copies(
+    docs: DataFrame, plan: DataFrame, key: str = "doc_id", source: str = "source", size: str | Column = "size", column: str = "mix"
+) -> DataFrame:
     """``docs`` with a struct ``column``: source_size, target and copies, how often the mix takes the row.
 
     A source's words miss its target by less than one document.  Rows with the
-    same key are taken alike; null is a source and a key like any other.
+    same key and size are taken alike; null is a source and a key like any other,
+    and a row without words is not taken.
     """
-    rank = _rank(F.col(key), F.col("_plan.part"))
-    more = (F.col("_plan.part") > 0) & (
-        F.col("_plan.last_step").isNull() | (rank * RANK_STEPS < F.col("_plan.last_step")) | F.coalesce(rank <= F.col("_plan.last_rank"), F.lit(False))
+    own, name = unused_name(docs, "_plan"), unused_name(docs, "_source")
+    planned = lambda field: F.col(own)[field]
+    rate = F.coalesce(planned("rates")[_length(F.col(size) if isinstance(size, str) else size)], F.lit(0.0))
+    part = rate - F.floor(rate)
+    rank = _rank(F.col(key), part)
+    more = (part > 0) & (
+        planned("last_step").isNull() | (rank * RANK_STEPS < planned("last_step")) | F.coalesce(rank <= planned("last_rank"), F.lit(False))
     )
-    copies = (F.col("_plan.whole") + more.cast("int")).cast("int").alias("copies")
-    by_source = plan.select(F.col("source").alias("_source"), F.struct(*plan.columns).alias("_plan"))
-    joined = docs.join(by_source, F.col(source).eqNullSafe(F.col("_source")))
-    mixed = F.struct(F.col("_plan.source_size").alias("source_size"), F.col("_plan.target").alias("target"), copies)
+    copies = (F.floor(rate) + more.cast("int")).cast("int").alias("copies")
+    by_source = plan.select(F.col("source").alias(name), F.struct(*plan.columns).alias(own))
+    joined = docs.join(by_source, F.col(source).eqNullSafe(F.col(name)))
+    mixed = F.struct(planned("source_size").alias("source_size"), planned("target").alias("target"), copies)
     return joined.select(*[docs[c] for c in docs.columns if c.lower() != column.lower()], mixed.alias(column))
 
 
@@ -112,9 +147,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most: int = 3) ->
 
     A document without words belongs to no mix.
     """
-    size = unused_name(docs, "_size")
+    copy, column = unused_name(docs, "_copy"), unused_name(docs, "_mix")
     sized = stored(docs.select(F.col("doc_id").alias("key"), "source", word_count().alias("size")), "sizes")
-    column = unused_name(docs, "_mix")
-    mixed = with_copies(docs, mixing_plan(sized, source_targets(sized, weights, most)), column=column)
-    times = F.when(word_count() > 0, F.col(f"{column}.copies")).otherwise(0)
-    return mixed.withColumn(size, F.explode(F.array_repeat(F.lit(0), times))).select(*docs.columns)
+    mixed = with_copies(docs, mixing_plan(sized, source_targets(sized, weights, most)), size=word_count(), column=column)
+    return mixed.withColumn(copy, F.explode(F.array_repeat(F.lit(0), F.col(column)["copies"]))).select(*docs.columns)

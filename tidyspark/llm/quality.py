@@ -65,7 +65,8 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
 
 
 def _by_block(texts: pa.Array, width: int, f) -> np.ndarray:
-    parts = [f(b.column(0)) for b in blocks(iter([pa.record_batch([texts], ["text"])]), "text")]
+    # the statistics need some 50 bytes of memory for each byte of text
+    parts = [f(b.column(0)) for b in blocks(iter([pa.record_batch([texts], ["text"])]), "text", 1 << 20)]
     return np.concatenate(parts) if parts else np.zeros((0, width))
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidyspark.llm.tables import stored
+from tidyspark.llm.tables import stored, unused_name
 from tidyspark.llm.words import LOWER, mix
 from tidyspark.operators.matching import connected_components
 
@@ -138,16 +138,16 @@ def link(prints: DataFrame, distance: int = 4, pieces: int = 6) -> DataFrame:
     return rows.groupBy(F.pmod("meeting", F.lit(groups)).alias("_group")).applyInArrow(compare, "src long, dst long").distinct()
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, key: str = "doc_id") -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, key: str = "doc_id", pieces: int = 6) -> DataFrame:
     """(key, fingerprint, component_id) for each row of ``docs``.
 
     component_id is the smallest key among all documents reachable over links,
     the row's own included; null only where every such key is null.  Null and
-    empty texts have fingerprint 0 and link like any other.
+    empty texts have fingerprint 0 and link like any other.  See ``link`` for ``pieces``.
     """
     prints = stored(docs.select(F.col(key).alias("key"), fingerprint("text", shingle).alias("print")), "fingerprints")
     first = stored(prints.groupBy("print").agg(F.min("key").alias("_first")), "distinct-fingerprints")
-    links = stored(link(first.select("print"), distance), "links")
+    links = stored(link(first.select("print"), distance, pieces), "links")
     nodes = links.select(F.col("src").alias("node")).union(links.select("dst")).distinct()
     groups = connected_components(nodes, links).withColumnRenamed("node", "print")
     grouped = first.join(groups, "print", "left").withColumn("component", F.coalesce("component", "print"))
@@ -157,17 +157,18 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, key: s
     return prints.join(members, "print").select(F.col("key").alias(key), digits, "component_id")
 
 
-def without_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, key: str = "doc_id") -> DataFrame:
+def without_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, key: str = "doc_id", pieces: int = 6) -> DataFrame:
     """The rows of ``docs`` whose key is their group's smallest, one row for each group.
 
     Only keys move between tasks, and of the texts only those whose key stands
     in several rows.  Of a group without any key one row stays.
     """
-    groups = near_duplicates(docs, shingle, distance, key)
-    heads = groups.where(F.col(key).eqNullSafe(F.col("component_id"))).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    heads = stored(heads.withColumnRenamed(key, "_head"), "group-heads")
-    same = docs[key].eqNullSafe(F.col("_head"))
+    groups = near_duplicates(docs.select(key, "text"), shingle, distance, key, pieces)
+    head, rows = unused_name(docs, "_head"), unused_name(docs, "_rows")
+    heads = groups.where(F.col(key).eqNullSafe(F.col("component_id"))).groupBy(F.col(key).alias(head)).agg(F.count(F.lit(1)).alias(rows))
+    heads = stored(heads, "group-heads")
+    same = docs[key].eqNullSafe(F.col(head))
     # there are about as many heads as documents, so this side is never broadcast
-    single = docs.join(heads.where("_rows = 1 and _head is not null").hint("merge"), same, "left_semi")
-    several = docs.join(heads.where("_rows > 1 or _head is null"), same, "left_semi")
+    single = docs.join(heads.where((F.col(rows) == 1) & F.col(head).isNotNull()).hint("merge"), same, "left_semi")
+    several = docs.join(heads.where((F.col(rows) > 1) | F.col(head).isNull()), same, "left_semi")
     return single.unionByName(several.dropDuplicates([key]))
