@@ -1,10 +1,12 @@
 """Keep only the first occurrence of every long byte string of a corpus.
 
 Each run of ``window`` bytes has an anchor: of the byte groups in it the first
-with the smallest hash.  Equal strings have equal anchors, so only around anchors
-that stand in several places can strings repeat.  The text around such anchors is
-brought together by anchor, and a suffix array puts equal strings next to each
-other; all but the first in document order are removed.
+with the smallest hash, with what stands before or after it up to half of the rest
+of the run.  Equal strings have equal anchors, so only around anchors that stand in
+several places can strings repeat.  Of equal texts around an anchor only the first
+is looked at further.  The others are brought together by anchor, and a suffix array
+puts equal strings next to each other; all but the first in document order are
+removed.
 
 An anchor with very many different surroundings, such as the edge of a passage
 that a large part of the corpus quotes, is not given to one task: its surroundings
@@ -32,20 +34,28 @@ CROWD = 2048
 GROUP_ROWS = 2048
 
 
+def anchor_size(window: int, group: int) -> int:
+    """Bytes of an anchor: a group, and half of what else a string holds; there is room for that on one side at least."""
+    return group + (window - group) // 2
+
+
 def _string_anchors(data: np.ndarray, offsets: np.ndarray, window: int, group: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(start of each string of ``window`` bytes inside a text, its anchor's place, hashes of all byte groups)."""
-    hashes = RunHashes(BYTE_VALUE[data]).every(group)
+    """(start of each string of ``window`` bytes inside a text, its anchor's place, hashes of all runs as long as an anchor)."""
+    runs = RunHashes(BYTE_VALUE[data])
+    hashes = runs.every(group)
     reach = window - group + 1
     starts = ranges(offsets[:-1], np.maximum(np.diff(offsets) - window + 1, 0))
+    wide = runs.every(anchor_size(window, group))
     if not len(starts):
-        return starts, starts, hashes
+        return starts, starts, wide
     least, at, span = hashes, np.arange(len(hashes), dtype=np.int32), 1
     while span < reach:
         step = min(span, reach - span)
         right = least[step:] < least[:-step]
         least, at = np.where(right, least[step:], least[:-step]), np.where(right, at[step:], at[:-step])
         span += step
-    return starts, at[starts], hashes
+    at, beside = at[starts].astype(np.int64), anchor_size(window, group) - group
+    return starts, np.where(at - starts >= beside, at - beside, at), wide
 
 
 def _anchors(window: int, group: int):
@@ -249,11 +259,21 @@ def without_repeated_strings(docs: DataFrame, window: int = 100, key: str = "doc
     shared = repeated(places, "anchor").groupBy("key").agg(F.collect_set("place").alias("places"))
     pieces = texts.join(shared, "key").join(copies, "key", "left")
     pieces = stored(pieces.mapInArrow(_surroundings(window, group), f"anchor long, id {id_type}, key long, start int, at int, piece binary"), "surroundings")
-    crowded = stored(pieces.groupBy("anchor").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > CROWD).select("anchor", F.ceil(F.col("_n") / CROWD).alias("tiles")), "crowded-anchors")
-    groups = max(1, pieces.count() // GROUP_ROWS)
-    few = pieces.join(crowded, "anchor", "left_anti").groupBy(F.pmod("anchor", F.lit(groups)).alias("_group"))
-    later = few.applyInArrow(_sort(window, group), "key long, low long, high long")
-    later = later.union(_later_in_tiles(pieces.join(crowded, "anchor"), window, group, id_type))
+    pieces = pieces.withColumn("same", F.xxhash64("at", "piece"))
+    place = F.struct(F.col("id").isNull().alias("last"), "id", "start")
+    firsts = stored(pieces.groupBy("anchor", "same").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")), "first-pieces")
+    crowded = firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > CROWD).select("anchor", F.ceil(F.col("n") / CROWD).alias("tiles"))
+    found = pieces.join(firsts.where("n > 1").drop("n"), ["anchor", "same"], "left").join(crowded, "anchor", "left")
+    # all strings of a piece that stands earlier too are repeated; its text is needed no more
+    text = F.when(F.coalesce(place <= F.col("first"), F.lit(True)), F.col("piece")).alias("piece")
+    high = (F.col("start") + F.length("piece") - window + 1).cast("long").alias("high")
+    found = stored(found.select("anchor", "id", "key", "start", "at", text, high, "tiles"), "distinct-surroundings")
+    groups, size = max(1, firsts.count() // GROUP_ROWS), anchor_size(window, group)
+    rows = found.where("piece IS NOT NULL").drop("high")
+    few = rows.where("tiles IS NULL").drop("tiles").groupBy(F.pmod("anchor", F.lit(groups)).alias("_group"))
+    later = found.where("piece IS NULL").select("key", F.col("start").cast("long").alias("low"), "high")
+    later = later.union(few.applyInArrow(_sort(window, size), "key long, low long, high long"))
+    later = later.union(_later_in_tiles(rows.where("tiles IS NOT NULL"), window, size, id_type))
     runs = later.groupBy("key").agg(F.collect_set(F.struct("low", "high")).alias("runs"))
     result = texts.join(runs, "key", "left").join(copies, "key", "left")
     return result.mapInArrow(_keep(window), f"id {id_type}, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("id", key)
