@@ -30,6 +30,8 @@ from tidyspark.llm.words import BYTE_VALUE, RunHashes, blocks, covered, ranges,
 
 #: Surroundings of one anchor that a single task sorts at most.
 CROWD = 2048
+#: Bytes of text that a task works on at a time; it needs some 60 bytes of memory for each.
+BLOCK_BYTES = 1 << 20
 #: Surroundings that a task sorts at a time.
 GROUP_ROWS = 2048
 
@@ -60,7 +62,7 @@ def _string_anchors(data: np.ndarray, offsets: np.ndarray, window: int, group: i
 
 def _anchors(window: int, group: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "text"):
+        for block in blocks(batches, "text", BLOCK_BYTES):
             data, offsets = text_buffer(block.column("text"))
             _, at, hashes = _string_anchors(data, offsets, window, group)
             at = at[np.concatenate([[True], at[1:] != at[:-1]])] if len(at) else at
@@ -81,7 +83,7 @@ def _later_copy(block: pa.RecordBatch) -> pa.Array:
 def _surroundings(window: int, group: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The strings of each shared anchor, as one piece of text; of equal texts only the first document's."""
-        for block in blocks(batches, "text"):
+        for block in blocks(batches, "text", BLOCK_BYTES):
             block = block.filter(pa.compute.invert(_later_copy(block)))
             data, offsets = text_buffer(block.column("text"))
             starts, at, hashes = _string_anchors(data, offsets, window, group)
@@ -222,7 +224,7 @@ def _later_in_tiles(pieces: DataFrame, window: int, group: int, id_type: str) ->
 
 def _keep(window: int):
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "text"):
+        for block in blocks(batches, "text", BLOCK_BYTES):
             data, offsets = text_buffer(block.column("text"))
             row = np.asarray(pa.compute.list_parent_indices(block.column("runs")))
             runs = block.column("runs").flatten()
