@@ -10,7 +10,7 @@ from itertools import combinations
 
 from tests.compare import duckdb_rows
 from tests.conftest import data_root
-from tidyspark.plans import layoff_queries, layoffs, patterns, sketches
+from tidyspark.plans import insights, layoff_queries, layoffs, models, patterns, sketches
 from tidyspark.plans.layoff_sql import MONTHLY_TOTALS_NOWCAST_SQL
 
 
@@ -104,6 +104,18 @@ def test_median_of_few_rows_is_exact(spark):
     assert [float(r.median_pct) for r in sketches.median_pct_any_span(sketches.stage_month_summaries(clean)).collect()] == [0.5]
 
 
+def test_shares_of_a_year_with_negative_counts(spark):
+    rows = [{"industry": i, "date": date(2022, 1, 1), "total_laid_off": n} for i, n in (("a", 100), ("b", -95), ("c", None))]
+    shares = {r.industry: r.share for r in insights.industry_share_by_year(clean_rows(spark, rows)).collect()}
+    assert shares == {"a": 20, "b": -19, "c": None}
+
+
+def test_no_risk_where_there_is_nothing_to_learn_from(spark):
+    rows = [{"company": c, "date": date(2022, 1, d), "stage": "Seed", "country": "X", "industry": "y", "total_laid_off": 5} for c, d in (("A", 1), ("B", 9))]
+    scores, _ = models.shutdown_risk(clean_rows(spark, rows))
+    assert sorted((r.company, r.risk) for r in scores.collect()) == [("A", None), ("B", None)]
+
+
 def test_nowcast_equals_reference_sql(spark):
     for folder in ("sf0.001", "odd"):
         data_dir = os.path.join(data_root(), folder)

@@ -111,11 +111,11 @@ def _dated_year_totals(clean: DataFrame, key: str) -> DataFrame:
 
 
 def industry_share_by_year(clean: DataFrame) -> DataFrame:
-    """Each industry's share of the year's layoffs, 4 places."""
+    """Each industry's share of the year's layoffs, 4 places; with negative head counts below 0 or above 1."""
     totals = _dated_year_totals(clean, "industry")
     year_total = F.sum(N).over(Window.partitionBy("year"))
     return totals.select(
-        "year", "industry", N, exact_ratio(N, year_total, 4, "decimal(5,4)").alias("share")
+        "year", "industry", N, exact_ratio(N, year_total, 4, "decimal(23,4)").alias("share")
     )
 
 

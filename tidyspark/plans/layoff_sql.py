@@ -324,9 +324,9 @@ def _dated_year(key: str, body: str) -> str:
 
 INDUSTRY_SHARE_BY_YEAR_SQL = _dated_year("industry", f"""
 SELECT year, industry, total_laid_off,
-       CASE WHEN sum(total_laid_off) OVER (PARTITION BY year) > 0 AND total_laid_off IS NOT NULL THEN
-         {ratio_sql('total_laid_off', 'sum(total_laid_off) OVER (PARTITION BY year)', 4, 'DECIMAL(5,4)')} END AS share
-FROM yt""")
+       CASE WHEN whole <> 0 AND total_laid_off IS NOT NULL THEN
+         {ratio_sql('(total_laid_off * CAST(sign(whole) AS BIGINT))', 'abs(whole)', 4, 'DECIMAL(23,4)')} END AS share
+FROM (SELECT *, sum(total_laid_off) OVER (PARTITION BY year) AS whole FROM yt)""")
 
 TOP_INDUSTRIES_PER_YEAR_SQL = _dated_year("industry", """
 SELECT * FROM (

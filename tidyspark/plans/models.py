@@ -175,6 +175,9 @@ def shutdown_risk(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
     last = clean.where(F.col("date") <= F.current_date()).agg(F.max("date")).first()[0] or datetime.date.today()
     year = datetime.timedelta(days=365)
     train, test, now = (company_features(clean, last - back * year) for back in (2, 1, 0))
+    if train.where("events > 0").select("label").distinct().count() < 2:  # nothing to learn from
+        unknown = now.select("company", F.lit(None).cast("double").alias("risk"), (F.col("shutdowns") > 0).alias("had_shutdown"))
+        return unknown, clean.sparkSession.createDataFrame([(None,)], "test_auc double")
     cats = ["stage", "country", "industry"]
     numbers = ["log_funds", "funds_missing", "log_events", "log_total", "log_shutdowns", "years_quiet"]
     stages = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in cats]
