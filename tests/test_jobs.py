@@ -123,7 +123,7 @@ def test_small_merge_rewrites_only_touched_buckets(spark, workdir):
 def test_first_merge_stopped_before_a_swap_loses_nothing(spark, workdir, monkeypatch, stopped_at):
     events = _small(spark)
     feed = read_feed(spark, f"{data_root()}/sf0.001/layoff_feed.parquet")
-    table, swap, calls = f"t_stopped_{stopped_at}", jobs._swap_buckets, []
+    table, swap, calls = f"t_stopped_{stopped_at}", jobs.swap_buckets, []
 
     def stopping(*args):
         calls.append(args)
@@ -131,7 +131,7 @@ def test_first_merge_stopped_before_a_swap_loses_nothing(spark, workdir, monkeyp
             raise RuntimeError("stopped")
         swap(*args)
 
-    monkeypatch.setattr(jobs, "_swap_buckets", stopping)
+    monkeypatch.setattr(jobs, "swap_buckets", stopping)
     with pytest.raises(RuntimeError, match="stopped"):
         jobs.incremental_feed_merge(spark, events, feed, workdir, table=table)
     resumed = jobs.incremental_feed_merge(spark, events, feed, workdir, table=table)

@@ -251,13 +251,17 @@ def full_refresh(
 # Company buckets of the merged tables; size them so a bucket holds about
 # one to two gigabytes of rows.
 MERGE_BUCKETS = 64
+BUCKETED_RAW = "company STRING, location STRING, industry STRING, total_laid_off INT, percentage_laid_off STRING, " \
+    "date STRING, stage STRING, country STRING, funds_raised_millions INT"
+BUCKETED_CLEAN = "company STRING, location STRING, industry STRING, total_laid_off INT, " \
+    "percentage_laid_off DECIMAL(5,4), date DATE, stage STRING, country STRING, funds_raised_millions INT"
 
 
 def _bucket_of_label(label_col, buckets: int):
     return F.pmod(F.xxhash64(label_col), F.lit(buckets)).cast("int")
 
 
-def _assign_buckets(
+def assign_buckets(
     rows: DataFrame, registry: DataFrame, collation: str | None, buckets: int
 ) -> tuple[DataFrame, DataFrame]:
     """(rows with ``_bucket``, registry rows of company groups seen for the first time).
@@ -282,7 +286,7 @@ def _assign_buckets(
     return bucketed, new_registry
 
 
-def _ensure_bucketed_table(spark: SparkSession, root: str, name: str, schema: str) -> None:
+def ensure_bucketed_table(spark: SparkSession, root: str, name: str, schema: str) -> None:
     if spark.catalog.tableExists(name):
         return
     base = f"{root.rstrip('/')}/{name}/base"
@@ -290,7 +294,7 @@ def _ensure_bucketed_table(spark: SparkSession, root: str, name: str, schema: st
     spark.sql(f"CREATE TABLE {name} ({schema}, _bucket INT) USING parquet PARTITIONED BY (_bucket) LOCATION '{base}'")
 
 
-def _swap_buckets(spark: SparkSession, name: str, data: DataFrame, root: str, buckets: list[int]) -> None:
+def swap_buckets(spark: SparkSession, name: str, data: DataFrame, root: str, buckets: list[int]) -> None:
     """Write ``data`` (all rows of ``buckets``) as new partition versions and point the table at them."""
     path = version_path(root, name)
     # rows of a bucket come together in a few large files; a large bucket is split over many tasks
@@ -302,7 +306,7 @@ def _swap_buckets(spark: SparkSession, name: str, data: DataFrame, root: str, bu
         spark.catalog.recoverPartitions(name)
         spark.catalog.refreshTable(name)
         return
-    written = {r._bucket for r in spark.read.parquet(path).select("_bucket").distinct().collect()}
+    written = {r._bucket for r in spark.read.schema(data.schema).parquet(path).select("_bucket").distinct().collect()}
     for b in buckets:
         if b in written and b in existing:
             spark.sql(f"ALTER TABLE {name} PARTITION (_bucket={b}) SET LOCATION '{path}/_bucket={b}'")
@@ -313,6 +317,15 @@ def _swap_buckets(spark: SparkSession, name: str, data: DataFrame, root: str, bu
     spark.catalog.refreshTable(name)
 
 
+def cleaned_buckets(raw: DataFrame, collation: str | None = CI_AI) -> DataFrame:
+    """Clean the raw rows of whole buckets; every clean row keeps its company's ``_bucket``."""
+    recleaned = layoffs.clean(raw.select(*layoffs.RAW_COLUMNS), collation=collation)
+    spelling_bucket = raw.select(F.trim("company").alias("_spelling"), "_bucket").distinct()
+    return recleaned.join(
+        spelling_bucket, recleaned["company"].eqNullSafe(spelling_bucket["_spelling"]), "left"
+    ).select(*layoffs.RAW_COLUMNS, F.coalesce("_bucket", F.lit(-1)).alias("_bucket"))
+
+
 def incremental_feed_merge(
     spark: SparkSession,
     events: DataFrame,
@@ -337,15 +350,11 @@ def incremental_feed_merge(
     the merged rows.
     """
     raw_table, registry_table = f"{table}_raw", f"{table}_companies"
-    schema_raw = "company STRING, location STRING, industry STRING, total_laid_off INT, percentage_laid_off STRING, " \
-        "date STRING, stage STRING, country STRING, funds_raised_millions INT, feed_id BIGINT"
-    schema_clean = "company STRING, location STRING, industry STRING, total_laid_off INT, " \
-        "percentage_laid_off DECIMAL(5,4), date DATE, stage STRING, country STRING, funds_raised_millions INT"
     # written once both tables hold the events; until then a rerun starts from nothing
     loaded_table = f"{table}_loaded"
     first_run = not spark.catalog.tableExists(loaded_table)
-    _ensure_bucketed_table(spark, root, raw_table, schema_raw)
-    _ensure_bucketed_table(spark, root, table, schema_clean)
+    ensure_bucketed_table(spark, root, raw_table, f"{BUCKETED_RAW}, feed_id BIGINT")
+    ensure_bucketed_table(spark, root, table, BUCKETED_CLEAN)
     if not spark.catalog.tableExists(registry_table):
         publish(spark.createDataFrame([], "key string, bucket int"), root, registry_table)
 
@@ -359,7 +368,7 @@ def incremental_feed_merge(
         incoming = layoffs.conform_raw(events).withColumn("feed_id", F.lit(None).cast("bigint")).unionByName(incoming)
 
     registry = spark.table(registry_table)
-    bucketed, new_groups = _assign_buckets(incoming, registry, collation, buckets)
+    bucketed, new_groups = assign_buckets(incoming, registry, collation, buckets)
     bucketed = bucketed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # the set of touched buckets is at most MERGE_BUCKETS numbers
@@ -367,13 +376,8 @@ def incremental_feed_merge(
         if touched:
             publish(registry.unionByName(new_groups), root, registry_table)
             raw_after = raw_before.where(F.col("_bucket").isin(touched)).unionByName(bucketed)
-            recleaned = layoffs.clean(raw_after.select(*layoffs.RAW_COLUMNS), collation=collation)
-            spelling_bucket = raw_after.select(F.trim("company").alias("_spelling"), "_bucket").distinct()
-            clean_rows = recleaned.join(
-                spelling_bucket, recleaned["company"].eqNullSafe(spelling_bucket["_spelling"]), "left"
-            ).select(*layoffs.RAW_COLUMNS, F.coalesce("_bucket", F.lit(-1)).alias("_bucket"))
-            _swap_buckets(spark, table, clean_rows, root, touched)
-            _swap_buckets(spark, raw_table, raw_after, root, touched)
+            swap_buckets(spark, table, cleaned_buckets(raw_after, collation), root, touched)
+            swap_buckets(spark, raw_table, raw_after, root, touched)
         if first_run:
             publish(spark.range(1).select(F.current_timestamp().alias("loaded_at")), root, loaded_table)
     finally:

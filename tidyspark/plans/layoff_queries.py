@@ -17,7 +17,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyspark.plans import audit, entities, feed, insights, jobs, layoffs, models, patterns, reports, rules, sketches
+from tidyspark.plans import audit, deliveries, entities, feed, insights, jobs, layoffs, linkage, models, patterns, reports, rules, sketches
 from tidyspark.sources import csv_lines as csv
 from tidyspark.sources.tables import publish
 from tidyspark.sources.workspace import run_id, workspace_root
@@ -341,6 +341,16 @@ def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv.redelivered_files(csv_lines(spark, data_dir))
 
 
+def csv_file_rollback(spark: SparkSession, data_dir: str, file_name: str | None = None) -> DataFrame:
+    """The clean table of events and CSV files after taking one delivery back (default: the last file by name)."""
+    lines = csv_lines(spark, data_dir)
+    inputs = [input_fingerprint(spark, path(data_dir)) for path in (events_path, csv_lines_path)]
+    table = f"layoffs_deliveries_{'_'.join(inputs)}"
+    root = workspace_root(spark)
+    deliveries.load_deliveries(spark, raw_events(spark, data_dir), lines, root, table)
+    return deliveries.withdraw_delivery(spark, lines, root, table, file_name)
+
+
 # ------------------------------------------------------- jobs that write tables
 
 
@@ -527,6 +537,10 @@ def fuzzy_company_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return entities.fuzzy_company_matches(raw_events(spark, data_dir))
 
 
+def likely_same_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return linkage.likely_same_events(clean_events(spark, data_dir))
+
+
 def company_alias_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alias clusters, published as the spelling-to-cluster table and read back."""
     root = workspace_root(spark)

@@ -708,6 +708,15 @@ SELECT *, known_total * factor AS expected_total FROM (
   SELECT month, l.age, known_total, coalesce(product(growth), 1) AS factor FROM l LEFT JOIN g ON g.age >= l.age GROUP BY month, l.age, known_total
 )"""
 
+# The clean table of the events and all CSV files but the last one and those with its content.
+CSV_FILE_ROLLBACK_SQL = f"""
+WITH files AS (SELECT file_name, list(line ORDER BY line_no) AS content FROM layoff_csv_lines GROUP BY file_name),
+withdrawn AS (SELECT file_name FROM files WHERE content = (SELECT arg_max(content, file_name) FROM files)),
+bag AS (SELECT {_COLS} FROM layoff_events
+        UNION ALL SELECT * FROM ({RAW_CSV_LOAD_SQL} AND file_name NOT IN (SELECT file_name FROM withdrawn))),
+{CLEAN_CTES.replace("FROM layoff_events", "FROM bag", 1)}
+SELECT * FROM clean"""
+
 # query name -> reference SQL
 REFERENCE_SQL = {
     "layoff_waves": LAYOFF_WAVES_SQL,
@@ -789,4 +798,5 @@ REFERENCE_SQL = {
     "monthly_totals_as_known": MONTHLY_TOTALS_AS_KNOWN_SQL,
     "repeat_layoff_cohorts": REPEAT_LAYOFF_COHORTS_SQL,
     "stream_feed_triage": STREAM_FEED_TRIAGE_SQL,
+    "csv_file_rollback": CSV_FILE_ROLLBACK_SQL,
 }
