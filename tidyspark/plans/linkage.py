@@ -73,15 +73,17 @@ def agreement(way: str, collation: str | None = CI_AI) -> list[Column]:
     names = F.lower("company"), F.lower(other("company"))
     within = names[0].startswith(names[1]) | names[1].startswith(names[0])
     distance = F.levenshtein(*names) / F.greatest(F.length(names[0]), F.length(names[1]), F.lit(1))
+    days = _level(F.abs(F.date_diff("date", other("date"))), [3, 14, 45])
     free = {
-        "date": [_level(F.abs(F.date_diff("date", other("date"))), [3, 14, 45])],
-        "count": [_level(apart(F.col("total_laid_off"), other("total_laid_off")), [0.1, 0.3])],
+        "date": [days],
+        # a company's unrelated events seldom share their day, so sharing it counts
+        "count": [days, _level(apart(F.col("total_laid_off"), other("total_laid_off")), [0.1, 0.3])],
         "name": [_level(F.when(within, 0.0).otherwise(distance), [0.25, 0.5])],
     }
     equal = [ci(c, collation) == ci(other(c), collation) for c in ("industry", "stage")]
     equal += [F.col("funds_raised_millions") == other("funds_raised_millions")]
-    if way != "count":
-        equal += [F.col("percentage_laid_off") == other("percentage_laid_off")]
+    if way != "count":  # without a head count, the share of staff is what both have in common already
+        equal += [F.when(F.col("total_laid_off").isNotNull(), F.col("percentage_laid_off") == other("percentage_laid_off"))]
     return free[way] + [_level((~e).cast("int"), [0]) for e in equal]
 
 
@@ -98,6 +100,7 @@ def likely_same_events(clean: DataFrame, least: float = 0.9, collation: str | No
     events = events.drop("_c", "_l").withColumn("_count", F.coalesce(F.col("total_laid_off").cast("string"), F.concat("percentage_laid_off", F.lit(" share"))))
     shown = ["company", "date", "total_laid_off", "percentage_laid_off"]
     found = []
+    differ = {"date": F.col("date") != F.col("_other.date"), "count": F.lit(True), "name": ci("company", collation) != ci("_other.company", collation)}
     whole = F.struct(*[c for c in events.columns if c != "_count"])
     key = lambda c: ci(c, collation) if c in TEXT else F.col(c)
     place = F.xxhash64(*[c for c in events.columns if c != "_count"])
@@ -112,7 +115,7 @@ def likely_same_events(clean: DataFrame, least: float = 0.9, collation: str | No
         together = Window.partitionBy(*map(key, shared)).orderBy(*order)
         at_random = Window.partitionBy(key(shared[0]), F.pmod(place, F.lit(PARTS))).orderBy(place)
         pairs, unrelated = (
-            present.withColumn("_other", F.lag(whole).over(w)).where("_other IS NOT NULL").withColumn("_pattern", F.array(*agreement(way, collation)))
+            present.withColumn("_other", F.lag(whole).over(w)).where(F.col("_other").isNotNull() & differ[way]).withColumn("_pattern", F.array(*agreement(way, collation)))
             for w in (together, at_random)
         )
         seen, counts = patterns(pairs)
