@@ -13,6 +13,7 @@ from tidyspark.functions.parse import parse_decimal, parse_mdy_date
 from tidyspark.operators.dedup import duplicate_groups, keep_first, number_duplicates, surplus_copies
 from tidyspark.operators.fill import fill_candidates, fill_from_peers
 from tidyspark.operators.grouping import group_collated
+from tidyspark.operators.labels import add_binary_keys
 from tidyspark.operators.matching import connected_components, similar_names
 from tidyspark.operators.replicate import replicate
 
@@ -43,6 +44,16 @@ def test_keep_first_is_smallest_binary_row_nulls_first(spark):
     assert [tuple(r) for r in kept_v] == [("b", None)]
 
 
+def test_binary_keys_are_equal_exactly_where_the_collation_is(spark):
+    texts = ["Café", "cafe", "CAFE ", "cafe\u0301", "Straße", "strasse", "ÉTÉ", "été", "\x01acme", "Acme", "Acme\n", "Acme\t", "a-b", "a_b", "ﬁn", "FIN", "Привет", "ПРИВЕТ", "", " ", None]
+    keys = add_binary_keys(spark.createDataFrame([(t, t) for t in texts], "a string, b string"), ["a", "b"])
+    assert keys.count() == len(texts)
+    assert dict(keys.dtypes)["_same_a"] == "string"
+    left, right = keys.select("a", "_same_a"), keys.select("b", "_same_b")
+    wrong = left.crossJoin(right).where(~F.col("_same_a").eqNullSafe(F.col("_same_b")).eqNullSafe(F.collate("a", "UNICODE_CI_AI").eqNullSafe(F.collate("b", "UNICODE_CI_AI"))))
+    assert wrong.collect() == []
+
+
 def test_numbering_matches_brute_force_with_small_chunks(spark):
     data = [("a", 1)] * 7 + [("A", 1)] * 3 + [("b", 2)] * 2 + [("c", None)]
     df = spark.createDataFrame(data, "k string, v int")
