@@ -72,7 +72,7 @@ def test_trees_add_what_runs_into_other_digits(spark):
     hidden = ["see 38.253.197.126 4539148803436467 there", "call +1 (269) 555-3296 4539148803436467 now"]
     clean = ["in 2019 we sold 12 units at 3.50 each", "version 1.2.3 of part 77-12"]
     docs = documents(spark, [*texts, *hidden, *clean])
-    trees = fit_trees(docs, sample=2000)
+    trees = fit_trees(docs)
     rows = {r.doc_id: r for r in find_personal_data(docs, trees).select("doc_id", "base", "spans").collect()}
     for r in rows.values():
         assert all(span in r.spans for span in r.base)
@@ -110,6 +110,14 @@ def test_only_confirmed_proposals_to_learn_from(spark):
     assert all(len(r.spans) == 1 for r in find_personal_data(docs, fit_trees(docs)).collect())
 
 
+def test_trees_learn_from_every_proposal(spark):
+    """Rare confirmed data among very many prices is not missed, wherever it stands."""
+    prices = spark.range(300_000).select(F.format_string("%d units @ %d.50 each", "id", F.col("id") % 9).alias("text"))
+    rare = documents(spark, [f"write to name{i} (at) host.com" for i in range(12)])
+    trees = fit_trees(prices.union(rare.select("text")))
+    assert all(len(r.spans) == 1 for r in find_personal_data(rare, trees).collect())
+
+
 def test_nothing_to_learn_from(spark):
     assert fit_trees(documents(spark, [])) is None
     assert fit_trees(documents(spark, [None, "no data"])) is None

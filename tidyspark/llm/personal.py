@@ -42,8 +42,6 @@ GENERATORS = (
     (3, r"(?<![0-9])(?:\+?[0-9]{1,3}[ .-]?)?\(?[0-9]{2,4}\)?[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])"),
 )
 
-#: Proposals used to fit the trees, and to set the threshold; both are spread over the whole corpus.
-SAMPLE = 20_000
 #: Share of selected held-out proposals that must pass the exact test of their kind.
 PRECISION = 0.95
 CONTEXT = 24
@@ -170,31 +168,30 @@ def _plain(node) -> tuple | float:
     return split.featureIndex(), float(split.threshold()), _plain(node.leftChild()), _plain(node.rightChild())
 
 
-def fit_trees(docs: DataFrame, sample: int = SAMPLE, precision: float = PRECISION) -> Trees | None:
-    """Fit on ``sample`` proposals from ``docs`` (text); None where no proposal is confirmed.
+def fit_trees(docs: DataFrame, precision: float = PRECISION) -> Trees | None:
+    """Fit on every proposal in ``docs`` (text); None where no proposal is confirmed.
 
-    The threshold is the lowest margin above which held-out proposals are
-    confirmed at the wanted precision.
+    Proposals with the same features are one weighted row, so the trees see far
+    fewer rows than there are proposals.  A quarter of the proposals is held out: the
+    threshold is the lowest margin above which they are confirmed at the wanted precision.
     """
     found = with_hints(docs.select("text", F.lit(0).alias("key")), "key").select(F.explode(proposals(F.col("text"))).alias("span"))
-    # ordered by a hash, the first rows are a random sample that a rerun repeats
-    order = F.xxhash64("span.value", "span.before", "span.start")
+    # by a hash, so that a rerun holds out the same ones
+    held_out = (F.pmod(F.xxhash64("span.value", "span.before", "span.start"), F.lit(4)) == 0).alias("held_out")
     names = [f"f{i}" for i in range(len(features(F.col("span"))))]
-    chosen = found.select(order.alias("order"), confirmed(F.col("span")).cast("double").alias("label"), *[x.alias(n) for x, n in zip(features(F.col("span")), names, strict=True)])
-    chosen = stored(chosen.orderBy("order").limit(sample), "proposals")
-    chosen = VectorAssembler(inputCols=names, outputCol="features").transform(chosen)
-    fitting, held = chosen.where("order % 4 != 0"), chosen.where("order % 4 = 0")
+    described = found.select(held_out, confirmed(F.col("span")).cast("double").alias("label"), *[x.alias(n) for x, n in zip(features(F.col("span")), names, strict=True)])
+    counted = stored(described.groupBy("held_out", "label", *names).agg(F.count(F.lit(1)).cast("double").alias("weight")), "proposals")
+    fitting, held = counted.where("NOT held_out"), counted.where("held_out")
     if fitting.where("label = 1").isEmpty():
         return None
-    model = GBTClassifier(maxIter=8, maxDepth=4, maxBins=32, seed=1).fit(fitting)
+    model = GBTClassifier(maxIter=8, maxDepth=4, maxBins=32, seed=1, weightCol="weight").fit(VectorAssembler(inputCols=names, outputCol="features").transform(fitting))
     trees = Trees([(float(w), _plain(t._java_obj.rootNode())) for w, t in zip(model.treeWeights, model.trees, strict=True)], float("inf"))
-    judged = held.select(trees.margin([F.col(n) for n in names]).alias("margin"), "label").orderBy(F.desc("margin")).collect()  # at most ``sample`` rows
-    good = 0.0
-    for i, (margin, label) in enumerate(judged):
-        good += label
-        last = i + 1 == len(judged) or judged[i + 1].margin < margin
-        if last and margin > 0 and good >= precision * (i + 1):
-            trees.threshold = margin
+    margins = held.groupBy(trees.margin([F.col(n) for n in names]).alias("margin")).agg(F.sum("weight").alias("n"), F.sum(F.col("weight") * F.col("label")).alias("good"))
+    good = n = 0.0
+    for row in margins.where("margin > 0").orderBy(F.desc("margin")).collect():  # a row per combination of leaves, however many proposals
+        good, n = good + row.good, n + row.n
+        if good >= precision * n:
+            trees.threshold = row.margin
     return trees
 
 
