@@ -124,6 +124,18 @@ def _jaccard(a: str, b: str) -> float:
     return len(ga & gb) / len(ga | gb)
 
 
+def test_large_counts_are_expanded_by_many_tasks(spark):
+    df = spark.createDataFrame([("a", 3_000_000), ("b", 2)], "k string, n long")
+    rows = replicate(df, "n").groupBy("k", F.spark_partition_id().alias("part")).count().collect()
+    assert sum(r["count"] for r in rows if r.k == "a") == 3_000_000 and sum(r["count"] for r in rows if r.k == "b") == 2
+    assert max(r["count"] for r in rows) < 1_000_000
+
+
+def test_duplicate_groups_tell_nulls_apart(spark):
+    df = spark.createDataFrame([("a", None), (None, "a"), ("A", None), (None, None), ("", None)], "k string, v string")
+    assert {tuple(r) for r in keep_first(df).collect()} == {("A", None), (None, "a"), (None, None), ("", None)}
+
+
 def test_similar_names_equals_brute_force(spark):
     names = ["acme labs", "acme lab", "acme labz", "zeta", "zetas", "beta one", "beta two", "ab", "acme  labs",
              "ñandú foods", "nandu foods", "ñandú food"]
