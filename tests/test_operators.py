@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import itertools
+import random
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from tidyspark.operators.dedup import duplicate_groups, keep_first, number_dupli
 from tidyspark.operators.fill import fill_candidates, fill_from_peers
 from tidyspark.operators.grouping import group_collated
 from tidyspark.operators.labels import add_binary_keys
-from tidyspark.operators.matching import connected_components, similar_names
+from tidyspark.operators.matching import connected_components, gram_sets, similar_candidates, similar_names
 from tidyspark.operators.replicate import replicate
 
 ROWS = [
@@ -146,6 +147,26 @@ def test_similar_names_equals_brute_force(spark):
     assert got == want
 
 
+def test_similar_names_of_every_length(spark):
+    rng = random.Random(3)
+    names = set()
+    for length in (3, 4, 6, 8, 20, 26, 30, 42, 50, 402, 420):
+        for _ in range(4):
+            name = "".join(rng.choice("abcdefgh") for _ in range(length))
+            names |= {name, name + "x", "y" + name, name[:-2] + "zz", name[: length // 2] + "q" + name[length // 2 :]}
+    got = {(r.name_a, r.name_b) for r in similar_names(spark.createDataFrame([(n,) for n in names], "name string"), "name").collect()}
+    want = {(a, b) for a, b in itertools.combinations(sorted(names), 2) if _jaccard(a, b) >= 0.8}
+    assert got == want and len(want) > 100
+
+
+def test_few_unlike_names_are_compared(spark):
+    rng = random.Random(4)
+    syllables = [a + b for a in "bdfgklmnprstv" for b in "aeiou"]
+    names = {"".join(rng.choices(syllables, k=4)) + rng.choice([" labs", " works, inc.", ""]) for _ in range(3000)}
+    sets = gram_sets(spark.createDataFrame([(n,) for n in names], "name string"), "name")
+    assert similar_candidates(sets, 4, 5).count() < len(names)  # one rare gram alone is shared by far more pairs
+
+
 def test_connected_components_equals_union_find(spark):
     edges = [("a", "b"), ("b", "c"), ("d", "e"), ("f", "f"), ("g", "c")]
     nodes = sorted({x for e in edges for x in e} | {"h"})
