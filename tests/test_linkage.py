@@ -55,3 +55,10 @@ def test_missing_values_and_no_rows(spark):
     assert likely_same_events(clean_rows(spark, [])).count() == 0
     rows = [{"total_laid_off": 1}, {"company": "a", "location": "b"}, {"company": "a", "location": "b", "date": date(2022, 1, 1)}]
     assert likely_same_events(clean_rows(spark, rows * 2)).count() == 0
+
+
+def test_neighbours_are_found_once(spark):
+    # made up for the test: two reports that differ in one head only
+    rows = [{"company": "Acme", "location": "Oslo", "date": date(2022, 1, 1), "total_laid_off": n} for n in (100, 101)]
+    read = likely_same_events(clean_rows(spark, rows)).inputFiles()
+    assert read and all("/likely_same_events/" in file for file in read)  # the result comes from pairs that are written, not from another search
