@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tidyspark.functions.numeric import exact_ratio
 from tidyspark.functions.parse import parse_decimal, parse_mdy_date
+from tidyspark.functions.text import ACCENTED, folded
+from tidyspark.operators import dedup
 from tidyspark.operators.dedup import duplicate_groups, keep_first, number_duplicates, surplus_copies
 from tidyspark.operators.fill import fill_candidates, fill_from_peers
 from tidyspark.operators.grouping import group_collated
@@ -55,6 +57,25 @@ def test_binary_keys_are_equal_exactly_where_the_collation_is(spark):
     assert wrong.collect() == []
 
 
+def test_accented_letters_fold_like_the_collation_does(spark):
+    texts = spark.createDataFrame([(c, ACCENTED.get(c, "ss")) for c in [*ACCENTED, "ß", "ẞ"]], "accented string, plain string")
+    wrong = texts.where((F.collate("accented", "UNICODE_CI_AI") != F.collate("plain", "UNICODE_CI_AI")) | (folded("accented") != F.col("plain")))
+    assert texts.count() > 150 and wrong.collect() == []
+
+
+def test_duplicates_are_sorted_only_after_they_are_dealt_out(spark, capsys):
+    """A task that sorts all it reads needs memory for a whole part of an input file."""
+    keep_first(spark.createDataFrame(ROWS, "name string, tag string, v int")).explain()
+    below_first_shuffle = capsys.readouterr().out.rsplit("Exchange", 1)[1]
+    assert "Sort" not in below_first_shuffle
+
+
+def test_keep_first_combines_very_large_groups(spark, monkeypatch):
+    monkeypatch.setattr(dedup, "CROWD", 10)
+    df = spark.createDataFrame([("b", i % 7) for i in range(500)] + [("B", 3)] + [(f"k{i}", i) for i in range(20)], "k string, v int")
+    assert sorted(tuple(r) for r in keep_first(df, ["k"]).collect()) == sorted([("B", 3)] + [(f"k{i}", i) for i in range(20)])
+
+
 def test_numbering_matches_brute_force_with_small_chunks(spark):
     data = [("a", 1)] * 7 + [("A", 1)] * 3 + [("b", 2)] * 2 + [("c", None)]
     df = spark.createDataFrame(data, "k string, v int")
