@@ -7,7 +7,7 @@ import os
 import pytest
 
 from tests.conftest import data_root
-from tidyspark.plans import layoff_queries
+from tidyspark.plans import audit, layoff_queries, layoffs
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "PythonUDF")
 
@@ -38,6 +38,13 @@ def test_plan_has_no_cross_product_or_python(spark, name, capsys):
         assert op not in plan, (name, op)
 
 
+@pytest.mark.parametrize("query", [audit.crypto_prefix_rows])
+def test_input_files_are_not_sorted_whole(spark, capsys, query):
+    row = ("Acme", "Oslo", None, 10, "0.1", "1/2/2023", "Seed", "Norway", 5)
+    query(spark.createDataFrame([row], layoffs.RAW_SCHEMA)).explain()
+    assert "Sort" not in capsys.readouterr().out.rsplit("Exchange", 1)[1]
+
+
 def test_top_k_limits_before_the_shuffle(spark, capsys):
     layoff_queries.top_companies_per_year(spark, os.path.join(data_root(), "sf0.001")).explain()
     plan = capsys.readouterr().out
