@@ -38,7 +38,7 @@ def test_plan_has_no_cross_product_or_python(spark, name, capsys):
         assert op not in plan, (name, op)
 
 
-@pytest.mark.parametrize("query", [audit.crypto_prefix_rows])
+@pytest.mark.parametrize("query", [audit.crypto_prefix_rows, audit.missing_industry_rows])
 def test_input_files_are_not_sorted_whole(spark, capsys, query):
     row = ("Acme", "Oslo", None, 10, "0.1", "1/2/2023", "Seed", "Norway", 5)
     query(spark.createDataFrame([row], layoffs.RAW_SCHEMA)).explain()
